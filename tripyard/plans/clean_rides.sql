@@ -1,0 +1,27 @@
+-- Cleaned rides: dedup ride events by event id (earliest valid time, then all
+-- columns, nulls last), then fold each ride's events into one row.
+WITH ev AS (
+    SELECT *,
+        CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+             THEN try_cast("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time
+    FROM ride_events
+    WHERE event_id IS NOT NULL AND ride_id IS NOT NULL
+), kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY event_id
+            ORDER BY event_time ASC NULLS LAST, event_type ASC NULLS LAST, ride_id ASC NULLS LAST,
+                     user_id ASC NULLS LAST, vehicle_id ASC NULLS LAST, driver_id ASC NULLS LAST,
+                     fare ASC NULLS LAST, "timestamp" ASC NULLS LAST, source ASC NULLS LAST) AS rn
+        FROM ev) WHERE rn = 1
+), folded AS (
+    SELECT ride_id,
+        min(CASE WHEN upper(event_type) = 'REQUESTED' THEN event_time END) AS start_time,
+        max(CASE WHEN upper(event_type) = 'COMPLETED' THEN event_time END) AS end_time,
+        max(user_id) AS user_id, max(vehicle_id) AS vehicle_id, max(driver_id) AS driver_id,
+        max(fare) AS fare
+    FROM kept GROUP BY ride_id
+)
+SELECT ride_id, start_time, end_time, user_id, vehicle_id, driver_id, fare,
+       CASE WHEN end_time IS NULL THEN 'INCOMPLETE' ELSE 'COMPLETED' END AS status
+FROM folded
