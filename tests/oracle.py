@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -30,6 +31,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None

@@ -1,10 +1,30 @@
-from tests.oracle import assert_same
-from tripyard.plans import silver
-from tripyard.sources.feeds import Feeds
-from tripyard.sql import oracle_sql
+import pytest
 
+from tests.oracle import assert_same, duckdb_rows
+from tripyard import jobs
+from tripyard.plans import gold, silver
 
-def test_clean_rides_matches_sql(spark, sf001):
-    feeds = Feeds(spark, sf001)
-    n = assert_same(silver.clean_rides(feeds.ride_events), oracle_sql("clean_rides"), sf001)
-    assert n > 0
+
+@pytest.mark.parametrize("name", sorted(silver.REFERENCE_SQL))
+def test_clean_tables_match_sql(spark, sf001, name):
+    assert assert_same(getattr(jobs, name)(spark, sf001), silver.REFERENCE_SQL[name], sf001) > 0
+
+
+@pytest.mark.parametrize("name", sorted(silver.REFERENCE_SQL))
+def test_clean_tables_match_sql_on_odd_rows(spark, odd_dir, name):
+    assert assert_same(getattr(jobs, name)(spark, odd_dir), silver.REFERENCE_SQL[name], odd_dir) > 0
+
+
+@pytest.mark.parametrize("name", sorted(gold.REFERENCE_SQL))
+def test_star_schema_matches_sql(spark, sf001, name):
+    assert assert_same(getattr(jobs, name)(spark, sf001), gold.REFERENCE_SQL[name], sf001) > 0
+
+
+def test_rejected_rows_reasons(spark, odd_dir):
+    got = jobs.rejected_rows(spark, odd_dir).groupBy("feed", "reason").count().toPandas()
+    want = duckdb_rows(
+        f"SELECT feed, reason, count(*) AS count FROM ({silver.REJECTED_ROWS_SQL}) GROUP BY ALL", odd_dir
+    )
+    g = sorted(map(tuple, got.values.tolist()))
+    w = sorted(map(tuple, want.values.tolist()))
+    assert g == w and len(g) > 0

@@ -9,6 +9,7 @@ from tripyard.functions.times import local_date, minutes_between
 from tripyard.operators.keys import number_rows
 from tripyard.operators.scd1 import upsert_type1
 from tripyard.operators.star import Lookup, attach_keys
+from tripyard.plans.sql_parts import table_sql, with_tables
 
 USER_DIM_ATTRIBUTES = ("name", "email", "phone", "rating", "created_at")
 DRIVER_DIM_ATTRIBUTES = ("name", "phone", "status", "rating", "vehicle_id", "created_at")
@@ -113,3 +114,22 @@ def unmatched_payments(clean_payments: DataFrame, fact_rides: DataFrame, clean_r
         "payment_id", "ride_id", "payment_status", "amount",
         F.coalesce(F.col("__known"), F.lit(False)).alias("ride_known"),
     )
+
+
+# Reference SQL for the star schema over single-load dimensions.
+REFERENCE_SQL = {
+    name: table_sql(name)
+    for name in ("dim_date", "fact_rides", "fact_payments")
+}
+REFERENCE_SQL["unmatched_rides"] = with_tables("clean_rides", "fact_rides", "clean_users", "clean_drivers", "clean_vehicles") + """
+SELECT r.ride_id, r.status,
+       r.user_id IS NULL OR r.user_id NOT IN (SELECT user_id FROM clean_users) AS missing_user,
+       r.driver_id IS NULL OR r.driver_id NOT IN (SELECT driver_id FROM clean_drivers) AS missing_driver,
+       r.vehicle_id IS NULL OR r.vehicle_id NOT IN (SELECT vehicle_id FROM clean_vehicles) AS missing_vehicle
+FROM clean_rides r WHERE r.ride_id NOT IN (SELECT ride_id FROM fact_rides)
+"""
+REFERENCE_SQL["unmatched_payments"] = with_tables("clean_payments", "fact_rides") + """
+SELECT p.payment_id, p.ride_id, p.payment_status, p.amount,
+       p.ride_id IN (SELECT ride_id FROM clean_rides) AS ride_known
+FROM clean_payments p WHERE p.ride_id NOT IN (SELECT ride_id FROM fact_rides)
+"""

@@ -20,6 +20,7 @@ from tripyard.functions.text import COMPLETED, REQUESTED, category
 from tripyard.functions.times import parse_instant
 from tripyard.operators.dedup import ascending, keep_one_per_key
 from tripyard.operators.lifecycle import FIRST, LAST, fold_lifecycle
+from tripyard.plans.sql_parts import table_sql
 
 # Grain columns whose null sends a raw row to the rejects table, per feed, in
 # the order in which the reason names the first null one.
@@ -157,3 +158,30 @@ def clean_payments(raw_payments: DataFrame) -> DataFrame:
         "payment_id", "ride_id", "amount", "payment_mode", "payment_status",
         F.col("__paid").alias("paid_at"),
     )
+
+
+# Reference SQL for the cleaned tables.
+
+CLEAN_USERS_SQL = table_sql("clean_users")
+CLEAN_DRIVERS_SQL = table_sql("clean_drivers")
+CLEAN_VEHICLES_SQL = table_sql("clean_vehicles")
+CLEAN_RIDES_SQL = table_sql("clean_rides")
+CLEAN_PAYMENTS_SQL = table_sql("clean_payments")
+DEDUP_RIDE_EVENTS_SQL = table_sql("dedup_events")
+REJECTED_ROWS_SQL = """
+SELECT 'raw_users' AS feed, 'null user_id' AS reason FROM raw_users WHERE user_id IS NULL
+UNION ALL SELECT 'raw_drivers', 'null driver_id' FROM raw_drivers WHERE driver_id IS NULL
+UNION ALL SELECT 'raw_vehicles', 'null vehicle_id' FROM raw_vehicles WHERE vehicle_id IS NULL
+UNION ALL SELECT 'ride_events', CASE WHEN event_id IS NULL THEN 'null event_id' ELSE 'null ride_id' END
+    FROM ride_events WHERE event_id IS NULL OR ride_id IS NULL
+UNION ALL SELECT 'raw_payments', 'null ride_id' FROM raw_payments WHERE ride_id IS NULL
+"""
+
+REFERENCE_SQL = {
+    "clean_users": CLEAN_USERS_SQL,
+    "clean_drivers": CLEAN_DRIVERS_SQL,
+    "clean_vehicles": CLEAN_VEHICLES_SQL,
+    "clean_rides": CLEAN_RIDES_SQL,
+    "clean_payments": CLEAN_PAYMENTS_SQL,
+    "dedup_ride_events": DEDUP_RIDE_EVENTS_SQL,
+}

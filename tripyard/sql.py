@@ -1,19 +1,21 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns.
+"""Reference SQL (DuckDB dialect) stating what each query returns.
 
-Each ``<query>.sql`` file beside the job code reads the raw feeds as views
-named after them. The SQL is used to test the Spark jobs on small tables.
+The raw feeds are registered as views named after them. Each query's SQL is a
+constant beside its Spark code; this module only collects them by query name
+so that tests can compare the Spark result with it on small tables.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from tripyard.plans import gold, silver
 
 
-def oracle_sql(name: str) -> str:
-    return resources.files("tripyard.plans").joinpath(f"{name}.sql").read_text()
+def reference_sql() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for module in (silver, gold):
+        out.update(getattr(module, "REFERENCE_SQL", {}))
+    return out
 
 
-def available() -> list[str]:
-    return sorted(
-        p.name[: -len(".sql")] for p in resources.files("tripyard.plans").iterdir() if p.name.endswith(".sql")
-    )
+def oracle_sql(name: str) -> str:
+    return reference_sql()[name]
