@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
@@ -44,16 +44,26 @@ def _norm(v):
         pass
     if hasattr(v, "item"):
         v = v.item()
-        if isinstance(v, float):
-            return round(v, 6)
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.4e}")
+    return (x is None, str(x))
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, sql: str, folder: str) -> int:
@@ -63,5 +73,5 @@ def assert_same(spark_df, sql: str, folder: str) -> int:
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
     return len(g)

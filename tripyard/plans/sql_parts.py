@@ -123,8 +123,8 @@ TABLES: dict[str, tuple[tuple[str, ...], str]] = {
 }
 
 
-def with_tables(*names: str) -> str:
-    """A WITH clause defining ``names`` and everything they depend on."""
+def with_tables(*names: str, **extra: str) -> str:
+    """A WITH clause defining ``names`` and everything they depend on, then ``extra`` CTEs."""
     ordered: list[str] = []
 
     def visit(n: str) -> None:
@@ -136,7 +136,8 @@ def with_tables(*names: str) -> str:
 
     for n in names:
         visit(n)
-    return "WITH " + ",\n".join(f"{n} AS ({TABLES[n][1]}\n)" for n in ordered) + "\n"
+    bodies = [(n, TABLES[n][1]) for n in ordered] + list(extra.items())
+    return "WITH " + ",\n".join(f"{n} AS ({body}\n)" for n, body in bodies) + "\n"
 
 
 def table_sql(name: str) -> str:

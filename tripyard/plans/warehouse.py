@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tripyard.plans import gold, silver
+from tripyard.plans import gold, gps, silver
 from tripyard.sources.feeds import Feeds
 from tripyard.sources.table_store import TableStore
 
@@ -97,6 +97,14 @@ class Warehouse:
     def unmatched_payments(self) -> DataFrame:
         return gold.unmatched_payments(self.clean_payments, self.fact_rides, self.clean_rides)
 
+    @cached_property
+    def clean_pings(self) -> DataFrame:
+        return gps.gps_clean_pings(self.feeds.gps_events)
+
+    @cached_property
+    def ride_distances(self) -> DataFrame:
+        return gps.ride_distance_gps(self.clean_pings)
+
     @cached_property
     def completed_fact_rides(self) -> DataFrame:
         """Completed fact rides with a pickup date and the driver's natural key."""
@@ -107,7 +115,7 @@ class Warehouse:
         )
 
     @cached_property
-    def fact_rides_with_type(self) -> DataFrame:
+    def fact_rides_typed(self) -> DataFrame:
         """Fact rides with vehicle_type from the vehicle dimension."""
         return self.fact_rides.join(self.dim_vehicles.select("vehicle_sk", "vehicle_type"), "vehicle_sk", "left")
 

@@ -7,13 +7,15 @@ so that tests can compare the Spark result with it on small tables.
 
 from __future__ import annotations
 
-from tripyard.plans import gold, silver
+from tripyard.plans import drivers, gold, gps, history, payments, quality, riders, rides, silver
+
+_MODULES = (silver, gold, rides, riders, payments, quality, history, drivers, gps)
 
 
 def reference_sql() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (silver, gold):
-        out.update(getattr(module, "REFERENCE_SQL", {}))
+    for module in _MODULES:
+        out.update(module.REFERENCE_SQL)
     return out
 
 
