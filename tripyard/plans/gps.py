@@ -49,6 +49,11 @@ def _dedup_pings(valid: DataFrame) -> DataFrame:
     return kept.select("gps_event_id", "ride_id", "driver_id", "latitude", "longitude", F.col("__t").alias("event_time"))
 
 
+def validated_pings(gps_events: DataFrame) -> DataFrame:
+    """Pings passing validation, with the parsed time in ``__t`` (not yet deduplicated)."""
+    return _validated(gps_events, keep_null_island=False)
+
+
 def gps_clean_pings(gps_events: DataFrame) -> DataFrame:
     """Valid pings (ids, time, coordinates in range, not (0, 0)), one per gps_event_id."""
     return _dedup_pings(_validated(gps_events, keep_null_island=False))

@@ -2,11 +2,14 @@
 
 Feeds arrive in three shapes: a file holding one top-level array of records, a
 file holding one lone record object (both possibly pretty-printed over many
-lines), and JSON Lines. ``*.jsonl`` / ``*.ndjson`` files are read line by line,
-which Spark can split across tasks; ``*.json`` files are read as one JSON
-document each, which yields a row per array element or one row for a lone
-object. Absent fields read as null. Broken JSON fails the load (FAILFAST)
-rather than turning into a corrupt-record row.
+lines), and JSON Lines. Spark's multi-line reader would silently keep only the
+first record of a JSON Lines file, so the shape is told by extension:
+``*.json`` files are read as one JSON document each (a row per array element,
+or one row for a lone object), while ``*.jsonl`` and ``*.ndjson`` files are
+read line by line, which Spark can split across tasks. Sub-folders are
+searched too. Absent fields read as null, and a column exists even when no
+record in the batch carries it. Broken JSON fails the load (FAILFAST) rather
+than turning into a corrupt-record row.
 """
 
 from __future__ import annotations
@@ -14,35 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-LINE_SUFFIXES = ("jsonl", "ndjson")
-DOCUMENT_SUFFIXES = ("json",)
+DOCUMENT_FILES = "*.json"
+LINE_FILES = "*.{jsonl,ndjson}"
 
 
-def _glob(folder: str, suffixes: tuple[str, ...]) -> str:
-    alternatives = ",".join(suffixes)
-    return f"{folder.rstrip('/')}/*.{{{alternatives}}}"
-
-
-def _has_files(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
+def _reader(spark: SparkSession, schema: StructType, pattern: str):
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+    )
 
 
 def read_json_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All records of the JSON files in ``folder`` as one DataFrame with ``schema``."""
-    parts = []
-    documents = _glob(folder, DOCUMENT_SUFFIXES)
-    if _has_files(spark, documents):
-        parts.append(spark.read.schema(schema).option("mode", "FAILFAST").json(documents, multiLine=True))
-    lines = _glob(folder, LINE_SUFFIXES)
-    if _has_files(spark, lines):
-        parts.append(spark.read.schema(schema).option("mode", "FAILFAST").json(lines))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All records of the JSON files under ``folder`` as one DataFrame with ``schema``."""
+    documents = _reader(spark, schema, DOCUMENT_FILES).json(folder, multiLine=True)
+    lines = _reader(spark, schema, LINE_FILES).json(folder)
+    return documents.unionByName(lines)

@@ -23,6 +23,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
         sc = spark.sparkContext
         self._jvm = sc._jvm
         self._conf = sc._jsc.hadoopConfiguration()
@@ -69,4 +70,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.setdefault(name, []).append(path)
         return self.spark.read.parquet(path)
+
+    def drop_own_older_versions(self, name: str, keep: int = 2) -> None:
+        """Delete versions of ``name`` that this store wrote itself, except the newest ``keep``.
+
+        Long-running writers (a stream publishing a version per micro-batch) use
+        this to bound disk use; versions written by earlier runs are never touched.
+        """
+        own = self._written.get(name, [])
+        fs = self._fs()
+        for path in own[:-keep] if keep > 0 else own:
+            fs.delete(self._path(path), True)
+        self._written[name] = own[-keep:] if keep > 0 else []
