@@ -27,6 +27,10 @@ def require_checkpoint_dir(df: DataFrame) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and read it back."""
+    """Checkpoint ``df`` to the shared checkpoint folder and continue from the saved rows.
+
+    Later reads see exactly the saved rows, and a lost executor re-reads them
+    instead of recomputing a possibly different answer.
+    """
     require_checkpoint_dir(df)
     return df.checkpoint(eager=True)
