@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans import drivers, estimates, gps, history, payments, quality, riders, rides, silver
+from tripyard.plans import drivers, estimates, gps, history, models, payments, quality, riders, rides, silver
 from tripyard.plans.warehouse import Warehouse
 
 
@@ -352,3 +352,36 @@ def heavy_hitter_riders(spark: SparkSession, folder: str) -> DataFrame:
 def sample_rides_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of fact rides per pickup day."""
     return estimates.sample_rides_by_day(_wh(spark, folder).fact_rides)
+
+
+# Models ------------------------------------------------------------------------------
+
+def fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fares of later completed rides predicted from duration and vehicle type."""
+    return models.fare_model(_wh(spark, folder).fact_rides_typed)
+
+
+def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Later payment attempts scored by failure probability."""
+    return models.payment_failure_model(_wh(spark, folder).feeds.raw_payments)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly ride requests forecast for the next two weeks."""
+    return models.demand_forecast(_wh(spark, folder).events)
+
+
+def rider_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Riders scored by the probability of no ride in the next thirty days."""
+    wh = _wh(spark, folder)
+    return models.rider_churn_model(wh.clean_rides, wh.clean_users)
+
+
+def kmeans_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones clustered from rides' first GPS positions."""
+    return models.kmeans_pickup_zones(_wh(spark, folder).clean_pings)
+
+
+def gps_rejected_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """GPS pings that fail validation, with the reason."""
+    return gps.gps_rejected_pings(_wh(spark, folder).feeds.gps_events)
