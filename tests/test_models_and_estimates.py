@@ -128,3 +128,33 @@ def test_sample_rides_by_day_is_reproducible_and_covers_days(spark, sf001):
     n = int(per_day["count"].sum())
     expected = 0.01 * n
     assert abs(len(a) - expected) <= 5 * math.sqrt(n * 0.01 * 0.99) + len(per_day)
+
+
+def test_duplicate_accounts_match_union_find(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    users = jobs.clean_users(spark, sf001).select("user_id", "phone", "email").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u in users:
+        find(("u", u.user_id))
+        phone = re.sub(r"[^0-9]", "", u.phone or "")
+        email = (u.email or "").strip().lower()
+        if phone:
+            parent[find(("u", u.user_id))] = find(("p", phone))
+        if email:
+            parent[find(("u", u.user_id))] = find(("e", email))
+    groups = defaultdict(list)
+    for u in users:
+        groups[find(("u", u.user_id))].append(u.user_id)
+    want = {u: (min(m), len(m)) for m in groups.values() if len(m) >= 2 for u in m}
+    got = {r.user_id: (r.group_id, r.group_size) for r in jobs.duplicate_accounts(spark, sf001).collect()}
+    assert got == want and len(got) > 0

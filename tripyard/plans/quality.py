@@ -40,23 +40,27 @@ def malformed_times(feeds) -> DataFrame:
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Per column: rows, nulls, distinct non-null values and the table's exact repeat rows."""
+    """Per column: rows, nulls, distinct non-null values and the table's exact repeat rows.
+
+    Rows are first grouped by all columns (nulls equal) with their repeat
+    counts; every figure is then one aggregate over those distinct rows.
+    """
     cols = df.columns
-    stats = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__nulls") for c in cols],
+    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    stats = distinct_rows.agg(
+        F.sum("__n").alias("__rows"),
+        F.count(F.lit(1)).alias("__distinct_rows"),
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("__n"))), F.lit(0)).alias(f"{c}__nulls") for c in cols],
         *[F.countDistinct(c).alias(f"{c}__distinct") for c in cols],
-    ).withColumn("__table", F.lit(table))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("__distinct_rows")).withColumn("__table", F.lit(table))
-    joined = stats.join(distinct_rows, "__table")
+    )
     rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"),
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").cast("long").alias("nulls"),
                  F.col(f"{c}__distinct").alias("distinct_values"))
         for c in cols
     ]))
-    return joined.select(
-        F.lit(table).alias("table_name"), rows.alias("r"), F.col("__rows").alias("rows"),
-        (F.col("__rows") - F.col("__distinct_rows")).alias("exact_repeat_rows"),
+    return stats.select(
+        F.lit(table).alias("table_name"), rows.alias("r"), F.col("__rows").cast("long").alias("rows"),
+        (F.col("__rows") - F.col("__distinct_rows")).cast("long").alias("exact_repeat_rows"),
     ).select("table_name", "r.column_name", "rows", "r.nulls", "r.distinct_values", "exact_repeat_rows")
 
 
