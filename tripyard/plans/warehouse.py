@@ -131,7 +131,9 @@ REFRESH_RESULT = StructType([StructField("table_name", StringType()), StructFiel
 def refresh_warehouse(spark: SparkSession, feeds_folder: str, warehouse_root: str, tz: str = "UTC") -> DataFrame:
     """Build all eleven tables from the raw feeds into ``warehouse_root``, in dependency order.
 
-    Each table is written as a new version and published only when complete
+    The facts are partitioned by pickup and payment date, so date-bounded
+    reports read only the dates they need. Each table is written as a new
+    version and published only when complete
     (see ``TableStore``), so a refresh stopped at any moment leaves every table
     readable, and running it again finishes the job. Dimensions merge the new
     cleaned batch into their stored version, so surrogate keys never move and
@@ -143,8 +145,16 @@ def refresh_warehouse(spark: SparkSession, feeds_folder: str, warehouse_root: st
     wh = Warehouse.from_folder(spark, feeds_folder, tz)
     counts: dict[str, int] = {}
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        written = store.write(name, df)
+    def publish(name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        if partition_by:
+            # Range-cluster by date (a row hash splits a busy date over several
+            # tasks) so each task writes few date folders, one file at a time.
+            clustered = df.repartitionByRange(F.col(partition_by), F.xxhash64(*df.columns)).sortWithinPartitions(
+                partition_by
+            )
+            written = store.write(name, clustered, [partition_by]).select(*df.columns)
+        else:
+            written = store.write(name, df)
         if name in REFRESH_TABLES:
             counts[name] = written.count()
         return written
@@ -162,9 +172,9 @@ def refresh_warehouse(spark: SparkSession, feeds_folder: str, warehouse_root: st
     publish("dim_date", gold.dim_date(spark))
 
     resolved = gold.resolve_rides(rides, dim_users, dim_drivers, dim_vehicles)
-    fact_rides = publish("fact_rides", gold.fact_rides(resolved, tz))
+    fact_rides = publish("fact_rides", gold.fact_rides(resolved, tz), partition_by="pickup_date")
     store.write("unmatched_rides", gold.unmatched_rides(resolved))
-    publish("fact_payments", gold.fact_payments(payments, fact_rides, tz))
+    publish("fact_payments", gold.fact_payments(payments, fact_rides, tz), partition_by="paid_date")
     store.write("unmatched_payments", gold.unmatched_payments(payments, fact_rides, rides))
 
     return spark.createDataFrame([(t, counts[t]) for t in REFRESH_TABLES], REFRESH_RESULT)
