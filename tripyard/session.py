@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame
 
 
 def require_checkpoint_dir(df: DataFrame) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+    """The shared checkpoint folder of the session.
 
     Jobs that must see the same rows twice (for example numbering rows after a
     sampled range partitioning) cut the lineage there, so a lost executor
-    cannot make a recomputation disagree with what was already used.
+    cannot make a recomputation disagree with what was already used. The
+    folder is ``spark.checkpoint.dir``; when that is unset, ``_checkpoints``
+    under the session's ``spark.sql.warehouse.dir``, which a cluster keeps on
+    shared storage.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if folder is None:
-        conf = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            sc.setCheckpointDir(conf)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        fallback = f"{warehouse.rstrip('/')}/_checkpoints" if warehouse else None
+        if configured or fallback:
+            sc.setCheckpointDir(configured or fallback)
             folder = sc.getCheckpointDir()
     if folder is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return folder
 
 
