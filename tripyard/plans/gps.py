@@ -172,6 +172,19 @@ def _pings_sql(keep_null_island: bool) -> str:
     WHERE rn = 1"""
 
 
+GPS_REJECTED_PINGS_SQL = f"""
+SELECT gps_event_id, ride_id, driver_id, latitude, longitude, event_time, reason FROM (
+    SELECT *, CASE
+        WHEN gps_event_id IS NULL THEN 'null gps_event_id'
+        WHEN ride_id IS NULL THEN 'null ride_id'
+        WHEN ({_vt('event_time')}) IS NULL THEN 'invalid event_time'
+        WHEN latitude IS NULL OR longitude IS NULL THEN 'null coordinates'
+        WHEN NOT latitude BETWEEN -90 AND 90 THEN 'latitude out of range'
+        WHEN NOT longitude BETWEEN -180 AND 180 THEN 'longitude out of range'
+        WHEN latitude = 0 AND longitude = 0 THEN 'at (0, 0)'
+    END AS reason FROM gps_events)
+WHERE reason IS NOT NULL"""
+
 _STEPS = f"""
     SELECT ride_id, gps_event_id, event_time,
            lag(gps_event_id) OVER w AS prev_id, lag(event_time) OVER w AS prev_time,
@@ -185,6 +198,7 @@ _DISTANCES = """
 
 REFERENCE_SQL = {
     "gps_clean_pings": _pings_sql(False),
+    "gps_rejected_pings": GPS_REJECTED_PINGS_SQL,
     "ride_distance_gps": "WITH pings AS (" + _pings_sql(False) + "), steps AS (" + _STEPS + ")\n" + _DISTANCES,
     "gps_speed_anomalies": "WITH pings AS (" + _pings_sql(True) + "), steps AS (" + _STEPS + ")\n" + """
 SELECT ride_id, prev_id AS from_ping, gps_event_id AS to_ping,

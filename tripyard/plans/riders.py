@@ -149,6 +149,22 @@ SELECT user_id, completed_rides, CAST(rk AS INTEGER) AS rank FROM (
     SELECT user_id, count(*) AS completed_rides, rank() OVER (ORDER BY count(*) DESC) AS rk
     FROM clean_rides WHERE status = 'COMPLETED' AND user_id IS NOT NULL GROUP BY user_id)
 WHERE rk <= 20""",
+    "duplicate_accounts": _with("clean_users", links="""
+        SELECT user_id, 'phone:' || regexp_replace(phone, '[^0-9]', '', 'g') AS link FROM clean_users
+        WHERE regexp_replace(phone, '[^0-9]', '', 'g') <> ''
+        UNION ALL
+        SELECT user_id, 'email:' || lower(trim(email)) FROM clean_users WHERE lower(trim(email)) <> ''""",
+        adjacent="""
+        SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM links a JOIN links b ON a.link = b.link""") + """,
+reach AS (
+    SELECT u, v FROM adjacent
+    UNION
+    SELECT r.u, a.v FROM reach r JOIN adjacent a ON r.v = a.u
+), grouped AS (
+    SELECT u AS user_id, min(v) AS group_id FROM reach GROUP BY u
+)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
+QUALIFY count(*) OVER (PARTITION BY group_id) >= 2""",
     "rider_driver_pairs": _with("clean_rides") + """
 SELECT user_id, driver_id, count(*) AS rides,
        coalesce(CAST(sum(CAST(fare AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS total_fare

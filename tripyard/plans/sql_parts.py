@@ -137,7 +137,7 @@ def with_tables(*names: str, **extra: str) -> str:
     for n in names:
         visit(n)
     bodies = [(n, TABLES[n][1]) for n in ordered] + list(extra.items())
-    return "WITH " + ",\n".join(f"{n} AS ({body}\n)" for n, body in bodies) + "\n"
+    return "WITH RECURSIVE " + ",\n".join(f"{n} AS ({body}\n)" for n, body in bodies) + "\n"
 
 
 def table_sql(name: str) -> str:
