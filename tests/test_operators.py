@@ -114,3 +114,11 @@ def test_top_k_with_ties_includes_the_boundary(spark):
     df = spark.createDataFrame([("a", 5), ("b", 4), ("c", 4), ("d", 3)], "id string, n long")
     got = sorted((r.id, r.rank) for r in top_k_with_ties(df, [], [F.col("n").desc()], 2).collect())
     assert got == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # u0 - k0 - u1 - k1 - ... - u199: one component whose smallest member is u000.
+    edges = [(f"u{i:03d}", f"k{i:03d}") for i in range(200)] + [(f"u{i + 1:03d}", f"k{i:03d}") for i in range(199)]
+    got = {r.component for r in connected_components(
+        spark.createDataFrame(edges, "node string, key string"), "node", "key", max_rounds=20).collect()}
+    assert got == {"u000"}

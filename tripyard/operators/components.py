@@ -1,12 +1,13 @@
 """Connected components of entities linked by shared keys.
 
 Input is a bipartite edge list (entity, key): two entities are linked when
-they share a key, transitively. Labels start as the entity itself; each round
-gives every key the smallest label of its entities and every entity the
-smallest label of its keys, until nothing changes. Each round is two
-aggregations with map-side combining, so a key shared by very many entities
-does not overload one task; labels are checkpointed every round to keep the
-lineage short.
+they share a key, transitively. Labels start as the entity itself. Each round
+gives every key the smallest label of its entities, every entity the smallest
+label of its keys, and then lets every entity jump to its label's label
+(pointer jumping), which shortens long chains of links quickly. Every step is
+an aggregation combined map-side or a many-to-one join, so a key shared by
+very many entities does not overload one task; labels are checkpointed every
+round to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
     labels = edges.select(node).distinct().select(node, F.col(node).alias("component"))
     for _ in range(max_rounds):
         key_labels = edges.join(labels, node).groupBy(key).agg(F.min("component").alias("__key_label"))
+        spread = edges.join(key_labels, key).groupBy(node).agg(F.min("__key_label").alias("__label"))
+        parents = spread.select(F.col(node).alias("__label"), F.col("__label").alias("__grand"))
         new_labels = materialize(
-            edges.join(key_labels, key).groupBy(node).agg(F.min("__key_label").alias("component"))
+            spread.join(parents, "__label", "left").select(
+                node, F.least(F.col("__label"), F.coalesce("__grand", "__label")).alias("component")
+            )
         )
         changed = (
             new_labels.alias("n").join(labels.alias("o"), node)
