@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from tripyard import jobs
 from tripyard.plans.warehouse import refresh_warehouse
+from tripyard.sources.feeds import Feeds
 
 
 def job_names() -> list[str]:
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("feeds", help="landing folder with one <feed>.parquet per feed")
     refresh.add_argument("warehouse", help="warehouse folder (tables are versioned inside it)")
     refresh.add_argument("--tz", default="UTC", help="time zone for dates (default UTC)")
+    refresh.add_argument("--format", default="parquet", choices=["parquet", "json"],
+                         help="parquet: <feed>.parquet files; json: one folder of JSON files per feed")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job", choices=job_names())
     run.add_argument("feeds")
@@ -38,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
     if args.command == "refresh":
-        refresh_warehouse(spark, args.feeds, args.warehouse, args.tz).show(truncate=False)
+        feeds = Feeds(spark, args.feeds, fmt=args.format)
+        refresh_warehouse(spark, feeds, args.warehouse, args.tz).show(truncate=False)
     else:
         getattr(jobs, args.job)(spark, args.feeds).write.mode("errorifexists").parquet(args.output)
 

@@ -128,9 +128,13 @@ REFRESH_TABLES = (
 REFRESH_RESULT = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
-def refresh_warehouse(spark: SparkSession, feeds_folder: str, warehouse_root: str, tz: str = "UTC") -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, feeds_folder: str | Feeds, warehouse_root: str, tz: str = "UTC"
+) -> DataFrame:
     """Build all eleven tables from the raw feeds into ``warehouse_root``, in dependency order.
 
+    ``feeds_folder`` is a Parquet landing folder or a ``Feeds`` (for JSON landings).
+
     The facts are partitioned by pickup and payment date, so date-bounded
     reports read only the dates they need. Each table is written as a new
     version and published only when complete
@@ -142,7 +146,8 @@ def refresh_warehouse(spark: SparkSession, feeds_folder: str, warehouse_root: st
     table with its row count.
     """
     store = TableStore(spark, warehouse_root)
-    wh = Warehouse.from_folder(spark, feeds_folder, tz)
+    feeds = feeds_folder if isinstance(feeds_folder, Feeds) else Feeds(spark, feeds_folder)
+    wh = Warehouse(feeds, tz)
     counts: dict[str, int] = {}
 
     def publish(name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -70,15 +70,30 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Feeds:
-    """The raw feeds of one landing folder, read lazily."""
+    """The raw feeds of one landing, read lazily with their declared schemas.
+
+    ``fmt="parquet"``: ``<folder>/<feed>.parquet`` per feed. ``fmt="json"``:
+    JSON files (arrays, lone objects or JSON Lines) under ``<folder>/<feed>/``,
+    or under the folder that ``json_folders`` names for a feed.
+    """
 
     spark: SparkSession
     folder: str
+    fmt: str = "parquet"
+    json_folders: dict[str, str] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_feed(self.spark, self.folder, name)
+            if self.fmt == "json":
+                from tripyard.sources.json_feeds import read_json_feed
+
+                path = self.json_folders.get(name, f"{self.folder.rstrip('/')}/{name}")
+                self._cache[name] = read_json_feed(self.spark, path, FEED_SCHEMAS[name])
+            elif self.fmt == "parquet":
+                self._cache[name] = read_feed(self.spark, self.folder, name)
+            else:
+                raise ValueError(f"unknown feed format {self.fmt!r}")
         return self._cache[name]
 
     @property

@@ -5,15 +5,19 @@ version is written beside the old ones and counts as published only once
 Spark's job commit has written its ``_SUCCESS`` marker; readers always take the
 newest published version. A write stopped midway leaves an unpublished folder
 that readers ignore and the next write skips over, so the previous version
-stays readable throughout and a rerun never appends duplicates. Older versions
-are left in place.
+stays readable throughout and a rerun never appends duplicates. Each version's
+schema is saved beside it before its rows are written, so an empty version
+(which Spark writes without data files) still reads back with its columns.
+Older versions are left in place.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6,})$")
 _MARKER = "_SUCCESS"
@@ -57,21 +61,53 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs().create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str | None:
+        fs = self._fs()
+        p = self._path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _read_version(self, path: str) -> DataFrame:
+        schema = self._read_text(f"{path}.schema.json")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType.fromJson(json.loads(schema)))
+        return reader.parquet(path)
+
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        return self._read_version(path) if path else None
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` as the next version of ``name`` and return it read back."""
         versions = self._versions(name)
         nxt = (versions[-1][0] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:06d}"
+        self._write_text(f"{path}.schema.json", df.schema.json())
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._written.setdefault(name, []).append(path)
-        return self.spark.read.parquet(path)
+        return self._read_version(path)
 
     def drop_own_older_versions(self, name: str, keep: int = 2) -> None:
         """Delete versions of ``name`` that this store wrote itself, except the newest ``keep``.
@@ -83,4 +119,5 @@ class TableStore:
         fs = self._fs()
         for path in own[:-keep] if keep > 0 else own:
             fs.delete(self._path(path), True)
+            fs.delete(self._path(f"{path}.schema.json"), False)
         self._written[name] = own[-keep:] if keep > 0 else []
