@@ -88,3 +88,16 @@ def test_refresh_builds_everything_and_a_rerun_changes_nothing(spark, sf0001, sc
     assert sorted(map(tuple, store.read("fact_rides").collect())) == facts
     assert store.read("rejected_rows").count() > 0
     assert store.read("unmatched_rides").count() + first["fact_rides"] == first["clean_rides"]
+
+
+def test_reports_over_the_published_warehouse_match_the_rebuilt_ones(spark, sf0001, scratch_dir):
+    from tests.oracle import rows_of
+    from tripyard import jobs
+
+    root = os.path.join(scratch_dir, "published")
+    refresh_warehouse(spark, sf0001, root)
+    rebuilt = rows_of(jobs.driver_daily_earnings(spark, sf0001).toPandas())
+    published = jobs.driver_daily_earnings(spark, sf0001, warehouse_root=root)
+    plan = published._jdf.queryExecution().executedPlan().toString()
+    assert "fact_rides/v000001" in plan
+    assert rows_of(published.toPandas()) == rebuilt

@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=job_names())
     run.add_argument("feeds")
     run.add_argument("output", help="output folder; must not exist yet")
+    run.add_argument("--warehouse", help="read clean, dimension and fact tables published here")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
@@ -44,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
         feeds = Feeds(spark, args.feeds, fmt=args.format)
         refresh_warehouse(spark, feeds, args.warehouse, args.tz).show(truncate=False)
     else:
-        getattr(jobs, args.job)(spark, args.feeds).write.mode("errorifexists").parquet(args.output)
+        result = getattr(jobs, args.job)(spark, args.feeds, warehouse_root=args.warehouse)
+        result.write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -21,27 +21,41 @@ from tripyard.sources.table_store import TableStore
 
 
 class Warehouse:
-    def __init__(self, feeds: Feeds, tz: str = "UTC"):
+    """Tables of one landing, built lazily from its feeds.
+
+    With ``store`` set, tables already published there by ``refresh_warehouse``
+    (clean tables, dimensions, calendar and facts) are read instead of being
+    rebuilt, so reports run over the stored star schema.
+    """
+
+    def __init__(self, feeds: Feeds, tz: str = "UTC", store: TableStore | None = None):
         self.feeds = feeds
         self.spark = feeds.spark
         self.tz = tz
+        self.store = store
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, tz: str = "UTC") -> "Warehouse":
-        return cls(Feeds(spark, folder), tz)
+    def from_folder(cls, spark: SparkSession, folder: str, tz: str = "UTC",
+                    warehouse_root: str | None = None) -> "Warehouse":
+        store = TableStore(spark, warehouse_root) if warehouse_root else None
+        return cls(Feeds(spark, folder), tz, store)
+
+    def _published_or(self, name: str, build) -> DataFrame:
+        stored = self.store.read(name) if self.store is not None else None
+        return stored if stored is not None else build()
 
     # silver
     @cached_property
     def clean_users(self) -> DataFrame:
-        return silver.clean_users(self.feeds.raw_users)
+        return self._published_or("clean_users", lambda: silver.clean_users(self.feeds.raw_users))
 
     @cached_property
     def clean_drivers(self) -> DataFrame:
-        return silver.clean_drivers(self.feeds.raw_drivers)
+        return self._published_or("clean_drivers", lambda: silver.clean_drivers(self.feeds.raw_drivers))
 
     @cached_property
     def clean_vehicles(self) -> DataFrame:
-        return silver.clean_vehicles(self.feeds.raw_vehicles)
+        return self._published_or("clean_vehicles", lambda: silver.clean_vehicles(self.feeds.raw_vehicles))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -50,11 +64,11 @@ class Warehouse:
 
     @cached_property
     def clean_rides(self) -> DataFrame:
-        return silver.clean_rides(self.feeds.ride_events)
+        return self._published_or("clean_rides", lambda: silver.clean_rides(self.feeds.ride_events))
 
     @cached_property
     def clean_payments(self) -> DataFrame:
-        return silver.clean_payments(self.feeds.raw_payments)
+        return self._published_or("clean_payments", lambda: silver.clean_payments(self.feeds.raw_payments))
 
     @cached_property
     def rejected_rows(self) -> DataFrame:
@@ -63,19 +77,19 @@ class Warehouse:
     # gold
     @cached_property
     def dim_users(self) -> DataFrame:
-        return gold.upsert_users(None, self.clean_users)
+        return self._published_or("dim_users", lambda: gold.upsert_users(None, self.clean_users))
 
     @cached_property
     def dim_drivers(self) -> DataFrame:
-        return gold.upsert_drivers(None, self.clean_drivers)
+        return self._published_or("dim_drivers", lambda: gold.upsert_drivers(None, self.clean_drivers))
 
     @cached_property
     def dim_vehicles(self) -> DataFrame:
-        return gold.upsert_vehicles(None, self.clean_vehicles)
+        return self._published_or("dim_vehicles", lambda: gold.upsert_vehicles(None, self.clean_vehicles))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.spark)
+        return self._published_or("dim_date", lambda: gold.dim_date(self.spark))
 
     @cached_property
     def resolved_rides(self) -> DataFrame:
@@ -83,7 +97,7 @@ class Warehouse:
 
     @cached_property
     def fact_rides(self) -> DataFrame:
-        return gold.fact_rides(self.resolved_rides, self.tz)
+        return self._published_or("fact_rides", lambda: gold.fact_rides(self.resolved_rides, self.tz))
 
     @cached_property
     def unmatched_rides(self) -> DataFrame:
@@ -91,7 +105,7 @@ class Warehouse:
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return gold.fact_payments(self.clean_payments, self.fact_rides, self.tz)
+        return self._published_or("fact_payments", lambda: gold.fact_payments(self.clean_payments, self.fact_rides, self.tz))
 
     @cached_property
     def unmatched_payments(self) -> DataFrame:
