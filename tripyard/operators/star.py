@@ -56,3 +56,18 @@ def all_resolved(lookups: Sequence[Lookup]) -> Column:
 
 def missing_flags(lookups: Sequence[Lookup]) -> list[Column]:
     return [F.col(lk.surrogate_key).isNull().alias(lk.flag) for lk in lookups]
+
+
+# Largest number of rows a lookup table may have to be broadcast after a size check.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    For lookups keyed by a low-cardinality value (a vehicle type, a day), a
+    shuffle join would send each key's fact rows to one task; broadcasting
+    avoids that, and the row count is checked first so nothing unbounded is
+    ever broadcast. Above the limit the join is left to adaptive execution.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -11,6 +11,7 @@ from tripyard.functions.times import epoch_seconds, iso_weekday, local_date, loc
 from tripyard.operators.intervals import peak_overlap_per_day
 from tripyard.operators.ranking import top_k, top_k_with_ties
 from tripyard.operators.order_stats import group_median
+from tripyard.operators.star import broadcast_if_small
 from tripyard.plans.sql_parts import with_tables as _with
 
 def _is_completed(col: str = "status"):
@@ -172,8 +173,8 @@ def vehicle_type_mix(fact_rides_typed: DataFrame) -> DataFrame:
 def fare_outliers(fact_rides_typed: DataFrame) -> DataFrame:
     """Completed rides charged more than three times their vehicle type's median fare."""
     done = fact_rides_typed.where(_is_completed("ride_status") & F.col("fare").isNotNull())
-    medians = group_median(done, "vehicle_type", "fare", "ride_id", "type_median").withColumnRenamed(
-        "vehicle_type", "__type"
+    medians = broadcast_if_small(
+        group_median(done, "vehicle_type", "fare", "ride_id", "type_median").withColumnRenamed("vehicle_type", "__type")
     )
     return done.join(medians, F.col("vehicle_type").eqNullSafe(F.col("__type"))).where(
         F.col("fare") > F.lit(3) * F.col("type_median")
@@ -196,8 +197,9 @@ def daily_rides_calendar(fact_rides: DataFrame, dim_date: DataFrame, first: str
 
 def weekend_vs_weekday(fact_rides: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Ride volume and revenue on weekend versus weekday dates, via the calendar."""
+    # The calendar has one row per day of its fixed span, so it is broadcast.
     joined = fact_rides.where(F.col("pickup_date").isNotNull()).join(
-        dim_date.select(F.col("date").alias("pickup_date"), "is_weekend"), "pickup_date"
+        F.broadcast(dim_date.select(F.col("date").alias("pickup_date"), "is_weekend")), "pickup_date"
     )
     return joined.groupBy("is_weekend").agg(
         F.count(F.lit(1)).alias("rides"),
@@ -210,7 +212,7 @@ def weekend_vs_weekday(fact_rides: DataFrame, dim_date: DataFrame) -> DataFrame:
 def revenue_rollup_calendar(completed_fact_rides: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Completed-ride revenue by month, quarter, year and overall (a ROLLUP over the calendar)."""
     joined = completed_fact_rides.join(
-        dim_date.select(F.col("date").alias("pickup_date"), "year", "quarter", "month"), "pickup_date"
+        F.broadcast(dim_date.select(F.col("date").alias("pickup_date"), "year", "quarter", "month")), "pickup_date"
     )
     rolled = joined.rollup("year", "quarter", "month").agg(
         F.count(F.lit(1)).alias("rides"), money_sum("fare").alias("revenue"), F.grouping_id().alias("__gid")
