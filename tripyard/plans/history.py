@@ -9,7 +9,7 @@ from tripyard.functions.text import trimmed_upper
 from tripyard.functions.times import MICROS_PER_DAY, parse_instant
 from tripyard.operators.dedup import ascending, keep_one_per_key
 from tripyard.operators.sequences import next_later
-from tripyard.plans.sql_parts import valid_time as _vt, with_tables as _with
+from tripyard.plans.sql_parts import valid_time as _vt
 
 
 def _versions(raw: DataFrame, key: str, tie_break: list[str]) -> DataFrame:

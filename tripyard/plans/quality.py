@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import parse_instant
 from tripyard.sources.feeds import FEED_SCHEMAS, TIME_COLUMNS
-from tripyard.plans.sql_parts import valid_time as _vt, with_tables as _with
+from tripyard.plans.sql_parts import valid_time as _vt
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

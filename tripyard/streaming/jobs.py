@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.text import REQUESTED
 from tripyard.functions.times import parse_instant
-from tripyard.operators.dedup import ascending, keep_one_per_key
+from tripyard.operators.dedup import ascending
 from tripyard.operators.keys import register_keys
+from tripyard.operators.star import broadcast_if_small
 from tripyard.plans import gps, silver
 from tripyard.sources.table_store import TableStore
 from tripyard.streaming.maintained import merge_keep_one, publish, run_available, write_rejects
@@ -57,8 +58,9 @@ def maintain_clean_rides(stream: DataFrame, root: str, checkpoint: str) -> DataF
         previous = store.read("ride_event_copies")
         touched = fresh.select("ride_id")
         if previous is not None:
-            touched = touched.unionByName(previous.join(fresh.select("event_id"), "event_id", "left_semi").select("ride_id"))
-        touched = store.write("touched_rides", touched.distinct())
+            fresh_ids = broadcast_if_small(fresh.select("event_id").distinct())
+            touched = touched.unionByName(previous.join(fresh_ids, "event_id", "left_semi").select("ride_id"))
+        touched = broadcast_if_small(store.write("touched_rides", touched.distinct()))
         store.drop_own_older_versions("touched_rides")
         state = merge_keep_one(store, "ride_event_copies", fresh, ["event_id"], _event_order())
         refolded = silver.fold_rides(_dedup_view(state.join(touched, "ride_id", "left_semi")))
