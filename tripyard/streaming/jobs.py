@@ -20,6 +20,7 @@ from tripyard.plans import gps, silver
 from tripyard.sources.table_store import TableStore
 from tripyard.streaming.maintained import merge_keep_one, publish, run_available, write_rejects
 
+
 def _event_order() -> list:
     return [F.col("__t").asc_nulls_last(), *ascending(silver.EVENT_COLUMNS)]
 
