@@ -74,23 +74,43 @@ def maintain_clean_rides(stream: DataFrame, root: str, checkpoint: str) -> DataF
 
 
 def maintain_demand_windows(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Requests per UTC hour of event time over deduplicated events; late events update their hour."""
+    """Requests per UTC hour of event time over deduplicated events; late events update their hour.
+
+    Only the hours a micro-batch touches are recounted: hours of its events and
+    hours of stored copies that one of its events may replace.
+    """
     store = TableStore(stream.sparkSession, root)
+    hour = hour_of("__t")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = _with_event_time(batch.where(F.col("event_id").isNotNull()))
+        previous = store.read("event_copies")
+        hours = fresh.select(hour.alias("window_start"))
+        if previous is not None:
+            fresh_ids = broadcast_if_small(fresh.select("event_id").distinct())
+            replaced = previous.join(fresh_ids, "event_id", "left_semi")
+            hours = hours.unionByName(replaced.select(hour.alias("window_start")))
+        touched = broadcast_if_small(store.write("touched_hours", hours.where(F.col("window_start").isNotNull()).distinct()))
+        store.drop_own_older_versions("touched_hours")
         state = merge_keep_one(store, "event_copies", fresh, ["event_id"], _event_order())
-        events = _dedup_view(state)
-        requests = events.where((F.col("event_type") == REQUESTED) & F.col("event_time").isNotNull())
-        windows = requests.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("requests"))
-        publish(store, "demand_windows", windows.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "requests"
-        ))
+        events = _dedup_view(state.where(F.col("__t").isNotNull())).withColumn("window_start", hour_of("event_time"))
+        requests = events.where(F.col("event_type") == REQUESTED).join(touched, "window_start", "left_semi")
+        recounted = requests.groupBy("window_start").agg(F.count(F.lit(1)).alias("requests")).select(
+            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "requests"
+        )
+        stored = store.read("demand_windows")
+        kept = stored.join(touched, "window_start", "left_anti") if stored is not None else None
+        publish(store, "demand_windows", recounted if kept is None else kept.unionByName(recounted))
 
     run_available(stream, checkpoint, on_batch)
     return store.read("demand_windows")
 
 
+def hour_of(col: str):
+    """Start of the UTC hour holding ``col`` (epoch-aligned, independent of the session time zone)."""
+    return F.window(col, "1 hour").start
+
+
 def _payment_order() -> list:
     return [
         F.col("__paid").desc_nulls_last(),
@@ -120,15 +140,30 @@ def _ping_order() -> list:
 
 
 def maintain_driver_positions(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Every driver's latest validated GPS position, even when older pings arrive last."""
+    """Every driver's latest validated GPS position, even when older pings arrive last.
+
+    Only drivers a micro-batch touches are recomputed: drivers of its pings and
+    of stored ping copies that one of its pings may replace.
+    """
     store = TableStore(stream.sparkSession, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         valid = gps.validated_pings(batch)
+        previous = store.read("ping_copies")
+        drivers = valid.select("driver_id")
+        if previous is not None:
+            fresh_ids = broadcast_if_small(valid.select("gps_event_id").distinct())
+            drivers = drivers.unionByName(previous.join(fresh_ids, "gps_event_id", "left_semi").select("driver_id"))
+        touched = broadcast_if_small(store.write("touched_drivers", drivers.where(F.col("driver_id").isNotNull()).distinct()))
+        store.drop_own_older_versions("touched_drivers")
         state = merge_keep_one(store, "ping_copies", valid, ["gps_event_id"], _ping_order())
-        pings = state.select("gps_event_id", "ride_id", "driver_id", "latitude", "longitude",
-                             F.col("__t").alias("event_time"))
-        publish(store, "driver_positions", gps.driver_last_known_position(pings))
+        pings = state.join(touched, "driver_id", "left_semi").select(
+            "gps_event_id", "ride_id", "driver_id", "latitude", "longitude", F.col("__t").alias("event_time")
+        )
+        recomputed = gps.driver_last_known_position(pings)
+        stored = store.read("driver_positions")
+        kept = stored.join(touched, "driver_id", "left_anti") if stored is not None else None
+        publish(store, "driver_positions", recomputed if kept is None else kept.unionByName(recomputed))
 
     run_available(stream, checkpoint, on_batch)
     return store.read("driver_positions")
