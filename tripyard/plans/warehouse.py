@@ -9,8 +9,10 @@ never move.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -178,22 +180,36 @@ def refresh_warehouse(
             counts[name] = written.count()
         return written
 
-    store.write("rejected_rows", wh.rejected_rows)
-    users = publish("clean_users", wh.clean_users)
-    drivers = publish("clean_drivers", wh.clean_drivers)
-    vehicles = publish("clean_vehicles", wh.clean_vehicles)
-    rides = publish("clean_rides", wh.clean_rides)
-    payments = publish("clean_payments", wh.clean_payments)
-
-    dim_users = publish("dim_users", gold.upsert_users(store.read("dim_users"), users))
-    dim_drivers = publish("dim_drivers", gold.upsert_drivers(store.read("dim_drivers"), drivers))
-    dim_vehicles = publish("dim_vehicles", gold.upsert_vehicles(store.read("dim_vehicles"), vehicles))
-    publish("dim_date", gold.dim_date(spark))
-
+    def level(*builds: tuple) -> list[DataFrame]:
+        """Build and publish independent tables from a thread each; Spark runs their jobs side by side."""
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            # Threads inherit the caller's job group, so cancelling it stops the whole refresh.
+            futures = [pool.submit(inheritable_thread_target(spark)(lambda b=b: publish(b[0], b[1](), *b[2:])))
+                       for b in builds]
+            return [f.result() for f in futures]
+
+    _, users, drivers, vehicles, rides, payments = level(
+        ("rejected_rows", lambda: wh.rejected_rows),
+        ("clean_users", lambda: wh.clean_users),
+        ("clean_drivers", lambda: wh.clean_drivers),
+        ("clean_vehicles", lambda: wh.clean_vehicles),
+        ("clean_rides", lambda: wh.clean_rides),
+        ("clean_payments", lambda: wh.clean_payments),
+    )
+    dim_users, dim_drivers, dim_vehicles, _ = level(
+        ("dim_users", lambda: gold.upsert_users(store.read("dim_users"), users)),
+        ("dim_drivers", lambda: gold.upsert_drivers(store.read("dim_drivers"), drivers)),
+        ("dim_vehicles", lambda: gold.upsert_vehicles(store.read("dim_vehicles"), vehicles)),
+        ("dim_date", lambda: gold.dim_date(spark)),
+    )
     resolved = gold.resolve_rides(rides, dim_users, dim_drivers, dim_vehicles)
-    fact_rides = publish("fact_rides", gold.fact_rides(resolved, tz), partition_by="pickup_date")
-    store.write("unmatched_rides", gold.unmatched_rides(resolved))
-    publish("fact_payments", gold.fact_payments(payments, fact_rides, tz), partition_by="paid_date")
-    store.write("unmatched_payments", gold.unmatched_payments(payments, fact_rides, rides))
+    fact_rides, _ = level(
+        ("fact_rides", lambda: gold.fact_rides(resolved, tz), "pickup_date"),
+        ("unmatched_rides", lambda: gold.unmatched_rides(resolved)),
+    )
+    level(
+        ("fact_payments", lambda: gold.fact_payments(payments, fact_rides, tz), "paid_date"),
+        ("unmatched_payments", lambda: gold.unmatched_payments(payments, fact_rides, rides)),
+    )
 
     return spark.createDataFrame([(t, counts[t]) for t in REFRESH_TABLES], REFRESH_RESULT)
