@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.money import money_sum
 from tripyard.functions.times import local_date, minutes_between, parse_instant
+from tripyard.operators.scd1 import upsert_type1
 from tripyard.plans import gold, silver
 from tripyard.sources.feeds import RAW_DRIVERS, RAW_PAYMENTS, RAW_USERS, RAW_VEHICLES, RIDE_EVENTS
 
@@ -135,6 +136,10 @@ def test_upsert_keeps_keys_old_values_and_absent_rows(spark):
     assert got["u7"].name == "Seven"
     again = {r.user_id: tuple(r) for r in gold.upsert_users(dim2, second).collect()}
     assert again == {k: tuple(v) for k, v in got.items()}
+    # The same merge through one full outer join, as for a large batch.
+    attrs = list(gold.USER_DIM_ATTRIBUTES)
+    large = {r.user_id: tuple(r) for r in upsert_type1(dim1, second, "user_id", attrs, "user_sk", 0).collect()}
+    assert large == {k: tuple(v) for k, v in got.items()}
 
 
 def test_ride_fact_uses_the_rides_vehicle_and_reports_the_rest(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.keys import max_key, number_rows
+from tripyard.operators.star import BROADCAST_ROW_LIMIT, has_at_most
 
 
 def initial_load(incoming: DataFrame, key: str, attributes: Sequence[str], sk: str) -> DataFrame:
@@ -22,20 +23,36 @@ def initial_load(incoming: DataFrame, key: str, attributes: Sequence[str], sk: s
 
 
 def upsert_type1(
-    stored: DataFrame | None, incoming: DataFrame, key: str, attributes: Sequence[str], sk: str
+    stored: DataFrame | None, incoming: DataFrame, key: str, attributes: Sequence[str], sk: str,
+    small_batch_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Merge ``incoming`` (one row per ``key``) into ``stored`` (None: no dimension yet)."""
+    """Merge ``incoming`` (one row per ``key``) into ``stored`` (None: no dimension yet).
+
+    A batch of at most ``small_batch_rows`` keys (the usual daily increment)
+    leaves the stored rows of other keys in place: they pass through an
+    anti-join against the broadcast batch keys, so the stored dimension is not
+    shuffled, and only touched keys go through the merge. A larger batch is
+    merged with one full outer join on the key.
+    """
     if stored is None:
         return initial_load(incoming, key, attributes, sk)
+    current = stored.select(key, *attributes, sk)
     inc = incoming.select(key, *[F.col(a).alias(f"__in_{a}") for a in attributes])
-    merged = stored.select(key, *attributes, sk).join(inc, key, "full_outer").select(
+    candidates, untouched = current, None
+    if has_at_most(inc, small_batch_rows):
+        batch_keys = F.broadcast(inc.select(key))
+        untouched = current.join(batch_keys, key, "left_anti")
+        candidates = current.join(batch_keys, key, "left_semi")
+    merged = candidates.join(inc, key, "full_outer").select(
         key,
         *[F.coalesce(F.col(f"__in_{a}"), F.col(a)).alias(a) for a in attributes],
         sk,
     )
     known = merged.where(F.col(sk).isNotNull())
+    if untouched is not None:
+        known = untouched.unionByName(known)
     fresh = number_rows(
-        merged.where(F.col(sk).isNull()).drop(sk), [F.col(key).asc()], sk, start_after=max_key(stored, sk)
+        merged.where(F.col(sk).isNull()).drop(sk), [F.col(key).asc()], sk, start_after=max_key(current, sk)
     )
     return known.unionByName(fresh)
 

@@ -62,6 +62,11 @@ def missing_flags(lookups: Sequence[Lookup]) -> list[Column]:
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
@@ -70,4 +75,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     avoids that, and the row count is checked first so nothing unbounded is
     ever broadcast. Above the limit the join is left to adaptive execution.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
