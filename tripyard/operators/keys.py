@@ -53,6 +53,11 @@ def number_rows(
     )
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def max_key(df: DataFrame, sk: str) -> int:
     """Largest surrogate key in use, 0 for an empty table."""
     value = df.agg(F.max(sk)).first()[0]
@@ -61,17 +66,23 @@ def max_key(df: DataFrame, sk: str) -> int:
 
 def register_keys(
     registry: DataFrame | None, keys: DataFrame, key_cols: Sequence[str], sk: str,
-    order: Sequence[Column] | None = None,
+    order: Sequence[Column] | None = None, small_batch_rows: int = 100_000,
 ) -> DataFrame:
     """Append-only registry from natural key to surrogate key.
 
     Natural keys of ``keys`` not yet in ``registry`` are numbered after the
     registry's maximum in ``order`` (default: the key columns ascending, nulls
-    last). Returns the new rows only; the caller appends them.
+    last). Returns the new rows only; the caller appends them. A batch of at
+    most ``small_batch_rows`` keys is checked against the registry through a
+    broadcast of its keys, so a large registry is scanned but not shuffled.
     """
     order = list(order) if order is not None else [F.col(c).asc_nulls_last() for c in key_cols]
     distinct_keys = keys.select(*key_cols).distinct()
     if registry is None:
         return number_rows(distinct_keys, order, sk)
-    fresh = distinct_keys.join(registry.select(*key_cols), list(key_cols), "left_anti")
+    known = registry.select(*key_cols)
+    if has_at_most(distinct_keys, small_batch_rows):
+        # Only registry rows for the batch's keys are looked at; the registry is not shuffled.
+        known = known.join(F.broadcast(distinct_keys), list(key_cols), "left_semi")
+    fresh = distinct_keys.join(known, list(key_cols), "left_anti")
     return number_rows(fresh, order, sk, start_after=max_key(registry, sk))

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.keys import max_key, number_rows
-from tripyard.operators.star import BROADCAST_ROW_LIMIT, has_at_most
+from tripyard.operators.keys import has_at_most, max_key, number_rows
+from tripyard.operators.star import BROADCAST_ROW_LIMIT
 
 
 def initial_load(incoming: DataFrame, key: str, attributes: Sequence[str], sk: str) -> DataFrame:

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.operators.keys import has_at_most
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -62,11 +64,6 @@ def missing_flags(lookups: Sequence[Lookup]) -> list[Column]:
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
