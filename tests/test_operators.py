@@ -122,3 +122,28 @@ def test_connected_components_on_a_long_chain(spark):
     got = {r.component for r in connected_components(
         spark.createDataFrame(edges, "node string, key string"), "node", "key", max_rounds=20).collect()}
     assert got == {"u000"}
+
+
+def test_previous_in_sequence_and_sessions_across_many_buckets(spark):
+    import datetime as dt
+
+    from tripyard.operators.sequences import previous_in_sequence, time_bucket
+
+    rnd = random.Random(6)
+    base = dt.datetime(2025, 8, 1)
+    rows = [(rnd.choice("ab"), base + dt.timedelta(seconds=rnd.randrange(0, 20_000)), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t timestamp, i int")
+    # Ten-minute buckets: most neighbours and sessions cross a bucket boundary.
+    prev = previous_in_sequence(df, ["g"], ["t", "i"], time_bucket("t", 600_000_000), ["i"]).collect()
+    ordered = {g: sorted((t, i) for h, t, i in rows if h == g) for g in "ab"}
+    want_prev = {i: (seq[k - 1][1] if k else None) for seq in ordered.values() for k, (_, i) in enumerate(seq)}
+    assert {r.i: r.prev_i for r in prev} == want_prev
+    sessions = sessionize(df, ["g"], "t", ["i"], 120, "start", bucket_micros=600_000_000).collect()
+    want_start = {}
+    for seq in ordered.values():
+        start = None
+        for k, (t, i) in enumerate(seq):
+            if k == 0 or (t - seq[k - 1][0]).total_seconds() > 120:
+                start = t
+            want_start[i] = start
+    assert {r.i: r.start for r in sessions} == want_start

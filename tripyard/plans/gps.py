@@ -1,12 +1,12 @@
 """GPS ping validation, ride distances, speed anomalies and positions.
 
-Per-ride and per-driver windows are bounded by how long a ride or a shift
-lasts, so these partition on the ride or driver directly.
+Consecutive pings of a ride are paired within hour buckets of the ride's
+trace, so no ride, however long its trace, is handled by a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.geo import haversine_km
@@ -14,6 +14,7 @@ from tripyard.functions.money import money_sum
 from tripyard.functions.text import COMPLETED
 from tripyard.functions.times import local_date, parse_instant
 from tripyard.operators.dedup import ascending, keep_one_per_key
+from tripyard.operators.sequences import previous_in_sequence, time_bucket
 from tripyard.plans.sql_parts import valid_time as _vt, with_tables as _with
 
 MAX_PLAUSIBLE_KMH = 200.0
@@ -68,15 +69,22 @@ def gps_rejected_pings(gps_events: DataFrame) -> DataFrame:
     ).drop("__t")
 
 
-def _ride_order() -> Window:
-    return Window.partitionBy("ride_id").orderBy("event_time", "gps_event_id")
+def _with_previous_ping(pings: DataFrame) -> DataFrame:
+    """Each ping with the ride's previous ping (by time, then id) as prev_* columns.
+
+    Rides are split into hour buckets (see ``previous_in_sequence``), so a ride
+    with a very long trace is not one task.
+    """
+    return previous_in_sequence(
+        pings, ["ride_id"], ["event_time", "gps_event_id"], time_bucket("event_time"),
+        ["gps_event_id", "latitude", "longitude", "event_time"],
+    )
 
 
 def ride_distance_gps(clean_pings: DataFrame) -> DataFrame:
     """Per ride with two or more pings: ping count, first and last time, haversine path length."""
-    w = _ride_order()
-    step = haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude"))
-    return clean_pings.withColumn("__step", step).groupBy("ride_id").agg(
+    step = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    return _with_previous_ping(clean_pings).withColumn("__step", step).groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("pings"),
         F.min("event_time").alias("first_ping_at"),
         F.max("event_time").alias("last_ping_at"),
@@ -86,13 +94,11 @@ def ride_distance_gps(clean_pings: DataFrame) -> DataFrame:
 
 def gps_speed_anomalies(gps_events: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
     """Consecutive pings of a ride implying more than ``max_kmh`` (jumps to (0, 0) included)."""
-    pings = _dedup_pings(_validated(gps_events, keep_null_island=True))
-    w = _ride_order()
-    prev_t = F.lag("event_time").over(w)
-    seconds = (F.unix_micros("event_time") - F.unix_micros(prev_t)) / F.lit(1e6)
-    km = haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude"))
+    pings = _with_previous_ping(_dedup_pings(_validated(gps_events, keep_null_island=True)))
+    seconds = (F.unix_micros("event_time") - F.unix_micros("prev_event_time")) / F.lit(1e6)
+    km = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     pairs = pings.select(
-        "ride_id", F.lag("gps_event_id").over(w).alias("from_ping"), F.col("gps_event_id").alias("to_ping"),
+        "ride_id", F.col("prev_gps_event_id").alias("from_ping"), F.col("gps_event_id").alias("to_ping"),
         seconds.alias("__seconds"), km.alias("__km"),
     ).where(F.col("__seconds") > 0)
     return pairs.withColumn("speed_kmh", F.col("__km") / (F.col("__seconds") / F.lit(3600.0))).where(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.text import trimmed_upper
 from tripyard.functions.times import MICROS_PER_DAY, parse_instant
 from tripyard.operators.dedup import ascending, keep_one_per_key
-from tripyard.operators.sequences import next_later
+from tripyard.operators.sequences import carry_forward, next_later, previous_in_sequence, time_bucket
 from tripyard.plans.sql_parts import valid_time as _vt
 
 
@@ -37,22 +37,28 @@ def dim_users_history(raw_users: DataFrame) -> DataFrame:
 
 
 def driver_status_spells(raw_drivers: DataFrame) -> DataFrame:
-    """Periods in which a driver held one (trimmed, upper-cased) status; null is a status too."""
+    """Periods in which a driver held one (trimmed, upper-cased) status; null is a status too.
+
+    A version opens a spell when it is the driver's first or its status differs
+    from the previous version's; each version belongs to the latest spell
+    opened at or before it, and a spell ends where the next one starts. All
+    three steps work on day buckets of the driver's history.
+    """
     versions = _versions(
         raw_drivers, "driver_id", ["name", "phone", "rating", "status", "vehicle_id", "created_at", "updated_at"]
     ).select("driver_id", "valid_from", trimmed_upper("status").alias("status"))
-    w = Window.partitionBy("driver_id").orderBy("valid_from")
-    changed = ~F.lag("status").over(w).eqNullSafe(F.col("status"))
-    first = F.lag("valid_from").over(w).isNull()
-    spells = versions.withColumn("__new", F.when(first | changed, 1).otherwise(0)).withColumn(
-        "__spell", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    grouped = spells.groupBy("driver_id", "__spell").agg(
-        F.first("status").alias("status"), F.min("valid_from").alias("spell_start"), F.count(F.lit(1)).alias("versions")
+    bucket = time_bucket("valid_from", MICROS_PER_DAY)
+    with_prev = previous_in_sequence(versions, ["driver_id"], ["valid_from"], bucket, ["valid_from", "status"])
+    opens = F.col("prev_valid_from").isNull() | ~F.col("prev_status").eqNullSafe(F.col("status"))
+    marked = with_prev.withColumn("__opened", F.when(opens, F.col("valid_from")))
+    assigned = carry_forward(marked, ["driver_id"], ["valid_from"], bucket, "__opened", "spell_start")
+    spells = assigned.groupBy("driver_id", "spell_start").agg(
+        F.max("status").alias("status"), F.count(F.lit(1)).alias("versions")
+    ).withColumn("__start_us", F.unix_micros("spell_start"))
+    with_end = next_later(spells, ["driver_id"], "__start_us", MICROS_PER_DAY, "__end_us")
+    return with_end.select(
+        "driver_id", "status", "spell_start", F.timestamp_micros("__end_us").alias("spell_end"), "versions"
     )
-    return grouped.withColumn(
-        "spell_end", F.lead("spell_start").over(Window.partitionBy("driver_id").orderBy("spell_start"))
-    ).select("driver_id", "status", "spell_start", "spell_end", "versions")
 
 
 # Reference SQL -------------------------------------------------------------------------
