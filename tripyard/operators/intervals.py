@@ -4,9 +4,9 @@ Each half-open interval [start, end) is cut at UTC midnights into one piece
 per day it touches. Every piece contributes +1 at its start and -1 at its end;
 the count at an instant is the running sum with ends ordered before starts at
 equal times. The running sum is a distributed prefix sum: events are grouped
-by (day, hour bucket), summed inside each bucket, and each bucket's offset is
-the sum of earlier buckets of its day, taken from a table of at most 25 rows
-per day. So no single day's events have to pass through one task.
+by (day, minute bucket), summed inside each bucket, and each bucket's offset is
+the sum of earlier buckets of its day, taken from a table of at most 1,441
+rows per day. So no single day's or hour's events pass through one task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, local_date
+from tripyard.functions.times import MICROS_PER_DAY, local_date
+
+MICROS_PER_MINUTE = 60_000_000
 
 
 def peak_overlap_per_day(df: DataFrame, start_col: str, end_col: str) -> DataFrame:
@@ -40,7 +42,7 @@ def peak_overlap_per_day(df: DataFrame, start_col: str, end_col: str) -> DataFra
             F.struct(F.col("__to").alias("t"), F.lit(-1).alias("delta")),
         )).alias("ev"),
     ).select("day", F.col("ev.t").alias("t"), F.col("ev.delta").alias("delta"),
-             F.floor((F.col("ev.t") - F.col("__day0")) / F.lit(MICROS_PER_HOUR)).alias("bucket"))
+             F.floor((F.col("ev.t") - F.col("__day0")) / F.lit(MICROS_PER_MINUTE)).alias("bucket"))
     in_bucket = Window.partitionBy("day", "bucket").orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, 0)
     buckets = (
         events.withColumn("running", F.sum("delta").over(in_bucket))

@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 from tripyard.functions.times import MICROS_PER_HOUR
 
 
+def _join_buckets(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a per-(group, bucket) table back to the rows; null group keys match each other,
+    as they share a window partition."""
+    renamed = per_bucket.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                                *[c for c in per_bucket.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = rows[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])
+
+
 def time_bucket(ts: Column | str, width_micros: int = MICROS_PER_HOUR) -> Column:
     """Bucket number of an instant: epoch microseconds divided by ``width_micros``."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -45,7 +57,7 @@ def next_later(
         .withColumn("__next_bucket_first", F.min("__bucket_first").over(later_buckets))
         .drop("__bucket_first")
     )
-    joined = x.join(firsts, [*group_cols, bucket], "left")
+    joined = _join_buckets(x, firsts, [*group_cols, bucket])
     return joined.withColumn(name, F.coalesce("__next_in_bucket", "__next_bucket_first")).drop(
         bucket, "__next_in_bucket", "__next_bucket_first"
     )
@@ -72,7 +84,7 @@ def previous_in_sequence(
     lasts = x.groupBy(*group_cols, b).agg(F.max(F.struct(*fields)).alias("__seq_last"))
     earlier = Window.partitionBy(*group_cols).orderBy(b)
     carried = lasts.select(*group_cols, b, F.lag("__seq_last").over(earlier).alias("__seq_before"))
-    joined = x.join(carried, [*group_cols, b], "left")
+    joined = _join_buckets(x, carried, [*group_cols, b])
     for c in carry_cols:
         joined = joined.withColumn(
             f"{prefix}{c}",
@@ -81,6 +93,29 @@ def previous_in_sequence(
     return joined.drop(b, "__seq_first", "__seq_before")
 
 
+def position_in_sequence(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the number of rows before this one in ``order_cols`` order within the group.
+
+    Counted inside the row's bucket, plus the sizes of the group's earlier
+    buckets; ``bucket`` must not decrease along the order.
+    """
+    b = "__pos_bucket"
+    x = df.withColumn(b, bucket)
+    in_bucket = Window.partitionBy(*group_cols, b).orderBy(*order_cols)
+    x = x.withColumn("__pos_in_bucket", F.row_number().over(in_bucket) - F.lit(1))
+    earlier = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        x.groupBy(*group_cols, b)
+        .agg(F.count(F.lit(1)).alias("__bucket_rows"))
+        .select(*group_cols, b, F.coalesce(F.sum("__bucket_rows").over(earlier), F.lit(0)).alias("__before"))
+    )
+    return _join_buckets(x, before, [*group_cols, b]).withColumn(
+        name, (F.col("__before") + F.col("__pos_in_bucket")).cast("long")
+    ).drop(b, "__pos_in_bucket", "__before")
+
+
 def carry_forward(
     df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, marker_col: str,
     name: str,
@@ -101,7 +136,7 @@ def carry_forward(
         .agg(F.max(marker_col).alias("__bucket_max"))
         .select(*group_cols, b, F.max("__bucket_max").over(earlier).alias("__carried"))
     )
-    return x.join(carried, [*group_cols, b], "left").withColumn(name, F.coalesce("__open", "__carried")).drop(
+    return _join_buckets(x, carried, [*group_cols, b]).withColumn(name, F.coalesce("__open", "__carried")).drop(
         b, "__open", "__carried"
     )
 

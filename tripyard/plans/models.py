@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.text import COMPLETED, REQUESTED, trimmed_lower, trimmed_upper
 from tripyard.functions.times import MICROS_PER_HOUR, iso_weekday, local_date, local_hour, parse_instant
+from tripyard.operators.sequences import position_in_sequence, previous_in_sequence, time_bucket
 
 FARE_TEST_FROM = "2025-11-15"
 MAX_TRAINING_MINUTES = 180.0
@@ -62,11 +63,16 @@ def payment_failure_model(raw_payments: DataFrame, test_from: str = FARE_TEST_FR
         F.coalesce(trimmed_lower("payment_mode"), F.lit("unknown")).alias("mode"),
         parse_instant("paid_at").alias("paid_at"),
     ).where(F.col("status").isin("SUCCESS", "FAILED") & F.col("paid_at").isNotNull())
-    per_ride = Window.partitionBy("ride_id").orderBy("paid_at", "payment_id")
-    gap = F.unix_seconds("paid_at") - F.unix_seconds(F.lag("paid_at").over(per_ride))
-    data = attempts.select(
+    # A ride's attempt history, in hour buckets so that a ride with very many attempts is not one task.
+    order, bucket = ["paid_at", "payment_id"], time_bucket("paid_at")
+    history = position_in_sequence(
+        previous_in_sequence(attempts, ["ride_id"], order, bucket, ["paid_at"]), ["ride_id"], order, bucket,
+        "__earlier",
+    )
+    gap = F.unix_seconds("paid_at") - F.unix_seconds("prev_paid_at")
+    data = history.select(
         "payment_id", "ride_id", "mode", "paid_at",
-        (F.row_number().over(per_ride) - 1).cast("double").alias("earlier_attempts"),
+        F.col("__earlier").cast("double").alias("earlier_attempts"),
         F.coalesce(F.log1p(F.greatest(gap, F.lit(0)).cast("double")), F.lit(0.0)).alias("log_gap"),
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
         F.col("amount").isNull().cast("double").alias("amount_missing"),
