@@ -158,3 +158,21 @@ def test_duplicate_accounts_match_union_find(spark, sf001):
     want = {u: (min(m), len(m)) for m in groups.values() if len(m) >= 2 for u in m}
     got = {r.user_id: (r.group_id, r.group_size) for r in jobs.duplicate_accounts(spark, sf001).collect()}
     assert got == want and len(got) > 0
+
+
+def test_demand_forecast_on_held_out_weeks(spark, sf001):
+    from tripyard.plans import models
+
+    events = jobs._wh(spark, sf001).events
+    forecast = models.demand_forecast(events, history_end="2025-12-18T00:00:00Z").toPandas()
+    actual = duckdb_rows(with_tables("dedup_events") + """
+        SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS n FROM dedup_events
+        WHERE event_type = 'REQUESTED' AND event_time >= TIMESTAMP '2025-12-18 00:00:00'
+          AND event_time < TIMESTAMP '2026-01-01 00:00:00' GROUP BY 1""", sf001)
+    merged = forecast.merge(actual, on="hour_start", how="left").fillna({"n": 0})
+    merged = merged[merged["hour_start"] < "2026-01-01"]
+    assert len(merged) > 300
+    # Total volume within a quarter of what happened, and the daily shape follows it.
+    assert abs(merged["forecast_requests"].sum() - merged["n"].sum()) <= 0.25 * merged["n"].sum()
+    by_hour = merged.groupby(merged["hour_start"].dt.hour)[["forecast_requests", "n"]].sum()
+    assert by_hour["forecast_requests"].corr(by_hour["n"]) > 0.5

@@ -102,8 +102,10 @@ FORECAST_DAYS = 14
 HISTORY_WEEKS = 4
 
 
-def demand_forecast(events: DataFrame, days: int = FORECAST_DAYS, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Hourly ride requests for the ``days`` after the last observed hour.
+def demand_forecast(events: DataFrame, days: int = FORECAST_DAYS, history_weeks: int = HISTORY_WEEKS,
+                    history_end: str | None = None) -> DataFrame:
+    """Hourly ride requests for the ``days`` after the last observed hour
+    (or after ``history_end``, an ISO-8601 instant, using only earlier requests).
 
     Seasonal average: each future hour gets the mean request count of the same
     weekday and hour over the last ``history_weeks`` weeks (hours without
@@ -111,7 +113,9 @@ def demand_forecast(events: DataFrame, days: int = FORECAST_DAYS, history_weeks:
     that window's weekly mean.
     """
     requests = events.where((F.col("event_type") == REQUESTED) & F.col("event_time").isNotNull())
-    hourly = requests.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    if history_end is not None:
+        requests = requests.where(F.col("event_time") < parse_instant(F.lit(history_end)))
+    hourly = requests.groupBy(F.window("event_time", "1 hour").start.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     last_hour = hourly.agg(F.max("hour")).first()[0]
     if last_hour is None:
         return hourly.select(F.col("hour").alias("hour_start"), F.col("n").cast("double").alias("forecast_requests")).limit(0)
