@@ -19,5 +19,5 @@ def reference_sql() -> dict[str, str]:
     return out
 
 
-def oracle_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     return reference_sql()[name]
