@@ -101,3 +101,19 @@ def test_reports_over_the_published_warehouse_match_the_rebuilt_ones(spark, sf00
     plan = published._jdf.queryExecution().executedPlan().toString()
     assert "fact_rides/v000001" in plan
     assert rows_of(published.toPandas()) == rebuilt
+
+
+def test_published_facts_prune_by_date(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(scratch_dir, "pruned")
+    refresh_warehouse(spark, sf0001, root)
+    fact = TableStore(spark, root).read("fact_rides")
+    one_day = fact.where(F.col("pickup_date") == F.lit("2025-08-01").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
+    assert one_day.count() == fact.where("pickup_date = DATE'2025-08-01'").count()
+    assert fact.columns[-1] == "pickup_date" and fact.columns[0] == "ride_sk"
+    payments = TableStore(spark, root).read("fact_payments")
+    assert payments.columns == ["payment_sk", "ride_sk", "payment_mode", "payment_status", "paid_date",
+                                "payment_id", "amount"]

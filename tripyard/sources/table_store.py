@@ -86,11 +86,12 @@ class TableStore:
             stream.close()
 
     def _read_version(self, path: str) -> DataFrame:
-        schema = self._read_text(f"{path}.schema.json")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(StructType.fromJson(json.loads(schema)))
-        return reader.parquet(path)
+        saved = self._read_text(f"{path}.schema.json")
+        if saved is None:
+            return self.spark.read.parquet(path)
+        schema = StructType.fromJson(json.loads(saved))
+        # Partition columns come back last; restore the written column order.
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
