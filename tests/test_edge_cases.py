@@ -181,3 +181,18 @@ def test_calendar_defaults(spark):
     leap = cal.where(F.col("date") == F.lit("2020-02-29").cast("date")).first()
     assert leap.is_weekend and leap.date_sk == 20200229
     assert cal.agg(F.max("date")).first()[0] == dt.date(2029, 12, 28)
+
+
+def test_reports_take_a_time_zone(spark):
+    from tripyard.plans import rides
+
+    raw = events(spark, [
+        ("e1", "REQUESTED", "r1", "u1", "v1", None, None, "2025-08-03T23:30:00Z", "web"),
+    ])
+    clean = silver.clean_rides(raw)
+    utc = rides.hourly_demand(clean).first()
+    kolkata = rides.hourly_demand(clean, tz="Asia/Kolkata").first()
+    assert (utc.weekday, utc.hour) == (7, 23)
+    assert (kolkata.weekday, kolkata.hour) == (1, 5)
+    days = {r.day for r in rides.ride_funnel(silver.dedup_events(raw), tz="Asia/Kolkata").collect()}
+    assert days == {dt.date(2025, 8, 4)}

@@ -15,10 +15,10 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_riders(events: DataFrame) -> DataFrame:
+def approx_daily_active_riders(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Estimated distinct riders per UTC day of event time (HyperLogLog++)."""
     seen = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    return seen.groupBy(local_date("event_time").alias("day")).agg(
+    return seen.groupBy(local_date("event_time", tz).alias("day")).agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).alias("riders")
     )
 
@@ -34,11 +34,11 @@ def approx_duration_percentiles(fact_rides_typed: DataFrame) -> DataFrame:
     )
 
 
-def approx_wait_percentiles_hourly(acceptance_wait: DataFrame) -> DataFrame:
+def approx_wait_percentiles_hourly(acceptance_wait: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per UTC hour of request: rides and sketch estimates of p50 and p90 wait (non-negative waits)."""
     waits = acceptance_wait.where(F.col("wait_seconds") >= 0)
     q = F.percentile_approx("wait_seconds", [0.5, 0.9], PERCENTILE_ACCURACY)
-    return waits.groupBy(local_hour("requested_at").alias("hour")).agg(
+    return waits.groupBy(local_hour("requested_at", tz).alias("hour")).agg(
         F.count(F.lit(1)).alias("rides"), q.alias("__q")
     ).select("hour", "rides", F.col("__q")[0].cast("double").alias("p50"), F.col("__q")[1].cast("double").alias("p90"))
 

@@ -106,12 +106,12 @@ def gps_speed_anomalies(gps_events: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KM
     ).select("ride_id", "from_ping", "to_ping", "speed_kmh")
 
 
-def gps_trace_coverage(clean_rides: DataFrame, clean_pings: DataFrame) -> DataFrame:
+def gps_trace_coverage(clean_rides: DataFrame, clean_pings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per day of completion: completed rides and those with a usable (2+ ping) trace."""
     traced = clean_pings.groupBy("ride_id").agg(F.count(F.lit(1)).alias("__pings")).where(F.col("__pings") >= 2)
     done = clean_rides.where((F.col("status") == COMPLETED) & F.col("end_time").isNotNull())
     joined = done.join(traced.select("ride_id", F.lit(1).alias("__traced")), "ride_id", "left")
-    return joined.groupBy(local_date("end_time").alias("day")).agg(
+    return joined.groupBy(local_date("end_time", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("completed"), F.count("__traced").alias("traced")
     ).withColumn("coverage", F.col("traced") / F.col("completed"))
 
@@ -138,10 +138,10 @@ def fare_per_km(clean_rides: DataFrame, distances: DataFrame, clean_vehicles: Da
     ).withColumn("fare_per_km", F.col("total_fare").cast("double") / F.col("total_km"))
 
 
-def driver_km_daily(distances: DataFrame, clean_rides: DataFrame) -> DataFrame:
+def driver_km_daily(distances: DataFrame, clean_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     """Traced kilometres per driver and day of the ride's first ping."""
     joined = distances.join(clean_rides.select("ride_id", "driver_id"), "ride_id").where(F.col("driver_id").isNotNull())
-    return joined.groupBy("driver_id", local_date("first_ping_at").alias("day")).agg(
+    return joined.groupBy("driver_id", local_date("first_ping_at", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("rides"), F.sum("distance_km").alias("km")
     )
 

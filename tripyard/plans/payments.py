@@ -23,13 +23,13 @@ def distinct_attempts(raw_payments: DataFrame) -> DataFrame:
     return raw_payments.dropDuplicates().withColumn("__status", trimmed_upper("payment_status"))
 
 
-def monthly_revenue_by_mode(raw_payments: DataFrame) -> DataFrame:
+def monthly_revenue_by_mode(raw_payments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Money collected per month of payment and normalised mode, over successful attempts."""
     ok = distinct_attempts(raw_payments).withColumn("__paid", parse_instant("paid_at")).where(
         (F.col("__status") == SUCCESS) & F.col("__paid").isNotNull()
     )
     return ok.groupBy(
-        month_start(local_date("__paid")).alias("month"), trimmed_lower("payment_mode").alias("mode")
+        month_start(local_date("__paid", tz)).alias("month"), trimmed_lower("payment_mode").alias("mode")
     ).agg(F.count(F.lit(1)).alias("payments"), money_sum("amount").alias("collected"))
 
 

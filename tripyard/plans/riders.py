@@ -37,10 +37,10 @@ def rider_lifetime_summary(clean_rides: DataFrame, clean_users: DataFrame) -> Da
     )
 
 
-def rider_monthly_cohorts(clean_rides: DataFrame) -> DataFrame:
+def rider_monthly_cohorts(clean_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     """Riders of each first-ride month active k months later, with the cohort size."""
     rides = clean_rides.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()).select(
-        "user_id", month_start(local_date("start_time")).alias("month")
+        "user_id", month_start(local_date("start_time", tz)).alias("month")
     )
     active = rides.distinct()
     cohort = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
@@ -54,7 +54,7 @@ def rider_monthly_cohorts(clean_rides: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_month").select("cohort_month", "months_since", "riders", "cohort_size")
 
 
-def repeat_rides_within_7_days(clean_rides: DataFrame) -> DataFrame:
+def repeat_rides_within_7_days(clean_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per start month: rides, those followed by the same rider's next ride within seven days, and the share."""
     rides = clean_rides.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()).select(
         "user_id", "start_time", F.unix_micros("start_time").alias("__t")
@@ -63,15 +63,15 @@ def repeat_rides_within_7_days(clean_rides: DataFrame) -> DataFrame:
     followed = F.col("__next").isNotNull() & (
         F.col("__next") - F.col("__t") <= F.lit(REPEAT_WINDOW_SECONDS * MICROS_PER_SECOND)
     )
-    return with_next.groupBy(month_start(local_date("start_time")).alias("month")).agg(
+    return with_next.groupBy(month_start(local_date("start_time", tz)).alias("month")).agg(
         F.count(F.lit(1)).alias("rides"), F.count(F.when(followed, 1)).alias("followed")
     ).withColumn("share", F.col("followed") / F.col("rides"))
 
 
-def monthly_active_riders(clean_rides: DataFrame) -> DataFrame:
+def monthly_active_riders(clean_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     """Exact distinct riders with a completed ride, and completed rides, per start month."""
     done = _completed(clean_rides).where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
-    return done.groupBy(month_start(local_date("start_time")).alias("month")).agg(
+    return done.groupBy(month_start(local_date("start_time", tz)).alias("month")).agg(
         F.countDistinct("user_id").alias("active_riders"), F.count(F.lit(1)).alias("completed_rides")
     )
 

@@ -29,25 +29,25 @@ def daily_ride_summary(fact_rides: DataFrame) -> DataFrame:
     )
 
 
-def hourly_demand(clean_rides: DataFrame) -> DataFrame:
+def hourly_demand(clean_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     """Requests by ISO weekday and UTC hour of the start time, with completions."""
     started = clean_rides.where(F.col("start_time").isNotNull())
     return started.groupBy(
-        iso_weekday(local_date("start_time")).alias("weekday"), local_hour("start_time").alias("hour")
+        iso_weekday(local_date("start_time", tz)).alias("weekday"), local_hour("start_time", tz).alias("hour")
     ).agg(F.count(F.lit(1)).alias("rides"), F.count(F.when(_is_completed(), 1)).alias("completed"))
 
 
-def peak_hours_top3_per_day(clean_rides: DataFrame) -> DataFrame:
+def peak_hours_top3_per_day(clean_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     """The three busiest start hours of each UTC day (rides desc, then hour)."""
     per_hour = (
         clean_rides.where(F.col("start_time").isNotNull())
-        .groupBy(local_date("start_time").alias("day"), local_hour("start_time").alias("hour"))
+        .groupBy(local_date("start_time", tz).alias("day"), local_hour("start_time", tz).alias("hour"))
         .agg(F.count(F.lit(1)).alias("rides"))
     )
     return top_k(per_hour, ["day"], [F.col("rides").desc(), F.col("hour").asc()], 3)
 
 
-def ride_funnel(events: DataFrame) -> DataFrame:
+def ride_funnel(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per day of a ride's first valid event: rides reaching each lifecycle stage."""
     per_ride = events.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(
         F.min("event_time").alias("first_time"),
@@ -56,7 +56,7 @@ def ride_funnel(events: DataFrame) -> DataFrame:
         F.max((F.col("event_type") == COMPLETED).cast("int")).alias("c"),
         F.max(F.col("event_type").isin(*CANCELLATION_TYPES).cast("int")).alias("x"),
     )
-    return per_ride.where(F.col("first_time").isNotNull()).groupBy(local_date("first_time").alias("day")).agg(
+    return per_ride.where(F.col("first_time").isNotNull()).groupBy(local_date("first_time", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("r").cast("long").alias("requested"),
         F.sum("a").cast("long").alias("accepted"),
