@@ -117,3 +117,18 @@ def test_published_facts_prune_by_date(spark, sf0001, scratch_dir):
     payments = TableStore(spark, root).read("fact_payments")
     assert payments.columns == ["payment_sk", "ride_sk", "payment_mode", "payment_status", "paid_date",
                                 "payment_id", "amount"]
+
+
+def test_refresh_does_not_depend_on_adaptive_execution(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "no_aqe")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        first = {r.table_name: r.row_count for r in refresh_warehouse(spark, sf0001, root).collect()}
+        keys = sorted(map(tuple, TableStore(spark, root).read("dim_users").select("user_id", "user_sk").collect()))
+        second = {r.table_name: r.row_count for r in refresh_warehouse(spark, sf0001, root).collect()}
+        again = sorted(map(tuple, TableStore(spark, root).read("dim_users").select("user_id", "user_sk").collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert first == second and keys == again
+    assert [sk for _, sk in keys] == list(range(1, len(keys) + 1))
