@@ -32,10 +32,6 @@ def parse_instant(text: Column | str) -> Column:
     return F.try_to_timestamp(_col(text), F.lit(ISO_INSTANT_FORMAT))
 
 
-def is_valid_instant(text: Column | str) -> Column:
-    return parse_instant(text).isNotNull()
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since the epoch; the fraction is dropped."""
     return F.unix_seconds(_col(ts))
@@ -58,11 +54,6 @@ def local_hour(ts: Column | str, tz: str = "UTC") -> Column:
     return F.floor(micros_of_day / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
-def day_start(day: Column | str) -> Column:
-    """The instant 00:00 UTC of a date."""
-    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * F.lit(86_400))
-
-
 def month_start(day: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(day), "month")

@@ -30,8 +30,3 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     rank = "__keep_rank"
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) == 1).drop(rank)
-
-
-def drop_exact_repeats(df: DataFrame) -> DataFrame:
-    """Remove rows that repeat another row in every column (nulls equal)."""
-    return df.dropDuplicates()

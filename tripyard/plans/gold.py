@@ -56,9 +56,9 @@ FACT_RIDES_COLUMNS = (
 def _ride_lookups(dim_users: DataFrame, dim_drivers: DataFrame, dim_vehicles: DataFrame) -> list[Lookup]:
     # The ride's own vehicle is resolved, never the driver's registered one.
     return [
-        Lookup(dim_users, "user_id", "user_sk", missing_flag="missing_user"),
-        Lookup(dim_drivers, "driver_id", "driver_sk", missing_flag="missing_driver"),
-        Lookup(dim_vehicles, "vehicle_id", "vehicle_sk", missing_flag="missing_vehicle"),
+        Lookup(dim_users, "user_id", "user_sk"),
+        Lookup(dim_drivers, "driver_id", "driver_sk"),
+        Lookup(dim_vehicles, "vehicle_id", "vehicle_sk"),
     ]
 
 
