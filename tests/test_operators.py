@@ -147,3 +147,19 @@ def test_previous_in_sequence_and_sessions_across_many_buckets(spark):
                 start = t
             want_start[i] = start
     assert {r.i: r.start for r in sessions} == want_start
+
+
+def test_skew_safe_left_join_matches_a_plain_left_join(spark):
+    from tripyard.operators.star import skew_safe_left_join
+
+    rnd = random.Random(8)
+    # One key holds about a third of the fact rows; some keys are missing from the lookup.
+    fact_rows = [(i, "hot" if rnd.random() < 0.33 else f"k{rnd.randrange(300)}") for i in range(3000)]
+    fact_rows.append((3000, None))
+    fact = spark.createDataFrame(fact_rows, "id long, key string")
+    lookup = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(0, 300, 2)], "lk string, sk int")
+    want = {r.id: r.sk for r in fact.join(lookup, fact.key == lookup.lk, "left").collect()}
+    for limit in (0, 10_000):
+        got = skew_safe_left_join(fact, lookup, "key", "lk", broadcast_rows=limit, salts=8).collect()
+        assert len(got) == len(fact_rows)
+        assert {r.id: r.sk for r in got} == want

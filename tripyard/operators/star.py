@@ -25,6 +25,8 @@ class Lookup:
     natural_key: str
     surrogate_key: str
     fact_key: str | None = None
+    # Fact keys may be heavily skewed (one key holding a large share of the rows).
+    skewed: bool = False
 
     @property
     def fk(self) -> str:
@@ -38,15 +40,64 @@ def attach_keys(fact: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         dim = lk.dimension.select(
             F.col(lk.natural_key).alias(f"__nk_{lk.surrogate_key}"), F.col(lk.surrogate_key)
         )
-        out = out.join(dim, F.col(lk.fk) == F.col(f"__nk_{lk.surrogate_key}"), "left").drop(
-            f"__nk_{lk.surrogate_key}"
-        )
+        if lk.skewed:
+            out = skew_safe_left_join(out, dim, lk.fk, f"__nk_{lk.surrogate_key}")
+        else:
+            out = out.join(dim, F.col(lk.fk) == F.col(f"__nk_{lk.surrogate_key}"), "left")
+        out = out.drop(f"__nk_{lk.surrogate_key}")
     return out
 
 
 # Largest number of rows a lookup table may have to be broadcast after a size check.
 BROADCAST_ROW_LIMIT = 100_000
 
+# A fact key holding at least this share of the fact's rows counts as hot.
+HOT_KEY_SHARE = 0.01
+SALTS = 64
+
+
+def skew_safe_left_join(
+    fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
+    broadcast_rows: int | None = None, hot_share: float = HOT_KEY_SHARE, salts: int = SALTS,
+) -> DataFrame:
+    """``fact LEFT JOIN lookup ON fact_key = lookup_key`` for a many-to-one lookup, safe under key skew.
+
+    A lookup whose row count is checked to be small is broadcast. Otherwise the
+    hot fact keys (each holding at least ``hot_share`` of the fact's rows, so
+    at most ``1 / hot_share`` of them) are found with a map-side-combined
+    count; their fact rows are spread over ``salts`` salt values by a hash of
+    the row, and only their lookup rows are replicated once per salt, so no
+    join task receives a whole hot key. Other keys join with salt 0.
+    """
+    limit = BROADCAST_ROW_LIMIT if broadcast_rows is None else broadcast_rows
+    if has_at_most(lookup, limit):
+        return fact.join(F.broadcast(lookup), F.col(fact_key) == F.col(lookup_key), "left")
+    total = fact.count()
+    hot = (
+        fact.where(F.col(fact_key).isNotNull())
+        .groupBy(F.col(fact_key).alias("__hot_key"))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= F.lit(hot_share * total))
+        .select("__hot_key", F.lit(True).alias("__is_hot"))
+    )
+    hot = F.broadcast(hot)  # at most 1 / hot_share rows
+    salted_fact = fact.join(hot, F.col(fact_key) == F.col("__hot_key"), "left").withColumn(
+        "__salt",
+        F.when(F.col("__is_hot"), F.pmod(F.xxhash64(*fact.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    ).drop("__hot_key", "__is_hot")
+    salted_lookup = lookup.join(hot, F.col(lookup_key) == F.col("__hot_key"), "left").select(
+        *lookup.columns,
+        F.explode(
+            F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("__lookup_salt"),
+    )
+    joined = salted_fact.join(
+        salted_lookup,
+        (F.col(fact_key) == F.col(lookup_key)) & (F.col("__salt") == F.col("__lookup_salt")),
+        "left",
+    )
+    return joined.drop("__salt", "__lookup_salt")
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.

@@ -56,7 +56,8 @@ FACT_RIDES_COLUMNS = (
 def _ride_lookups(dim_users: DataFrame, dim_drivers: DataFrame, dim_vehicles: DataFrame) -> list[Lookup]:
     # The ride's own vehicle is resolved, never the driver's registered one.
     return [
-        Lookup(dim_users, "user_id", "user_sk"),
+        # A corporate account can hold a large share of all rides.
+        Lookup(dim_users, "user_id", "user_sk", skewed=True),
         Lookup(dim_drivers, "driver_id", "driver_sk"),
         Lookup(dim_vehicles, "vehicle_id", "vehicle_sk"),
     ]
