@@ -11,7 +11,7 @@ from tripyard.functions.times import epoch_seconds, iso_weekday, local_date, loc
 from tripyard.operators.intervals import peak_overlap_per_day
 from tripyard.operators.ranking import top_k, top_k_with_ties
 from tripyard.operators.order_stats import group_median
-from tripyard.operators.star import broadcast_if_small
+from tripyard.operators.star import broadcast_if_small, skew_safe_left_join
 from tripyard.plans.sql_parts import with_tables as _with
 
 def _is_completed(col: str = "status"):
@@ -117,10 +117,15 @@ def reassigned_rides(events: DataFrame, clean_rides: DataFrame) -> DataFrame:
 def ride_anomalies(clean_rides: DataFrame, clean_users: DataFrame, clean_drivers: DataFrame,
                    clean_vehicles: DataFrame) -> DataFrame:
     """Cleaned rides with at least one lifecycle or reference anomaly, one flag per kind."""
-    users = clean_users.select("user_id", F.lit(True).alias("__user_known"))
+    users = clean_users.select(F.col("user_id").alias("__known_user"), F.lit(True).alias("__user_known"))
     drivers = clean_drivers.select("driver_id", F.lit(True).alias("__driver_known"))
     vehicles = clean_vehicles.select("vehicle_id", F.lit(True).alias("__vehicle_known"))
-    joined = clean_rides.join(users, "user_id", "left").join(drivers, "driver_id", "left").join(vehicles, "vehicle_id", "left")
+    # Rider ids are skewed (a corporate account holds many rides).
+    joined = (
+        skew_safe_left_join(clean_rides, users, "user_id", "__known_user")
+        .join(drivers, "driver_id", "left")
+        .join(vehicles, "vehicle_id", "left")
+    )
     flags = joined.select(
         "ride_id",
         F.col("start_time").isNull().alias("no_request"),
