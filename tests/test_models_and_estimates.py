@@ -77,13 +77,21 @@ def _rank_ok(values, estimate, q, tol=0.01):
 
 
 def test_approx_duration_percentiles_close_to_nearest_rank(spark, sf001):
-    fact = jobs.fact_rides(spark, sf001).toPandas()
+    typed = jobs._wh(spark, sf001).fact_rides_typed.toPandas()
+    done = typed[(typed["ride_status"] == "COMPLETED") & (typed["ride_duration_in_min"] >= 0)]
     got = jobs.approx_duration_percentiles(spark, sf001).toPandas()
-    typed = jobs.vehicle_type_mix(spark, sf001).toPandas()
-    assert set(got["vehicle_type"].fillna("")) <= set(typed["vehicle_type"].fillna(""))
-    assert got["rides"].sum() == (
-        (fact["ride_status"] == "COMPLETED") & (fact["ride_duration_in_min"] >= 0)
-    ).sum()
+    got["vehicle_type"] = got["vehicle_type"].fillna("(none)")
+    got = got.set_index("vehicle_type")
+    groups = done.assign(vehicle_type=done["vehicle_type"].fillna("(none)")).groupby("vehicle_type")
+    assert set(got.index) == set(groups.groups)
+    for vehicle_type, grp in groups:
+        values = grp["ride_duration_in_min"].tolist()
+        row = got.loc[vehicle_type]
+        assert row["rides"] == len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            exact = _nearest_rank(values, q)
+            assert _rank_ok(values, row[col], q)
+            assert abs(row[col] - exact) <= 0.05 * abs(exact) + 1e-9 or _rank_ok(values, row[col], q, 0.0)
 
 
 def test_approx_wait_percentiles_rank_error(spark, sf001):
