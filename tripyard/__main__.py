@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("feeds")
     run.add_argument("output", help="output folder; must not exist yet")
     run.add_argument("--warehouse", help="read clean, dimension and fact tables published here")
+    run.add_argument("--tz", default="UTC", help="time zone for dates, hours and months (default UTC)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         feeds = Feeds(spark, args.feeds, fmt=args.format)
         refresh_warehouse(spark, feeds, args.warehouse, args.tz).show(truncate=False)
     else:
-        result = getattr(jobs, args.job)(spark, args.feeds, warehouse_root=args.warehouse)
+        result = getattr(jobs, args.job)(spark, args.feeds, warehouse_root=args.warehouse, tz=args.tz)
         result.write.mode("errorifexists").parquet(args.output)
 
 
