@@ -41,7 +41,8 @@ def test_ties_resolve_the_same_under_any_partitioning(spark):
 
 
 def test_offset_and_fraction_are_applied(spark):
-    df = spark.createDataFrame([("2025-12-22T13:59:31+05:30",), ("2025-07-01T05:24:17.324Z",), ("2025-07-01",)], "t string")
+    texts = ["2025-12-22T13:59:31+05:30", "2025-07-01T05:24:17.324Z", "2025-07-01"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_instant("t").alias("v")).collect()]
     assert got[0] == dt.datetime(2025, 12, 22, 8, 29, 31)
     assert got[1] == dt.datetime(2025, 7, 1, 5, 24, 17, 324000)

@@ -67,7 +67,8 @@ def test_json_landings_to_gold_over_two_batches(spark, scratch_dir):
     _write_landing(first_landing, BATCH_1)
     _write_landing(second_landing, BATCH_2)
 
-    counts = {r.table_name: r.row_count for r in refresh_warehouse(spark, Feeds(spark, first_landing, fmt="json"), root).collect()}
+    first = refresh_warehouse(spark, Feeds(spark, first_landing, fmt="json"), root)
+    counts = {r.table_name: r.row_count for r in first.collect()}
     assert counts["dim_users"] == 2 and counts["fact_rides"] == 1 and counts["fact_payments"] == 1
     store = TableStore(spark, root)
     assert store.read("rejected_rows").count() == 1
