@@ -22,7 +22,9 @@ def top_k_with_ties(
     return df.withColumn(rank_col, F.rank().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+def top_k(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
+) -> DataFrame:
     """The first ``k`` rows per group under a total ``order``, numbered 1..k."""
     w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)

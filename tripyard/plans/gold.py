@@ -122,7 +122,9 @@ REFERENCE_SQL = {
     name: table_sql(name)
     for name in ("dim_date", "fact_rides", "fact_payments")
 }
-REFERENCE_SQL["unmatched_rides"] = with_tables("clean_rides", "fact_rides", "clean_users", "clean_drivers", "clean_vehicles") + """
+REFERENCE_SQL["unmatched_rides"] = with_tables(
+    "clean_rides", "fact_rides", "clean_users", "clean_drivers", "clean_vehicles"
+) + """
 SELECT r.ride_id, r.status,
        r.user_id IS NULL OR r.user_id NOT IN (SELECT user_id FROM clean_users) AS missing_user,
        r.driver_id IS NULL OR r.driver_id NOT IN (SELECT driver_id FROM clean_drivers) AS missing_driver,

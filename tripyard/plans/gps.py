@@ -47,7 +47,9 @@ def _dedup_pings(valid: DataFrame) -> DataFrame:
         valid, ["gps_event_id"],
         [F.col("__t").asc(), *ascending(["ride_id", "driver_id", "latitude", "longitude", "event_time"])],
     )
-    return kept.select("gps_event_id", "ride_id", "driver_id", "latitude", "longitude", F.col("__t").alias("event_time"))
+    return kept.select(
+        "gps_event_id", "ride_id", "driver_id", "latitude", "longitude", F.col("__t").alias("event_time")
+    )
 
 
 def validated_pings(gps_events: DataFrame) -> DataFrame:

@@ -118,7 +118,8 @@ def demand_forecast(events: DataFrame, days: int = FORECAST_DAYS, history_weeks:
     hourly = requests.groupBy(F.window("event_time", "1 hour").start.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     last_hour = hourly.agg(F.max("hour")).first()[0]
     if last_hour is None:
-        return hourly.select(F.col("hour").alias("hour_start"), F.col("n").cast("double").alias("forecast_requests")).limit(0)
+        empty = hourly.select(F.col("hour").alias("hour_start"), F.col("n").cast("double").alias("forecast_requests"))
+        return empty.limit(0)
     last = F.lit(last_hour).cast("timestamp")
     recent = hourly.where(F.col("hour") > last - F.expr(f"INTERVAL {history_weeks * 7 * 24} HOURS"))
     in_last_week = F.col("hour") > last - F.expr("INTERVAL 168 HOURS")
@@ -203,7 +204,9 @@ def kmeans_pickup_zones(clean_pings: DataFrame, k: int = PICKUP_ZONES, seed: int
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)], "zone int, centre_lat double, centre_lon double"
     )
     with_centre = assigned.join(F.broadcast(centre_rows), "zone")
-    dist = F.sqrt(F.pow(F.col("latitude") - F.col("centre_lat"), 2) + F.pow(F.col("longitude") - F.col("centre_lon"), 2))
+    dist = F.sqrt(
+        F.pow(F.col("latitude") - F.col("centre_lat"), 2) + F.pow(F.col("longitude") - F.col("centre_lon"), 2)
+    )
     return with_centre.groupBy("zone", "centre_lat", "centre_lon").agg(
         F.count(F.lit(1)).alias("rides"), F.avg(dist).alias("mean_distance_deg"), F.max(dist).alias("max_distance_deg")
     )

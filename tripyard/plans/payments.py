@@ -58,7 +58,9 @@ def payment_reconciliation(clean_rides: DataFrame, raw_payments: DataFrame) -> D
         F.when(F.col("fare").isNull(), "no_fare").when(difference == 0, "match")
         .when(difference < 0, "under").otherwise("over")
     )
-    return joined.select("ride_id", "fare", net_paid.alias("net_paid"), difference.alias("difference"), state.alias("state"))
+    return joined.select(
+        "ride_id", "fare", net_paid.alias("net_paid"), difference.alias("difference"), state.alias("state")
+    )
 
 
 def unpaid_completed_rides(clean_rides: DataFrame, raw_payments: DataFrame) -> DataFrame:

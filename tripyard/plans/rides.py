@@ -108,7 +108,8 @@ def reassigned_rides(events: DataFrame, clean_rides: DataFrame) -> DataFrame:
         F.min(F.when(timed, F.struct(F.col("event_time"), F.col("driver_id")))).alias("first"),
         F.max(F.when(timed, F.struct(F.col("event_time"), F.col("driver_id")))).alias("last"),
     ).where(F.col("drivers") >= 2)
-    return per_ride.join(clean_rides.select("ride_id", F.col("driver_id").alias("carried_driver")), "ride_id", "left").select(
+    carried = clean_rides.select("ride_id", F.col("driver_id").alias("carried_driver"))
+    return per_ride.join(carried, "ride_id", "left").select(
         "ride_id", "drivers", F.col("first.driver_id").alias("first_driver"),
         F.col("last.driver_id").alias("last_driver"), "carried_driver",
     )

@@ -107,7 +107,9 @@ class Warehouse:
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return self._published_or("fact_payments", lambda: gold.fact_payments(self.clean_payments, self.fact_rides, self.tz))
+        return self._published_or(
+            "fact_payments", lambda: gold.fact_payments(self.clean_payments, self.fact_rides, self.tz)
+        )
 
     @cached_property
     def unmatched_payments(self) -> DataFrame:

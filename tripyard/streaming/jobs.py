@@ -90,7 +90,8 @@ def maintain_demand_windows(stream: DataFrame, root: str, checkpoint: str) -> Da
             fresh_ids = broadcast_if_small(fresh.select("event_id").distinct())
             replaced = previous.join(fresh_ids, "event_id", "left_semi")
             hours = hours.unionByName(replaced.select(hour.alias("window_start")))
-        touched = broadcast_if_small(store.write("touched_hours", hours.where(F.col("window_start").isNotNull()).distinct()))
+        hours = hours.where(F.col("window_start").isNotNull()).distinct()
+        touched = broadcast_if_small(store.write("touched_hours", hours))
         store.drop_own_older_versions("touched_hours")
         state = merge_keep_one(store, "event_copies", fresh, ["event_id"], _event_order())
         events = _dedup_view(state.where(F.col("__t").isNotNull())).withColumn("window_start", hour_of("event_time"))
@@ -154,7 +155,8 @@ def maintain_driver_positions(stream: DataFrame, root: str, checkpoint: str) ->
         if previous is not None:
             fresh_ids = broadcast_if_small(valid.select("gps_event_id").distinct())
             drivers = drivers.unionByName(previous.join(fresh_ids, "gps_event_id", "left_semi").select("driver_id"))
-        touched = broadcast_if_small(store.write("touched_drivers", drivers.where(F.col("driver_id").isNotNull()).distinct()))
+        drivers = drivers.where(F.col("driver_id").isNotNull()).distinct()
+        touched = broadcast_if_small(store.write("touched_drivers", drivers))
         store.drop_own_older_versions("touched_drivers")
         state = merge_keep_one(store, "ping_copies", valid, ["gps_event_id"], _ping_order())
         pings = state.join(touched, "driver_id", "left_semi").select(
