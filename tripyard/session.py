@@ -1,40 +1,72 @@
-"""Session-level helpers: where lineage is cut and how."""
+"""Session-level helpers: where lineage is cut and how.
+
+Everything saved on the way goes to the folder in ``spark.checkpoint.dir``,
+which every executor of a cluster can reach. A session that runs inside one
+machine (master ``local``) may leave it unset; a fresh temporary folder then
+serves. On a cluster an unset folder is an error.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def require_checkpoint_dir(df: DataFrame) -> str:
-    """The shared checkpoint folder of the session.
 
-    Jobs that must see the same rows twice (for example numbering rows after a
-    sampled range partitioning) cut the lineage there, so a lost executor
-    cannot make a recomputation disagree with what was already used. The
-    folder is ``spark.checkpoint.dir``; when that is unset, ``_checkpoints``
-    under the session's ``spark.sql.warehouse.dir``, which a cluster keeps on
-    shared storage.
-    """
-    spark = df.sparkSession
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session."""
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if folder is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        fallback = f"{warehouse.rstrip('/')}/_checkpoints" if warehouse else None
-        if configured or fallback:
-            sc.setCheckpointDir(configured or fallback)
-            folder = sc.getCheckpointDir()
-    if folder is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder
+        if configured is None:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = tempfile.mkdtemp(prefix="checkpoints-")
+            delete_at_end(spark, configured)
+        sc.setCheckpointDir(configured)
+        folder = sc.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have the JVM delete ``path``, which this application made, when it exits."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Name of a fresh folder under the shared checkpoint folder, deleted when the application ends."""
+    path = f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+    delete_at_end(spark, path)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and continue from the saved rows.
+    """Checkpoint ``df`` to the shared folder and continue from the saved rows, partition by partition.
 
     Later reads see exactly the saved rows, and a lost executor re-reads them
-    instead of recomputing a possibly different answer.
+    instead of recomputing a possibly different answer. Set
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` to have Spark delete
+    each checkpoint once nothing refers to it.
     """
-    require_checkpoint_dir(df)
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame, label: str = "saved") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return the table.
+
+    Columnar and compressed, so wide intermediate rows take less disk than in
+    a checkpoint, and later steps read only the columns they need. Partition
+    boundaries are not kept. Deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{new_folder(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
