@@ -15,8 +15,13 @@ How hot groups are kept small:
   member that shares most buckets (the text that the others were edited from
   collides with all of them). That links a group of n near-copies with about
   n comparisons;
-* only texts of one bucket that are still in different components after that
-  are compared with each other, so no link that the bands can show is lost.
+* two texts of one bucket that are still in different components after that
+  can be linked only if they differ from the leader in the same shingles: a
+  link needs a small symmetric difference, and the two differences from the
+  leader add up unless they overlap. So the remaining pairs are found by an
+  equality join on those shingles, rarest first and only as many as a link
+  could miss, instead of comparing all members. No link between texts that
+  share a band is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.word_sets import mix, text_shingle_sets
@@ -103,15 +108,21 @@ def _common(sets_a: tuple, sets_b: tuple) -> np.ndarray:
     return np.bincount(pair[1:][(values[1:] == values[:-1]) & (pair[1:] == pair[:-1])], minlength=pairs)
 
 
+def _slice_sets(column: pa.Array, first: int, last: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    parts = [(shingles, offsets) for _, _, shingles, offsets in text_shingle_sets(column.slice(first, last - first), size)]
+    return (
+        np.concatenate([shingles for shingles, _ in parts]),
+        np.append(0, np.cumsum(np.concatenate([np.diff(offsets) for _, offsets in parts]))),
+    )
+
+
 def _checked_batches(size: int, percent: int):
     """Keep the pairs (a, b, text_a, text_b) whose shingle sets have Jaccard similarity >= percent / 100."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, *sets_a in text_shingle_sets(batch.column(2), size):
-                parts = [(n, s, o) for _, n, s, o in text_shingle_sets(batch.column(3).slice(first, last - first), size)]
-                values = np.concatenate([s for _, s, _ in parts])
-                offsets = np.append(0, np.cumsum(np.concatenate([np.diff(o) for _, _, o in parts])))
+                values, offsets = _slice_sets(batch.column(3), first, last, size)
                 both = _common(tuple(sets_a), (values, offsets))
                 union = np.diff(sets_a[1]) + np.diff(offsets) - both
                 rows = batch.select([0, 1]).slice(first, last - first)
@@ -120,6 +131,45 @@ def _checked_batches(size: int, percent: int):
     return run
 
 
+def _difference_batches(size: int, percent: int):
+    """(leader, id, component, text, leader's text) -> the shingles that only one of the two texts has.
+
+    linked: the two are linked. any_partner, unlinked_partner: how many of the
+    text's rarest differences must be looked at to meet any partner in another
+    component, and to meet one that is not linked to the leader either.
+    """
+    share = (100 - percent) / (100 + percent)  # linked if and only if |A xor B| <= share * (|A| + |B|)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, *sets_a in text_shingle_sets(batch.column(3), size):
+                values_b, offsets_b = _slice_sets(batch.column(4), first, last, size)
+                pairs = last - first
+                pair = np.concatenate([np.repeat(np.arange(pairs), np.diff(o)) for o in (sets_a[1], offsets_b)])
+                values = np.concatenate([sets_a[0], values_b])
+                order = np.lexsort((values, pair))
+                pair, values = pair[order], values[order]
+                same = (values[1:] == values[:-1]) & (pair[1:] == pair[:-1])
+                only = ~(np.append(False, same) | np.append(same, False))
+                pair, values = pair[only], values[only]
+                found = np.bincount(pair, minlength=pairs)
+                own, leader = np.diff(sets_a[1]), np.diff(offsets_b)
+                linked = found <= share * (own + leader) + 1e-9
+                least = np.ceil((found + share * (leader - own)) / 2 - 1e-6)
+                any_least = np.where(linked, least, np.ceil((found - share * (own + leader)) / 2 - 1e-6))
+                looks = [(found - np.maximum(1, n) + 1).astype(np.int64) for n in (any_least, least)]
+                rows = batch.select([0, 1, 2]).slice(first, pairs)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(column.take(pa.array(pair)) for column in rows.columns), pa.array(values.view(np.int64)),
+                        pa.array(linked[pair]), pa.array(looks[0][pair]), pa.array(looks[1][pair]),
+                    ],
+                    names=["leader", "id", "component", "shingle", "linked", "any_partner", "unlinked_partner"],
+                )
+
+    return run
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     with_texts = (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -139,6 +189,43 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges, "id", "hub")
 
 
+def _remaining_pairs(
+    members: DataFrame, leaders: DataFrame, component: DataFrame, texts: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """Pairs (a, b) of different components that share a bucket and may still be linked."""
+    placed = members.join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    around = (
+        placed.join(split.select("key"), "key").join(leaders, "key").where("id != leader")
+        .select("leader", "id", "component").distinct()
+    )
+    kind = members.schema["id"].dataType.simpleString()
+    differences = saved(
+        around.join(texts, "id")
+        .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+        .select("leader", "id", "component", "text", "leader_text")
+        .mapInArrow(
+            _difference_batches(size, percent),
+            f"leader {kind}, id {kind}, component {kind}, shingle long, linked boolean, any_partner long, unlinked_partner long",
+        ),
+        "differences",
+    )
+    spread = differences.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("texts"))
+    rarest = Window.partitionBy("leader", "id").orderBy("texts", "shingle")
+    looked_at = saved(
+        differences.join(spread, ["leader", "shingle"]).withColumn("rank", F.row_number().over(rarest))
+        .where("texts > 1 and rank <= any_partner")
+        .select("leader", "shingle", "id", "component", "linked", (F.col("rank") <= F.col("unlinked_partner")).alias("near")),
+        "rare-differences",
+    )
+    other = looked_at.select("leader", "shingle", *(F.col(c).alias(f"b_{c}") for c in ("id", "component", "linked", "near")))
+    return (
+        looked_at.join(other, ["leader", "shingle"])
+        .where("id < b_id and component != b_component and (linked or b_linked or (near and b_near))")
+        .select(F.col("id").alias("a"), F.col("b_id").alias("b")).distinct()
+    )
+
+
 def near_copy_components(
     units: DataFrame, shingle_words: int, percent: int, rows: int, recall: float = 0.99999
 ) -> DataFrame:
@@ -181,14 +268,7 @@ def near_copy_components(
     links = saved(_verified(pairs, texts, shingle_words, percent), "links")
     component = _components(links)
 
-    placed = members.join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = saved(placed.join(split.select("key"), "key"), "open")
-    rest = (
-        open_members.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        .join(open_members.select("key", F.col("id").alias("b"), F.col("component").alias("of_b")), "key")
-        .where("a < b and of_a != of_b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    )
+    rest = _remaining_pairs(members, leaders, component, texts, shingle_words, percent)
     more = saved(_verified(rest, texts, shingle_words, percent), "more-links")
     if not more.isEmpty():
         component = _components(links.unionByName(more))

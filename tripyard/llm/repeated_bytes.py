@@ -16,8 +16,9 @@ segment, about one per 35 bytes of text.
    is repeated as a whole. Segments that share an anchor gram but differ
    (the edges of a passage, edited copies), and runs that touch the boundary
    of a bucket or batch, are left open.
-3. Open segments are compared string by string across all boundaries: of equal
-   strings the earliest place stays.
+3. Open segments fetch the hashes of their single strings from the text and are
+   sorted in the same way by anchor gram. Of equal strings the earliest place
+   stays; strings of grams that touch a boundary are compared across all of them.
 
 Strings are compared by 64-bit hashes.
 """
@@ -29,11 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.inputs import read_table
-from tripyard.llm.word_sets import span_hasher, utf8_bytes
+from tripyard.llm.word_sets import mix, span_hasher, utf8_bytes
 from tripyard.session import saved
 
 GRAM = 32
@@ -91,7 +92,7 @@ def _segment_batches(length: int):
                 )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(hashes(anchor[starts], anchor[starts] + GRAM).view(np.int64)),
+                        pa.array((hashes(anchor[starts], anchor[starts] + GRAM) >> np.uint64(33)).astype(np.int32)),
                         pa.array(hashes(starts, ends + length).view(np.int64)),
                         pa.array(ids[text]),
                         pa.array(place),
@@ -103,7 +104,7 @@ def _segment_batches(length: int):
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted segments -> those repeated as a whole (open false) and those to compare string by string (open true)."""
+    """Sorted segments -> those repeated as a whole, without a gram, and those to compare string by string."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -117,40 +118,72 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         kinds[[0, -1]] = 2  # these runs may go on beyond the batch
         picked = repeated | (new & (kinds[run] > 1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[picked]), pa.array(place[picked]), pa.array(~repeated[picked])], names=["id", "place", "open"]
+            [pa.array(ids[picked]), pa.array(place[picked]), pa.array(gram[picked], mask=repeated[picked])],
+            names=["id", "place", "gram"],
         )
 
 
 def _string_batches(length: int):
-    """(id, text, places of open segments) -> hash, id and place of each single string in them."""
+    """(id, text, open segments) -> anchor gram, id, place and the hashes of all strings of each segment."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text, segments in zip(*(c.to_pylist() for c in batch.columns)):
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
-                places = np.unique(np.array(places, dtype=np.int64))
-                counts = (places & ((1 << _COUNT_BITS) - 1)) + 1
+                places, grams = np.array(sorted({(s["place"], s["gram"]) for s in segments}), dtype=np.int64).T
                 begin = places >> _COUNT_BITS & ((1 << _START_BITS) - 1)
-                checksum = places[0] >> (_START_BITS + _COUNT_BITS)
                 for low in range(0, len(data), _BLOCK):
                     here = (begin >= low) & (begin < low + _BLOCK)
                     if not here.any():
                         continue
-                    n = counts[here]
-                    starts = np.repeat(begin[here] - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-                    hashes = span_hasher(data[low : low + _BLOCK + 2 * length], _VALUES)
+                    counts = (places[here] & ((1 << _COUNT_BITS) - 1)) + 1
+                    ends = np.cumsum(counts)
+                    starts = np.repeat(begin[here] - low - ends + counts, counts) + np.arange(ends[-1])
+                    hashes = span_hasher(data[low : low + _BLOCK + 2 * length], _VALUES)(starts, starts + length)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(hashes(starts - low, starts - low + length).view(np.int64)),
-                            pa.array(np.full(len(starts), key, dtype=np.int64)),
-                            pa.array(checksum << (_START_BITS + _COUNT_BITS) | starts << _COUNT_BITS),
+                            pa.array(grams[here]), pa.array(np.full(len(counts), key, dtype=np.int64)), pa.array(places[here]),
+                            pa.ListArray.from_arrays(
+                                pa.array(np.append(0, ends).astype(np.int32)), pa.array(hashes.view(np.int64))),
                         ],
-                        names=["string", "id", "place"],
+                        names=["gram", "id", "place", "strings"],
                     )
 
     return run
 
 
+def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted open segments -> runs of repeated strings, and single strings still to compare across boundaries."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        gram, ids, place = (np.asarray(batch.column(i)) for i in range(3))
+        counts = (place & ((1 << _COUNT_BITS) - 1)) + 1
+        strings = np.asarray(batch.column(3).flatten())
+        segment = np.repeat(np.arange(len(place)), counts)
+        offset = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+        where = (place[segment] >> _COUNT_BITS) + offset
+        order = np.argsort(strings, kind="stable")
+        new = np.append(True, strings[order][1:] != strings[order][:-1])
+        first = np.empty(len(order), dtype=np.int64)
+        first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        repeated = (ids[segment] != ids[segment[first]]) | (where != where[first])
+
+        begins = repeated & ~np.append(False, repeated[:-1] & (segment[1:] == segment[:-1]))
+        at = np.flatnonzero(begins)
+        lengths = np.add.reduceat(repeated.astype(np.int64), at) if len(at) else at
+        edge = ((gram == gram[0]) | (gram == gram[-1]))[segment] & ~repeated
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.append(mix((where[at] ^ ids[segment[at]]).astype(np.uint64)).view(np.int64), strings[edge])),
+                pa.array(np.append(ids[segment[at]], ids[segment[edge]])),
+                pa.array(np.append(where[at] << _COUNT_BITS | (lengths - 1), where[edge] << _COUNT_BITS)),
+                pa.array(np.append(np.zeros(len(at), dtype=bool), np.ones(edge.sum(), dtype=bool))),
+            ],
+            names=["string", "id", "place", "open"],
+        )
+
+
 def _removal_batches(length: int):
     """(doc_id, text, places) -> doc_id, n_bytes, removed spans and the bytes that stay."""
 
@@ -193,39 +226,41 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if not GRAM < length < GRAM + 2**_COUNT_BITS:
         raise ValueError(f"length must be {GRAM + 1} to {GRAM + 2**_COUNT_BITS - 1}")
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), "text")
-    long_texts = texts.where(F.octet_length("text") >= length)
+    texts = docs.select(
+        F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     order = ["gram", "content", "id", "place"]
     compared = saved(
-        long_texts.mapInArrow(_segment_batches(length), "gram long, content long, id long, place long")
+        texts.where(F.octet_length("text") >= length)
+        .mapInArrow(_segment_batches(length), "gram int, content long, id long, place long")
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_compare_neighbours, "id long, place long, open boolean"),
+        .mapInArrow(_compare_neighbours, "id long, place long, gram int"),
         "segments",
     )
 
+    # Both joins below take the same shuffle of the texts, so the texts move once.
+    keyed = texts.withColumn("checksum", F.crc32("text").bitwiseAND(F.lit(_CHECKSUM_MASK)))
     checksum = F.shiftright("place", _START_BITS + _COUNT_BITS).alias("checksum")
-    keyed = docs.select(
-        "doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), "text",
-        F.crc32(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(_CHECKSUM_MASK)).alias("checksum"),
-    )
-    open_places = compared.where("open").groupBy("id", checksum).agg(F.collect_list("place").alias("places"))
-    strings = saved(
-        keyed.join(open_places, ["id", "checksum"]).select("id", "text", "places")
-        .mapInArrow(_string_batches(length), "string long, id long, place long"),
-        "strings",
-    )
-    firsts = saved(
-        strings.groupBy("string").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("string", "first"),
-        "first-places",
+    open_segments = compared.where("gram is not null").groupBy("id", checksum).agg(
+        F.collect_list(F.struct("place", "gram")).alias("segments"))
+    order = ["gram", "id", "place"]
+    strings = (
+        keyed.join(open_segments, ["id", "checksum"]).select("id", "text", "segments")
+        .mapInArrow(_string_batches(length), "gram long, id long, place long, strings array<long>")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(_compare_strings, "string long, id long, place long, open boolean")
     )
-    later = strings.join(firsts, "string").where(F.struct("id", "place") > F.col("first")).select("id", "place")
+    repeated = strings.withColumn(
+        "first", F.min(F.struct("id", "place")).over(Window.partitionBy("string"))
+    ).where(~F.col("open") | (F.struct("id", "place") > F.col("first")))
 
     removed = (
-        compared.where("not open").select("id", "place").unionByName(later)
+        compared.where("gram is null").select("id", "place")
+        .unionByName(repeated.select("id", "place"))
         .groupBy("id", checksum).agg(F.collect_list("place").alias("places"))
     )
-    return keyed.join(removed, ["id", "checksum"], "left").select("doc_id", "text", "places").mapInArrow(
+    return keyed.join(removed, ["id", "checksum"], "left").select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "places",
+    ).mapInArrow(
         _removal_batches(length), "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     )
 
