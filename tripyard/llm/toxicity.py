@@ -40,6 +40,7 @@ _ADDRESS = re.compile(r"\b(?:you|your|du|ihr|tu|vous|tú|ustedes)\b", re.IGNOREC
 PREFIXES = (4, 5, 6)
 LEARNED_VOTERS = 6
 HASH_SIZE = 1 << 16
+MODEL_WEIGHT = 3  # the label model's estimate counts as so many labelled texts of its vote pattern
 
 
 def terms_of(text: str | None) -> set[str]:
@@ -151,7 +152,7 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, lexicon_terms: int = 1_500) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, lexicon_terms: int = 400) -> DataFrame:
     """One row per document: doc_id, score (0 to 1, higher: more likely toxic) and votes (bit set of voters).
 
     ``labels`` (doc_id, toxic) holds the labels to learn from; at most about
@@ -173,7 +174,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_00
     learned = (
         texts.mapInArrow(_term_batches, "toxic long, terms array<string>").select("toxic", F.explode("terms").alias("term"))
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .where(F.col("toxic") >= max(3, 0.002 * kinds[1])).withColumn("lift", lift).where("lift > 2")
+        .where(F.col("toxic") >= max(5, 0.01 * kinds[1])).withColumn("lift", lift).where("lift > 2")
         .orderBy(F.desc(F.col("lift") * F.log1p("toxic")), "term").limit(lexicon_terms)
     )
     voters = Voters([r.term for r in learned.select("term").collect()])
@@ -185,9 +186,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_00
     share = min(0.5, max(0.01, kinds[1] / (kinds[0] + kinds[1])))
     posterior = fit_label_model(patterns, np.array([r["count"] for r in rows], dtype=float), share)
 
-    chances = docs.sparkSession.createDataFrame(
-        [(r.votes, float(p)) for r, p in zip(rows, posterior)], "votes long, chance double")
-    sample = voted.join(F.broadcast(known.select("doc_id")), "doc_id").join(F.broadcast(chances), "votes")
+    # Where labelled texts show the same pattern, they correct the model's estimate.
+    labelled = voted.join(F.broadcast(known), "doc_id")
+    seen = {r.votes: (r.toxic, r.n) for r in labelled.groupBy("votes").agg(
+        F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()}
+    chances = []
+    for row, estimate in zip(rows, posterior):
+        toxic, n = seen.get(row.votes, (0, 0))
+        chances.append((row.votes, float((MODEL_WEIGHT * estimate + toxic) / (MODEL_WEIGHT + n))))
+    chances = docs.sparkSession.createDataFrame(chances, "votes long, chance double")
+    sample = labelled.join(F.broadcast(chances), "votes")
     training = sample.select("terms", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight")))).alias("one")).select("terms", "one.*")
