@@ -131,14 +131,8 @@ def _checked_batches(size: int, percent: int):
     return run
 
 
-def _difference_batches(size: int, percent: int):
-    """(leader, id, component, text, leader's text) -> the shingles that only one of the two texts has.
-
-    linked: the two are linked. any_partner, unlinked_partner: how many of the
-    text's rarest differences must be looked at to meet any partner in another
-    component, and to meet one that is not linked to the leader either.
-    """
-    share = (100 - percent) / (100 + percent)  # linked if and only if |A xor B| <= share * (|A| + |B|)
+def _difference_batches(size: int):
+    """(leader, id, component, text, leader's text) -> n_shingles and the shingles that only one of the two texts has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,20 +145,13 @@ def _difference_batches(size: int, percent: int):
                 pair, values = pair[order], values[order]
                 same = (values[1:] == values[:-1]) & (pair[1:] == pair[:-1])
                 only = ~(np.append(False, same) | np.append(same, False))
-                pair, values = pair[only], values[only]
-                found = np.bincount(pair, minlength=pairs)
-                own, leader = np.diff(sets_a[1]), np.diff(offsets_b)
-                linked = found <= share * (own + leader) + 1e-9
-                least = np.ceil((found + share * (leader - own)) / 2 - 1e-6)
-                any_least = np.where(linked, least, np.ceil((found - share * (own + leader)) / 2 - 1e-6))
-                looks = [(found - np.maximum(1, n) + 1).astype(np.int64) for n in (any_least, least)]
-                rows = batch.select([0, 1, 2]).slice(first, pairs)
+                offsets = np.searchsorted(pair[only], np.arange(pairs + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(column.take(pa.array(pair)) for column in rows.columns), pa.array(values.view(np.int64)),
-                        pa.array(linked[pair]), pa.array(looks[0][pair]), pa.array(looks[1][pair]),
+                        *batch.select([0, 1, 2]).slice(first, pairs).columns, pa.array(np.diff(sets_a[1]).astype(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[only].view(np.int64))),
                     ],
-                    names=["leader", "id", "component", "shingle", "linked", "any_partner", "unlinked_partner"],
+                    names=["leader", "id", "component", "n", "apart"],
                 )
 
     return run
@@ -189,10 +176,10 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges, "id", "hub")
 
 
-def _remaining_pairs(
+def _remaining_links(
     members: DataFrame, leaders: DataFrame, component: DataFrame, texts: DataFrame, size: int, percent: int
 ) -> DataFrame:
-    """Pairs (a, b) of different components that share a bucket and may still be linked."""
+    """Links (a, b) between different components whose texts share a bucket."""
     placed = members.join(component, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     around = (
@@ -205,24 +192,30 @@ def _remaining_pairs(
         .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
         .select("leader", "id", "component", "text", "leader_text")
         .mapInArrow(
-            _difference_batches(size, percent),
-            f"leader {kind}, id {kind}, component {kind}, shingle long, linked boolean, any_partner long, unlinked_partner long",
-        ),
+            _difference_batches(size), f"leader {kind}, id {kind}, component {kind}, n long, apart array<long>"),
         "differences",
     )
-    spread = differences.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("texts"))
+    shingles = differences.select("leader", "id", F.explode("apart").alias("shingle"))
+    spread = shingles.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("texts"))
     rarest = Window.partitionBy("leader", "id").orderBy("texts", "shingle")
-    looked_at = saved(
-        differences.join(spread, ["leader", "shingle"]).withColumn("rank", F.row_number().over(rarest))
-        .where("texts > 1 and rank <= any_partner")
-        .select("leader", "shingle", "id", "component", "linked", (F.col("rank") <= F.col("unlinked_partner")).alias("near")),
-        "rare-differences",
+    ranked = saved(
+        shingles.join(spread, ["leader", "shingle"]).withColumn("rank", F.row_number().over(rarest))
+        .where("texts > 1").drop("texts").join(differences, ["leader", "id"]),
+        "ranked-differences",
+    )
+    one, other = (
+        ranked.select("leader", "shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n", "apart", "rank")))
+        for side in "ab"
     )
-    other = looked_at.select("leader", "shingle", *(F.col(c).alias(f"b_{c}") for c in ("id", "component", "linked", "near")))
+    # Linked if and only if |A xor B| * (100 + percent) <= (100 - percent) * (|A| + |B|).
+    apart = F.size("a_apart") + F.size("b_apart")
+    needed = F.ceil((apart - (100 - percent) * (F.col("a_n") + F.col("b_n")) / F.lit(100 + percent)) / 2 - 1e-9)
     return (
-        looked_at.join(other, ["leader", "shingle"])
-        .where("id < b_id and component != b_component and (linked or b_linked or (near and b_near))")
-        .select(F.col("id").alias("a"), F.col("b_id").alias("b")).distinct()
+        one.join(other, ["leader", "shingle"])
+        .where("a_id < b_id and a_component != b_component")
+        .where((F.col("a_rank") <= F.size("a_apart") - needed + 1) & (F.col("b_rank") <= F.size("b_apart") - needed + 1))
+        .where(F.size(F.array_intersect("a_apart", "b_apart")) >= needed)
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     )
 
 
@@ -268,8 +261,7 @@ def near_copy_components(
     links = saved(_verified(pairs, texts, shingle_words, percent), "links")
     component = _components(links)
 
-    rest = _remaining_pairs(members, leaders, component, texts, shingle_words, percent)
-    more = saved(_verified(rest, texts, shingle_words, percent), "more-links")
+    more = saved(_remaining_links(members, leaders, component, texts, shingle_words, percent), "more-links")
     if not more.isEmpty():
         component = _components(links.unionByName(more))
 
