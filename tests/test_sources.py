@@ -1,5 +1,6 @@
 """JSON feed loading, versioned tables and the warehouse refresh."""
 
+import gzip
 import os
 
 import pytest
@@ -43,6 +44,25 @@ def test_all_three_shapes_load_with_the_declared_schema(spark, scratch_dir):
     assert rows["e2"].fare == 12.5 and rows["e1"].fare is None and rows["e3"].driver_id == "d1"
 
 
+def test_shape_is_told_by_content_not_by_name(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mixed")
+    _write(folder, "lines.json", "\n" + LINES + '{"event_id": "e6"}\n')
+    _write(folder, "array.jsonl", ARRAY)
+    _write(folder, "one-record-a-line.txt", '[\n{"event_id": "e7"},\n{"event_id": "e8"}\n]')
+    with gzip.open(os.path.join(folder, "more.json.gz"), "wt") as fh:
+        fh.write('{"event_id": "e9"}\n{"event_id": "e10"}\n')
+    with gzip.open(os.path.join(folder, "array.json.gz"), "wt") as fh:
+        fh.write('[{"event_id": "e11"}, {"event_id": "e12"}]')
+    got = sorted(r.event_id for r in read_json_feed(spark, folder, RIDE_EVENTS).collect())
+    assert got == sorted(["e1", "e2", *(f"e{i}" for i in range(4, 13))])
+
+
+def test_broken_line_fails_the_load(spark, scratch_dir):
+    _write(scratch_dir, "lines.json", LINES + '{"event_id": \n')
+    with pytest.raises(Exception):
+        read_json_feed(spark, scratch_dir, RIDE_EVENTS).collect()
+
+
 def test_fare_column_exists_without_any_fare(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "nofare")
     _write(folder, "stream.jsonl", LINES)

@@ -46,11 +46,12 @@ def next_later(
     """
     bucket = "__bucket"
     x = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    # Latest first, so that later rows have already passed and one running minimum serves all rows.
     later_in_bucket = (
-        Window.partitionBy(*group_cols, bucket).orderBy(order_col).rangeBetween(1, Window.unboundedFollowing)
+        Window.partitionBy(*group_cols, bucket).orderBy(F.desc(order_col)).rangeBetween(Window.unboundedPreceding, -1)
     )
     x = x.withColumn("__next_in_bucket", F.min(order_col).over(later_in_bucket))
-    later_buckets = Window.partitionBy(*group_cols).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
+    later_buckets = Window.partitionBy(*group_cols).orderBy(F.desc(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     firsts = (
         x.groupBy(*group_cols, bucket)
         .agg(F.min(order_col).alias("__bucket_first"))

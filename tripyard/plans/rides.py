@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.money import money_sum
@@ -49,12 +49,15 @@ def peak_hours_top3_per_day(clean_rides: DataFrame, tz: str = "UTC") -> DataFram
 
 def ride_funnel(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per day of a ride's first valid event: rides reaching each lifecycle stage."""
+    def reached(*types: str) -> Column:
+        return F.max(F.when(F.col("event_type").isin(*types), 1).otherwise(0))
+
     per_ride = events.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(
         F.min("event_time").alias("first_time"),
-        F.max((F.col("event_type") == REQUESTED).cast("int")).alias("r"),
-        F.max((F.col("event_type") == ACCEPTED).cast("int")).alias("a"),
-        F.max((F.col("event_type") == COMPLETED).cast("int")).alias("c"),
-        F.max(F.col("event_type").isin(*CANCELLATION_TYPES).cast("int")).alias("x"),
+        reached(REQUESTED).alias("r"),
+        reached(ACCEPTED).alias("a"),
+        reached(COMPLETED).alias("c"),
+        reached(*CANCELLATION_TYPES).alias("x"),
     )
     return per_ride.where(F.col("first_time").isNotNull()).groupBy(local_date("first_time", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("rides"),

@@ -2,36 +2,40 @@
 
 Feeds arrive in three shapes: a file holding one top-level array of records, a
 file holding one lone record object (both possibly pretty-printed over many
-lines), and JSON Lines. Spark's multi-line reader would silently keep only the
-first record of a JSON Lines file, so the shape is told by extension:
-``*.json`` files are read as one JSON document each (a row per array element,
-or one row for a lone object), while ``*.jsonl`` and ``*.ndjson`` files are
-read line by line, which Spark can split across tasks. Sub-folders are
-searched too. Absent fields read as null, and a column exists even when no
-record in the batch carries it. Broken JSON fails the load (FAILFAST) rather
-than turning into a corrupt-record row.
+lines), and JSON Lines. Names and endings say nothing about the shape, and
+Spark's multi-line reader would silently keep only the first record of a JSON
+Lines file, so each file's shape is told by its content: where the first line
+with text is a complete object, every line is a record; otherwise the file is
+one JSON document. Compressed files are read by Spark's codecs. Sub-folders
+are searched too. Absent fields read as null, and a column exists even when no
+record in the batch carries it. Broken JSON, and a file that cannot be read,
+fail the load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-DOCUMENT_FILES = "*.json"
-LINE_FILES = "*.{jsonl,ndjson}"
-
-
-def _reader(spark: SparkSession, schema: StructType, pattern: str):
-    return (
-        spark.read.schema(schema)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-    )
-
 
 def read_json_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All records of the JSON files under ``folder`` as one DataFrame with ``schema``."""
-    documents = _reader(spark, schema, DOCUMENT_FILES).json(folder, multiLine=True)
-    lines = _reader(spark, schema, LINE_FILES).json(folder)
-    return documents.unionByName(lines)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    lines = reader.text(folder).where(F.trim("value") != "").select(
+        "value", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__row"))
+    first_line = F.min_by("value", F.struct("__block", "__row"))
+    is_record = F.col("__first").rlike(r"^\s*\{") & F.try_parse_json("__first").isNotNull()
+    shapes = lines.groupBy("__file").agg(first_line.alias("__first")).select("__file", is_record.alias("__lines"))
+
+    records = (
+        lines.join(shapes.where("__lines"), "__file")
+        .select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("record")).select("record.*")
+    )
+    documents = (
+        reader.schema(schema).option("mode", "FAILFAST").json(folder, multiLine=True)
+        .select(*(F.col(f"`{c}`") for c in schema.names), F.col("_metadata.file_path").alias("__file"))
+        .join(shapes.where("not __lines"), "__file").select(*schema.names)
+    )
+    return documents.unionByName(records)
