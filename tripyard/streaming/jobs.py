@@ -18,7 +18,7 @@ from tripyard.operators.keys import register_keys
 from tripyard.operators.star import broadcast_if_small
 from tripyard.plans import gps, silver
 from tripyard.sources.table_store import TableStore
-from tripyard.streaming.maintained import merge_keep_one, publish, run_available, write_rejects
+from tripyard.streaming.maintained import merge_keep_one, publish, run_available, touched_keys, write_rejects
 
 
 def _event_order() -> list:
@@ -61,8 +61,7 @@ def maintain_clean_rides(stream: DataFrame, root: str, checkpoint: str) -> DataF
         if previous is not None:
             fresh_ids = broadcast_if_small(fresh.select("event_id").distinct())
             touched = touched.unionByName(previous.join(fresh_ids, "event_id", "left_semi").select("ride_id"))
-        touched = broadcast_if_small(store.write("touched_rides", touched.distinct()))
-        store.drop_own_older_versions("touched_rides")
+        touched = touched_keys(store, "touched_rides", f"{checkpoint}#{batch_id}", touched)
         state = merge_keep_one(store, "ride_event_copies", fresh, ["event_id"], _event_order())
         refolded = silver.fold_rides(_dedup_view(state.join(touched, "ride_id", "left_semi")))
         stored = store.read("clean_rides")
@@ -90,9 +89,8 @@ def maintain_demand_windows(stream: DataFrame, root: str, checkpoint: str) -> Da
             fresh_ids = broadcast_if_small(fresh.select("event_id").distinct())
             replaced = previous.join(fresh_ids, "event_id", "left_semi")
             hours = hours.unionByName(replaced.select(hour.alias("window_start")))
-        hours = hours.where(F.col("window_start").isNotNull()).distinct()
-        touched = broadcast_if_small(store.write("touched_hours", hours))
-        store.drop_own_older_versions("touched_hours")
+        hours = hours.where(F.col("window_start").isNotNull())
+        touched = touched_keys(store, "touched_hours", f"{checkpoint}#{batch_id}", hours)
         state = merge_keep_one(store, "event_copies", fresh, ["event_id"], _event_order())
         events = _dedup_view(state.where(F.col("__t").isNotNull())).withColumn("window_start", hour_of("event_time"))
         requests = events.where(F.col("event_type") == REQUESTED).join(touched, "window_start", "left_semi")
@@ -155,9 +153,8 @@ def maintain_driver_positions(stream: DataFrame, root: str, checkpoint: str) ->
         if previous is not None:
             fresh_ids = broadcast_if_small(valid.select("gps_event_id").distinct())
             drivers = drivers.unionByName(previous.join(fresh_ids, "gps_event_id", "left_semi").select("driver_id"))
-        drivers = drivers.where(F.col("driver_id").isNotNull()).distinct()
-        touched = broadcast_if_small(store.write("touched_drivers", drivers))
-        store.drop_own_older_versions("touched_drivers")
+        drivers = drivers.where(F.col("driver_id").isNotNull())
+        touched = touched_keys(store, "touched_drivers", f"{checkpoint}#{batch_id}", drivers)
         state = merge_keep_one(store, "ping_copies", valid, ["gps_event_id"], _ping_order())
         pings = state.join(touched, "driver_id", "left_semi").select(
             "gps_event_id", "ride_id", "driver_id", "latitude", "longitude", F.col("__t").alias("event_time")
