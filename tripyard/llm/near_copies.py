@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.word_sets import mix, text_shingle_sets
@@ -196,25 +196,30 @@ def _remaining_links(
         "differences",
     )
     shingles = differences.select("leader", "id", F.explode("apart").alias("shingle"))
-    spread = shingles.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("texts"))
-    rarest = Window.partitionBy("leader", "id").orderBy("texts", "shingle")
-    ranked = saved(
-        shingles.join(spread, ["leader", "shingle"]).withColumn("rank", F.row_number().over(rarest))
-        .where("texts > 1").drop("texts").join(differences, ["leader", "id"]),
-        "ranked-differences",
+    met = shingles.groupBy("leader", "shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = shingles.join(met, ["leader", "shingle"]).groupBy("leader", "id").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).getField("shingle").alias("shared"))
+    # A linked text has at most n * 100 / percent shingles, which bounds how many of the differences it may lack.
+    least = F.greatest(F.lit(1), F.ceil(F.col("apart") - (100 - percent) * F.col("n") / F.lit(percent) - 1e-9))
+    able = saved(
+        shared.join(differences.withColumn("apart", F.size("apart")), ["leader", "id"])
+        .withColumn("least", least.cast("int")).where(F.size("shared") >= F.col("least")),
+        "shared-differences",
     )
+    ranked = able.select("*", F.posexplode(F.slice("shared", 1, F.size("shared") - F.col("least") + 1)).alias("rank", "shingle"))
     one, other = (
-        ranked.select("leader", "shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n", "apart", "rank")))
+        ranked.select(
+            "leader", "shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n", "apart", "shared", "rank")))
         for side in "ab"
     )
     # Linked if and only if |A xor B| * (100 + percent) <= (100 - percent) * (|A| + |B|).
-    apart = F.size("a_apart") + F.size("b_apart")
+    apart = F.col("a_apart") + F.col("b_apart")
     needed = F.ceil((apart - (100 - percent) * (F.col("a_n") + F.col("b_n")) / F.lit(100 + percent)) / 2 - 1e-9)
     return (
         one.join(other, ["leader", "shingle"])
         .where("a_id < b_id and a_component != b_component")
-        .where((F.col("a_rank") <= F.size("a_apart") - needed + 1) & (F.col("b_rank") <= F.size("b_apart") - needed + 1))
-        .where(F.size(F.array_intersect("a_apart", "b_apart")) >= needed)
+        .where((F.col("a_rank") <= F.size("a_shared") - needed) & (F.col("b_rank") <= F.size("b_shared") - needed))
+        .where(F.size(F.array_intersect("a_shared", "b_shared")) >= needed)
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     )
 
