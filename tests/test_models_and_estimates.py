@@ -184,3 +184,48 @@ def test_demand_forecast_on_held_out_weeks(spark, sf001):
     assert abs(merged["forecast_requests"].sum() - merged["n"].sum()) <= 0.25 * merged["n"].sum()
     by_hour = merged.groupby(merged["hour_start"].dt.hour)[["forecast_requests", "n"]].sum()
     assert by_hour["forecast_requests"].corr(by_hour["n"]) > 0.5
+
+
+def test_fare_model_metrics_summarise_its_predictions_and_keep_each_run(spark, sf001, scratch_dir):
+    total = jobs.fare_model(spark, sf001).toPandas()
+    runs = [jobs.fare_model_metrics(spark, sf001, warehouse_root=scratch_dir).toPandas() for _ in range(2)]
+    got = runs[0]
+    assert got["rides"].sum() == len(total) and got["mae"].notna().all()
+    error = (total["predicted_fare"] - total["fare"]).abs().sum()
+    assert math.isclose((got["rides"] * got["mae"]).sum(), error, rel_tol=1e-6)
+    kept = spark.read.parquet(f"{scratch_dir}/fare_model_runs")
+    assert kept.count() == len(runs[0]) + len(runs[1])
+    assert kept.select("run_at").distinct().count() == 2
+
+
+def test_payment_failure_model_eval_equals_counted_pairs(spark, sf001):
+    scored = jobs.payment_failure_model(spark, sf001).toPandas()
+    (got,) = jobs.payment_failure_model_eval(spark, sf001).collect()
+    failed = scored.loc[scored["failed"], "failure_probability"].to_numpy()[:, None]
+    paid = scored.loc[~scored["failed"], "failure_probability"].to_numpy()
+    assert (got.test_attempts, got.test_failed) == (len(scored), len(failed))
+    assert math.isclose(got.auc, ((failed > paid) + 0.5 * (failed == paid)).mean(), abs_tol=1e-6)
+    assert got.auc > 0.5 and 0 <= got.mode_auc <= 1 and got.train_attempts > 0
+
+
+def test_payments_without_ride_have_no_history(spark):
+    rows = [(f"pay_{i}", None, 5.0 + i, "card", "FAILED" if i % 3 else "SUCCESS", f"2025-{month:02}-20T10:00:0{i}Z")
+            for month in (10, 12) for i in range(6)]
+    payments = spark.createDataFrame(
+        [(f"{p}_{t[5:7]}", r, a, m, s, t) for p, r, a, m, s, t in rows],
+        "payment_id string, ride_id string, amount double, payment_mode string, payment_status string, paid_at string")
+    from tripyard.plans import models
+
+    trained, scored = models._scored_attempts(payments, "2025-11-15")
+    assert scored.count() == 6 and trained.unionByName(scored.select(*trained.columns)).where(
+        "earlier_attempts > 0 or log_gap > 0").count() == 0
+
+
+def test_stored_rides_are_reported_in_the_asked_time_zone(spark, sf0001, scratch_dir):
+    from tripyard.plans.warehouse import refresh_warehouse
+
+    refresh_warehouse(spark, sf0001, scratch_dir)
+    for tz in ("UTC", "Asia/Kolkata"):
+        stored = jobs.daily_ride_summary(spark, sf0001, warehouse_root=scratch_dir, tz=tz).select("pickup_date", "rides")
+        built = jobs.daily_ride_summary(spark, sf0001, tz=tz).select("pickup_date", "rides")
+        assert sorted(stored.collect(), key=str) == sorted(built.collect(), key=str)

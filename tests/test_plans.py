@@ -6,7 +6,8 @@ import pytest
 
 from tripyard import jobs
 
-SKIP = {"fare_model", "payment_failure_model", "rider_churn_model", "kmeans_pickup_zones", "demand_forecast"}
+SKIP = {"fare_model", "payment_failure_model", "rider_churn_model", "kmeans_pickup_zones", "demand_forecast",
+        "fare_model_metrics", "payment_failure_model_eval"}
 NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
     if f.__module__ == "tripyard.jobs" and not n.startswith("_") and n not in SKIP

@@ -116,7 +116,7 @@ def daily_ride_summary(
     spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Per pickup date: rides, completion split, fare total and mean duration."""
-    return rides.daily_ride_summary(_wh(spark, folder, warehouse_root, tz).fact_rides)
+    return rides.daily_ride_summary(_wh(spark, folder, warehouse_root, tz).report_rides)
 
 
 def hourly_demand(
@@ -185,7 +185,7 @@ def concurrent_rides_peak(
     spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Per day, the largest number of rides in progress at once."""
-    return rides.concurrent_rides_peak(_wh(spark, folder, warehouse_root, tz).fact_rides)
+    return rides.concurrent_rides_peak(_wh(spark, folder, warehouse_root, tz).report_rides)
 
 
 def vehicle_type_mix(
@@ -207,7 +207,7 @@ def daily_rides_calendar(
 ) -> DataFrame:
     """Rides per calendar day of the ride span, zero-filled."""
     wh = _wh(spark, folder, warehouse_root, tz)
-    return rides.daily_rides_calendar(wh.fact_rides, wh.dim_date)
+    return rides.daily_rides_calendar(wh.report_rides, wh.dim_date)
 
 
 def weekend_vs_weekday(
@@ -215,7 +215,7 @@ def weekend_vs_weekday(
 ) -> DataFrame:
     """Weekend versus weekday ride volume and revenue."""
     wh = _wh(spark, folder, warehouse_root, tz)
-    return rides.weekend_vs_weekday(wh.fact_rides, wh.dim_date)
+    return rides.weekend_vs_weekday(wh.report_rides, wh.dim_date)
 
 
 def revenue_rollup_calendar(
@@ -517,3 +517,33 @@ def gps_rejected_pings(
 ) -> DataFrame:
     """GPS pings that fail validation, with the reason."""
     return gps.gps_rejected_pings(_wh(spark, folder, warehouse_root, tz).feeds.gps_events)
+
+
+def fare_model_metrics(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """The fare model's error per vehicle type; with a warehouse, each run's figures are kept in ``fare_model_runs``."""
+    figures = models.fare_model_metrics(_wh(spark, folder, warehouse_root, tz).fact_rides_typed)
+    return models.keep_figures(figures, f"{warehouse_root.rstrip('/')}/fare_model_runs") if warehouse_root else figures
+
+
+def payment_failure_model_eval(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Held-out quality of the payment failure model."""
+    return models.payment_failure_model_eval(_wh(spark, folder, warehouse_root, tz).feeds.raw_payments)
+
+
+def fact_rides_as_of(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Rides with the rider and driver versions in force when they were requested."""
+    wh = _wh(spark, folder, warehouse_root, tz)
+    return history.fact_rides_as_of(wh.clean_rides, wh.feeds.raw_users, wh.feeds.raw_drivers)
+
+
+def rider_segments(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Riders scored one to five by recency, frequency and spend."""
+    return riders.rider_segments(_wh(spark, folder, warehouse_root, tz).clean_rides)

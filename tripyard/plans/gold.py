@@ -88,6 +88,28 @@ def fact_rides(resolved_rides: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def known_rides(
+    clean_rides: DataFrame, clean_users: DataFrame, clean_drivers: DataFrame, clean_vehicles: DataFrame, tz: str = "UTC"
+) -> DataFrame:
+    """The rides of the fact for reports: by natural key, with vehicle type and without surrogate keys.
+
+    Rides without a rider, driver or vehicle leave before the joins. A rider
+    with very many rides is split by adaptive execution's skew join.
+    """
+    complete = clean_rides.where("user_id is not null and driver_id is not null and vehicle_id is not null")
+    return (
+        complete.join(clean_users.select("user_id"), "user_id", "left_semi")
+        .join(clean_drivers.select("driver_id"), "driver_id", "left_semi")
+        .join(clean_vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
+        .select(
+            "ride_id", "user_id", "driver_id", "vehicle_id", "vehicle_type",
+            F.col("start_time").alias("pickup_time"), F.col("end_time").alias("drop_time"),
+            minutes_between("start_time", "end_time").alias("ride_duration_in_min"),
+            "fare", F.col("status").alias("ride_status"), local_date("start_time", tz).alias("pickup_date"),
+        )
+    )
+
+
 def unmatched_rides(resolved_rides: DataFrame) -> DataFrame:
     """Rides that leave the fact, with one flag per unresolved party."""
     flags = [F.col(sk).isNull().alias(flag) for sk, flag in RIDE_PARTY_FLAGS]

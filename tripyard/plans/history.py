@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.text import trimmed_upper
 from tripyard.functions.times import MICROS_PER_DAY, parse_instant
+from tripyard.operators.as_of import attach_as_of
 from tripyard.operators.dedup import ascending, keep_one_per_key
 from tripyard.operators.sequences import carry_forward, next_later, previous_in_sequence, time_bucket
 from tripyard.plans.sql_parts import valid_time as _vt
+from tripyard.plans.sql_parts import with_tables
 
 
 def _versions(raw: DataFrame, key: str, tie_break: list[str]) -> DataFrame:
@@ -19,13 +21,17 @@ def _versions(raw: DataFrame, key: str, tie_break: list[str]) -> DataFrame:
     return keep_one_per_key(timed, [key, "valid_from"], ascending(tie_break))
 
 
+USER_TIE_BREAK = ["name", "phone", "email", "rating", "created_at", "updated_at"]
+DRIVER_TIE_BREAK = ["name", "phone", "rating", "status", "vehicle_id", "created_at", "updated_at"]
+
+
 def dim_users_history(raw_users: DataFrame) -> DataFrame:
     """Every rider version with its validity interval [valid_from, valid_to) and a current flag.
 
     The next version of a rider is found with ``next_later`` over day buckets,
     so a rider with a very long history is not handled by a single task.
     """
-    versions = _versions(raw_users, "user_id", ["name", "phone", "email", "rating", "created_at", "updated_at"])
+    versions = _versions(raw_users, "user_id", USER_TIE_BREAK)
     with_next = next_later(
         versions.withColumn("__from", F.unix_micros("valid_from")), ["user_id"], "__from", MICROS_PER_DAY, "__to"
     )
@@ -44,9 +50,7 @@ def driver_status_spells(raw_drivers: DataFrame) -> DataFrame:
     opened at or before it, and a spell ends where the next one starts. All
     three steps work on day buckets of the driver's history.
     """
-    versions = _versions(
-        raw_drivers, "driver_id", ["name", "phone", "rating", "status", "vehicle_id", "created_at", "updated_at"]
-    ).select("driver_id", "valid_from", trimmed_upper("status").alias("status"))
+    versions = _versions(raw_drivers, "driver_id", DRIVER_TIE_BREAK).select("driver_id", "valid_from", trimmed_upper("status").alias("status"))
     bucket = time_bucket("valid_from", MICROS_PER_DAY)
     with_prev = previous_in_sequence(versions, ["driver_id"], ["valid_from"], bucket, ["valid_from", "status"])
     opens = F.col("prev_valid_from").isNull() | ~F.col("prev_status").eqNullSafe(F.col("status"))
@@ -61,6 +65,25 @@ def driver_status_spells(raw_drivers: DataFrame) -> DataFrame:
     )
 
 
+def fact_rides_as_of(clean_rides: DataFrame, raw_users: DataFrame, raw_drivers: DataFrame) -> DataFrame:
+    """Each requested ride with the rider and driver versions in force at its start.
+
+    A ride whose rider or driver is missing, unknown or was first recorded later
+    stays, with nulls for that party.
+    """
+    riders = _versions(raw_users, "user_id", USER_TIE_BREAK).select("user_id", "valid_from", "rating")
+    drivers = _versions(raw_drivers, "driver_id", DRIVER_TIE_BREAK).select(
+        "driver_id", "valid_from", "rating", F.upper("status").alias("status"), "vehicle_id")
+    rides = clean_rides.where(F.col("start_time").isNotNull()).select("ride_id", "start_time", "user_id", "driver_id")
+    with_rider = attach_as_of(rides, riders, "user_id", "start_time", "valid_from", "rider")
+    return attach_as_of(with_rider, drivers, "driver_id", "start_time", "valid_from", "driver").select(
+        "ride_id", "start_time",
+        "user_id", F.col("rider.valid_from").alias("user_version_at"), F.col("rider.rating").alias("user_rating"),
+        "driver_id", F.col("driver.valid_from").alias("driver_version_at"), F.col("driver.rating").alias("driver_rating"),
+        F.col("driver.status").alias("driver_status"), F.col("driver.vehicle_id").alias("driver_vehicle_id"),
+    )
+
+
 # Reference SQL -------------------------------------------------------------------------
 
 REFERENCE_SQL = {
@@ -100,4 +123,25 @@ WITH v AS (
 SELECT driver_id, status, spell_start,
        lead(spell_start) OVER (PARTITION BY driver_id ORDER BY spell_start) AS spell_end, versions
 FROM spells""",
+    "fact_rides_as_of": with_tables("clean_rides", user_versions=f"""
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id, valid_from
+            ORDER BY name ASC NULLS LAST, phone ASC NULLS LAST, email ASC NULLS LAST, rating ASC NULLS LAST,
+                     created_at ASC NULLS LAST, updated_at ASC NULLS LAST) AS rn
+        FROM (SELECT *, {_vt('updated_at')} AS valid_from FROM raw_users WHERE user_id IS NOT NULL)
+        WHERE valid_from IS NOT NULL) WHERE rn = 1""", driver_versions=f"""
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY driver_id, valid_from
+            ORDER BY name ASC NULLS LAST, phone ASC NULLS LAST, rating ASC NULLS LAST, status ASC NULLS LAST,
+                     vehicle_id ASC NULLS LAST, created_at ASC NULLS LAST, updated_at ASC NULLS LAST) AS rn
+        FROM (SELECT *, {_vt('updated_at')} AS valid_from FROM raw_drivers WHERE driver_id IS NOT NULL)
+        WHERE valid_from IS NOT NULL) WHERE rn = 1""") + """
+SELECT r.ride_id, r.start_time, r.user_id, u.valid_from AS user_version_at, u.rating AS user_rating,
+       r.driver_id, d.valid_from AS driver_version_at, d.rating AS driver_rating, upper(d.status) AS driver_status,
+       d.vehicle_id AS driver_vehicle_id
+FROM (SELECT * FROM clean_rides WHERE start_time IS NOT NULL) r
+ASOF LEFT JOIN user_versions u ON r.user_id = u.user_id AND r.start_time >= u.valid_from
+ASOF LEFT JOIN driver_versions d ON r.driver_id = d.driver_id AND r.start_time >= d.valid_from""",
 }

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -19,12 +20,34 @@ from pyspark.sql import functions as F
 from tripyard.functions.text import COMPLETED, REQUESTED, trimmed_lower, trimmed_upper
 from tripyard.functions.times import MICROS_PER_HOUR, iso_weekday, local_date, local_hour, parse_instant
 from tripyard.operators.sequences import position_in_sequence, previous_in_sequence, time_bucket
+from tripyard.operators.star import broadcast_if_small
+from tripyard.session import saved
 
 FARE_TEST_FROM = "2025-11-15"
 MAX_TRAINING_MINUTES = 180.0
 
 
 def fare_model(fact_rides_typed: DataFrame, test_from: str = FARE_TEST_FROM) -> DataFrame:
+    """Predicted beside actual fares of the completed rides from ``test_from`` on."""
+    return predicted_fares(fact_rides_typed, test_from).select("ride_id", "fare", "predicted_fare")
+
+
+def fare_model_metrics(fact_rides_typed: DataFrame, test_from: str = FARE_TEST_FROM) -> DataFrame:
+    """Per vehicle type, held-out rides, their mean fare and the fare model's mean absolute error."""
+    return predicted_fares(fact_rides_typed, test_from).groupBy("vehicle_type").agg(
+        F.count(F.lit(1)).alias("rides"), F.avg("fare").alias("mean_fare"),
+        F.avg(F.abs(F.col("predicted_fare") - F.col("fare"))).alias("mae"),
+    )
+
+
+def keep_figures(figures: DataFrame, folder: str) -> DataFrame:
+    """Append ``figures`` to the Parquet table ``folder`` with the time of the run in ``run_at``; returns them."""
+    figures = saved(figures, "figures")
+    figures.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(folder)
+    return figures
+
+
+def predicted_fares(fact_rides_typed: DataFrame, test_from: str = FARE_TEST_FROM) -> DataFrame:
     """Predict completed rides' fares from duration and vehicle type.
 
     A linear model with a base fare and a per-minute rate for each vehicle
@@ -34,7 +57,7 @@ def fare_model(fact_rides_typed: DataFrame, test_from: str = FARE_TEST_FROM) ->
     d = F.col("ride_duration_in_min")
     usable = fact_rides_typed.where(
         (F.col("ride_status") == COMPLETED) & F.col("fare").isNotNull() & (d > 0) & (d <= MAX_TRAINING_MINUTES)
-    ).select("ride_id", "fare", d.alias("minutes"), F.coalesce("vehicle_type", F.lit("(unknown)")).alias("type"),
+    ).select("ride_id", "fare", d.alias("minutes"), "vehicle_type", F.coalesce("vehicle_type", F.lit("(unknown)")).alias("type"),
              "pickup_date")
     split = F.col("pickup_date") < F.to_date(F.lit(test_from))
     pipeline = Pipeline(stages=[
@@ -46,17 +69,52 @@ def fare_model(fact_rides_typed: DataFrame, test_from: str = FARE_TEST_FROM) ->
                          fitIntercept=False, regParam=1e-6),
     ])
     model = pipeline.fit(usable.where(split))
-    return model.transform(usable.where(~split)).select("ride_id", "fare", "predicted_fare")
+    return model.transform(usable.where(~split)).select("ride_id", "vehicle_type", "fare", "predicted_fare")
 
 
 def payment_failure_model(raw_payments: DataFrame, test_from: str = FARE_TEST_FROM) -> DataFrame:
-    """Score payment attempts by the probability that they fail.
+    """Later payment attempts with the probability that they fail."""
+    _, scored = _scored_attempts(raw_payments, test_from)
+    return scored.select("payment_id", "ride_id", "paid_at", "mode", "failure_probability",
+                         F.col("failed").cast("boolean").alias("failed"))
+
+
+def payment_failure_model_eval(raw_payments: DataFrame, test_from: str = FARE_TEST_FROM) -> DataFrame:
+    """One row: how well the failure model orders held-out attempts, beside the failure rate of their mode.
+
+    Both are areas under the ROC curve, equal scores counting half, and null
+    when the held-out attempts hold no failure or no success.
+    """
+    trained, scored = _scored_attempts(raw_payments, test_from)
+    rates = trained.groupBy("mode").agg(F.avg("failed").alias("rate"))
+    tested = saved(
+        scored.select("mode", "failed", "failure_probability").join(broadcast_if_small(rates), "mode", "left")
+        .select("failed", "failure_probability", F.coalesce("rate", F.lit(0.0)).alias("mode_rate")),
+        "scored-attempts",
+    )
+    counts = tested.agg(F.count(F.lit(1)), F.coalesce(F.sum("failed"), F.lit(0.0)).cast("long")).first()
+
+    def area(score: str) -> float | None:
+        if not 0 < counts[1] < counts[0]:
+            return None
+        # numBins=0 keeps every distinct score.
+        return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="failed", numBins=0).evaluate(tested)
+
+    return raw_payments.sparkSession.createDataFrame(
+        [(trained.count(), counts[0], counts[1], area("failure_probability"), area("mode_rate"))],
+        "train_attempts long, test_attempts long, test_failed long, auc double, mode_auc double",
+    )
+
+
+def _scored_attempts(raw_payments: DataFrame, test_from: str) -> tuple[DataFrame, DataFrame]:
+    """The attempts that the failure model learns from, and the later ones with their failure probability.
 
     Settled attempts (SUCCESS or FAILED, exact repeats once) with a valid time
     are split by time; a logistic regression on mode, amount, hour of day,
     weekday and the ride's attempt history so far (earlier attempts, seconds
     since the previous one) is fitted on the earlier attempts and scores the
     later ones. Only information available when an attempt is made is used.
+    A payment without a ride, or one with several rows, has no history.
     """
     attempts = raw_payments.dropDuplicates().select(
         "payment_id", "ride_id", "amount", trimmed_upper("payment_status").alias("status"),
@@ -65,14 +123,18 @@ def payment_failure_model(raw_payments: DataFrame, test_from: str = FARE_TEST_FR
     ).where(F.col("status").isin("SUCCESS", "FAILED") & F.col("paid_at").isNotNull())
     # A ride's attempt history, in hour buckets so that a ride with very many attempts is not one task.
     order, bucket = ["paid_at", "payment_id"], time_bucket("paid_at")
+    attempts = attempts.withColumn(
+        "__ride", F.coalesce("ride_id", F.concat(F.lit("no ride "), F.xxhash64(*attempts.columns).cast("string"))))
+    repeated = attempts.where("payment_id is not null").groupBy("payment_id").agg(
+        (F.count(F.lit(1)) > 1).alias("__repeated")).where("__repeated")
     history = position_in_sequence(
-        previous_in_sequence(attempts, ["ride_id"], order, bucket, ["paid_at"]), ["ride_id"], order, bucket,
-        "__earlier",
-    )
-    gap = F.unix_seconds("paid_at") - F.unix_seconds("prev_paid_at")
+        previous_in_sequence(attempts, ["__ride"], order, bucket, ["paid_at"]), ["__ride"], order, bucket, "__earlier",
+    ).join(repeated, "payment_id", "left")
+    has_history = F.col("__repeated").isNull()
+    gap = F.when(has_history, F.unix_seconds("paid_at") - F.unix_seconds("prev_paid_at"))
     data = history.select(
         "payment_id", "ride_id", "mode", "paid_at",
-        F.col("__earlier").cast("double").alias("earlier_attempts"),
+        F.when(has_history, F.col("__earlier")).otherwise(F.lit(0)).cast("double").alias("earlier_attempts"),
         F.coalesce(F.log1p(F.greatest(gap, F.lit(0)).cast("double")), F.lit(0.0)).alias("log_gap"),
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
         F.col("amount").isNull().cast("double").alias("amount_missing"),
@@ -81,7 +143,8 @@ def payment_failure_model(raw_payments: DataFrame, test_from: str = FARE_TEST_FR
         iso_weekday(local_date("paid_at")).cast("string").alias("weekday"),
         (F.col("status") == "FAILED").cast("double").alias("failed"),
     ).fillna(0.0, ["negative_amount"])
-    split = F.col("paid_at") < F.to_timestamp(F.lit(test_from))
+    data = saved(data, "payment-features")  # read by the fit and the scoring
+    split = F.col("paid_at") < parse_instant(F.lit(f"{test_from}T00:00:00Z"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["mode", "weekday"], outputCols=["mode_i", "weekday_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["mode_i", "weekday_i"], outputCols=["mode_v", "weekday_v"], handleInvalid="keep"),
@@ -90,12 +153,9 @@ def payment_failure_model(raw_payments: DataFrame, test_from: str = FARE_TEST_FR
         LogisticRegression(featuresCol="features", labelCol="failed", regParam=0.01),
     ])
     model = pipeline.fit(data.where(split))
-    scored = model.transform(data.where(~split))
-    return scored.select(
-        "payment_id", "ride_id", "paid_at", "mode",
-        vector_to_array("probability")[1].alias("failure_probability"),
-        F.col("failed").cast("boolean").alias("failed"),
-    )
+    scored = model.transform(data.where(~split)).withColumn(
+        "failure_probability", vector_to_array("probability")[1])
+    return data.where(split), scored
 
 
 FORECAST_DAYS = 14

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.money import money_sum
 from tripyard.functions.text import COMPLETED, email_key, phone_key
 from tripyard.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, local_date, month_start
 from tripyard.operators.components import connected_components
+from tripyard.operators.keys import number_rows
 from tripyard.operators.ranking import top_k_with_ties
 from tripyard.operators.sequences import next_later
 from tripyard.plans.sql_parts import with_tables as _with
+from tripyard.session import saved
 
 REPEAT_WINDOW_SECONDS = 604_800
 
@@ -106,9 +108,50 @@ def duplicate_accounts(clean_users: DataFrame) -> DataFrame:
     )
 
 
+def _fifth(riders: DataFrame, total: int, value: Column) -> Column:
+    """1 + the whole part of 5 * (riders with a smaller ``value``) / ``total``.
+
+    The k-th step is passed where at least k fifths of the riders are smaller,
+    which is the same as lying above one value of the sorted column. Those four
+    values are all that leaves the cluster.
+    """
+    steps = [-(-k * total // 5) for k in range(1, 5)]
+    places = number_rows(riders.select(value.alias("value"), "user_id"), [F.col("value"), F.col("user_id")], "place")
+    bounds = {r.place: r.value for r in places.where(F.col("place").isin(steps)).select("place", "value").collect()}
+    return F.lit(1) + sum((value > F.lit(bounds[step])).cast("int") for step in steps)
+
+
+def rider_segments(clean_rides: DataFrame) -> DataFrame:
+    """Riders with completed rides, scored one to five among themselves by last ride, rides and spend."""
+    riders = saved(
+        _completed(clean_rides).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+            F.max("end_time").alias("last_ride_at"), F.count(F.lit(1)).alias("rides"), money_sum("fare").alias("spend"),
+        ),
+        "riders",
+    )
+    total = riders.count()
+
+    def score(value: Column) -> Column:
+        return (_fifth(riders, total, value) if total else F.lit(1)).cast("int")
+
+    return riders.select(
+        "user_id", "last_ride_at", "rides", "spend",
+        score(F.unix_micros("last_ride_at")).alias("recency_score"), score(F.col("rides")).alias("frequency_score"),
+        score(F.col("spend")).alias("spend_score"),
+    )
+
+
 # Reference SQL -------------------------------------------------------------------------
 
 REFERENCE_SQL = {
+    "rider_segments": _with("clean_rides") + """
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_ride_at) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY rides) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM (SELECT user_id, max(end_time) AS last_ride_at, count(*) AS rides,
+             coalesce(CAST(sum(CAST(fare AS DECIMAL(18,2))) AS DECIMAL(18,2)), 0) AS spend
+      FROM clean_rides WHERE status = 'COMPLETED' AND user_id IS NOT NULL GROUP BY user_id)""",
     "rider_lifetime_summary": _with("clean_rides", "clean_users") + """
 SELECT user_id, count(*) AS rides, count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
        coalesce(CAST(sum(CAST(fare AS DECIMAL(18,2))) FILTER (WHERE status = 'COMPLETED') AS DECIMAL(18,2)), 0)

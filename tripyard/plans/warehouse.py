@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tripyard.functions.times import local_date
 from tripyard.plans import gold, gps, silver
 from tripyard.sources.feeds import Feeds
 from tripyard.sources.table_store import TableStore
@@ -97,9 +98,24 @@ class Warehouse:
     def resolved_rides(self) -> DataFrame:
         return gold.resolve_rides(self.clean_rides, self.dim_users, self.dim_drivers, self.dim_vehicles)
 
+    @cached_property
+    def _published_rides(self) -> DataFrame | None:
+        """The stored ride fact, its dates in this warehouse's time zone."""
+        stored = self.store.read("fact_rides") if self.store is not None else None
+        return None if stored is None else stored.withColumn("pickup_date", local_date("pickup_time", self.tz))
+
     @cached_property
     def fact_rides(self) -> DataFrame:
-        return self._published_or("fact_rides", lambda: gold.fact_rides(self.resolved_rides, self.tz))
+        if self._published_rides is not None:
+            return self._published_rides
+        return gold.fact_rides(self.resolved_rides, self.tz)
+
+    @cached_property
+    def report_rides(self) -> DataFrame:
+        """The rides of the ride fact, for reports that show no surrogate key (none are given out for them)."""
+        if self._published_rides is not None:
+            return self._published_rides
+        return gold.known_rides(self.clean_rides, self.clean_users, self.clean_drivers, self.clean_vehicles, self.tz)
 
     @cached_property
     def unmatched_rides(self) -> DataFrame:
@@ -113,7 +129,7 @@ class Warehouse:
 
     @cached_property
     def unmatched_payments(self) -> DataFrame:
-        return gold.unmatched_payments(self.clean_payments, self.fact_rides, self.clean_rides)
+        return gold.unmatched_payments(self.clean_payments, self.report_rides, self.clean_rides)
 
     @cached_property
     def clean_pings(self) -> DataFrame:
@@ -126,16 +142,17 @@ class Warehouse:
     @cached_property
     def completed_fact_rides(self) -> DataFrame:
         """Completed fact rides with a pickup date and the driver's natural key."""
-        drivers = self.dim_drivers.select("driver_sk", "driver_id")
-        return (
-            self.fact_rides.where((F.col("ride_status") == "COMPLETED") & F.col("pickup_date").isNotNull())
-            .join(drivers, "driver_sk", "left")
-        )
+        done = self.report_rides.where((F.col("ride_status") == "COMPLETED") & F.col("pickup_date").isNotNull())
+        if "driver_id" in done.columns:
+            return done
+        return done.join(self.dim_drivers.select("driver_sk", "driver_id"), "driver_sk", "left")
 
     @cached_property
     def fact_rides_typed(self) -> DataFrame:
-        """Fact rides with vehicle_type from the vehicle dimension."""
-        return self.fact_rides.join(self.dim_vehicles.select("vehicle_sk", "vehicle_type"), "vehicle_sk", "left")
+        """Fact rides with the type of the ride's own vehicle."""
+        if "vehicle_type" in self.report_rides.columns:
+            return self.report_rides
+        return self.report_rides.join(self.dim_vehicles.select("vehicle_sk", "vehicle_type"), "vehicle_sk", "left")
 
 
 # Tables written by a refresh, in dependency order.
