@@ -42,6 +42,7 @@ def test_all_three_shapes_load_with_the_declared_schema(spark, scratch_dir):
     rows = {r.event_id: r for r in df.collect()}
     assert sorted(rows) == ["e1", "e2", "e3", "e4", "e5"]
     assert rows["e2"].fare == 12.5 and rows["e1"].fare is None and rows["e3"].driver_id == "d1"
+    assert [r.event_id for r in df.where("driver_id is not null").collect()] == ["e3"]
 
 
 def test_shape_is_told_by_content_not_by_name(spark, scratch_dir):

@@ -29,10 +29,9 @@ def read_json_feed(spark: SparkSession, folder: str, schema: StructType) -> Data
     is_record = F.col("__first").rlike(r"^\s*\{") & F.try_parse_json("__first").isNotNull()
     shapes = lines.groupBy("__file").agg(first_line.alias("__first")).select("__file", is_record.alias("__lines"))
 
-    records = (
-        lines.join(shapes.where("__lines"), "__file")
-        .select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("record")).select("record.*")
-    )
+    # Tied to the shape, so that no filter on a field is tried on lines of other files before the join.
+    record = F.when(F.col("__lines"), F.from_json("value", schema, {"mode": "FAILFAST"}))
+    records = lines.join(shapes.where("__lines"), "__file").select(record.alias("record")).select("record.*")
     documents = (
         reader.schema(schema).option("mode", "FAILFAST").json(folder, multiLine=True)
         .select(*(F.col(f"`{c}`") for c in schema.names), F.col("_metadata.file_path").alias("__file"))
