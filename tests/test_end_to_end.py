@@ -80,3 +80,8 @@ def test_json_landings_to_gold_over_two_batches(spark, scratch_dir):
     assert store.read("dim_drivers").count() == 1 and store.read("dim_vehicles").count() == 1
     fact = {r.ride_id: r for r in store.read("fact_rides").collect()}
     assert set(fact) == {"ride_2"} and fact["ride_2"].user_sk == 3 and fact["ride_2"].ride_status == "INCOMPLETE"
+    assert fact["ride_2"].ride_sk == 2  # key 1 was given to ride_1 for good
+
+    refresh_warehouse(spark, Feeds(spark, first_landing, fmt="json"), root)
+    assert [(r.ride_id, r.ride_sk) for r in store.read("fact_rides").collect()] == [("ride_1", 1)]
+    assert [(r.ride_sk, r.payment_sk) for r in store.read("fact_payments").collect()] == [(1, 1)]

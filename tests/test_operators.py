@@ -22,6 +22,13 @@ def test_number_rows_is_dense_and_ordered_under_any_partitioning(spark):
         assert got == {k: i + 11 for i, k in enumerate(sorted(keys))}
 
 
+def test_register_keys_knows_null_keys_again(spark):
+    rows = spark.createDataFrame([("a", None), ("a", "x")], "id string, part string")
+    first = register_keys(None, rows, ["id", "part"], "sk")
+    assert {r.part: r.sk for r in first.collect()} == {"x": 1, None: 2}
+    assert register_keys(first, rows, ["id", "part"], "sk").isEmpty()
+
+
 def test_register_keys_appends_after_the_maximum(spark):
     first = register_keys(None, spark.createDataFrame([("b",), ("d",)], "id string"), ["id"], "sk")
     added = register_keys(first, spark.createDataFrame([("a",), ("d",), ("c",)], "id string"), ["id"], "sk")

@@ -14,11 +14,14 @@ is broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.session import materialize
+from tripyard.sources.table_store import TableStore
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -75,14 +78,30 @@ def register_keys(
     last). Returns the new rows only; the caller appends them. A batch of at
     most ``small_batch_rows`` keys is checked against the registry through a
     broadcast of its keys, so a large registry is scanned but not shuffled.
+    Null is a key value like any other.
     """
     order = list(order) if order is not None else [F.col(c).asc_nulls_last() for c in key_cols]
     distinct_keys = keys.select(*key_cols).distinct()
     if registry is None:
         return number_rows(distinct_keys, order, sk)
-    known = registry.select(*key_cols)
+    known = registry.select(*(F.col(c).alias(f"__known_{c}") for c in key_cols))
+    same_key = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__known_{c}")) for c in key_cols))
     if has_at_most(distinct_keys, small_batch_rows):
         # Only registry rows for the batch's keys are looked at; the registry is not shuffled.
-        known = known.join(F.broadcast(distinct_keys), list(key_cols), "left_semi")
-    fresh = distinct_keys.join(known, list(key_cols), "left_anti")
+        known = known.join(F.broadcast(distinct_keys), same_key, "left_semi")
+    fresh = distinct_keys.join(known, same_key, "left_anti")
     return number_rows(fresh, order, sk, start_after=max_key(registry, sk))
+
+
+def stored_keys(store: TableStore, name: str, rows: DataFrame, key_cols: Sequence[str], sk: str) -> DataFrame:
+    """The key registry kept as table ``name``, with keys for all of ``rows``.
+
+    Natural keys seen for the first time are added and published before this
+    returns, so whatever is built from the keys next can be stopped and built
+    again with the same ones. Keys stay in the registry when their row goes.
+    """
+    registry = store.read(name)
+    added = register_keys(registry, rows, key_cols, sk)
+    if registry is None:
+        return store.write(name, added)
+    return registry if added.isEmpty() else store.write(name, registry.unionByName(added))

@@ -70,13 +70,18 @@ def resolve_rides(clean_rides: DataFrame, dim_users, dim_drivers, dim_vehicles)
     return attach_keys(clean_rides, _ride_lookups(dim_users, dim_drivers, dim_vehicles))
 
 
-def fact_rides(resolved_rides: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Rides whose rider, driver and vehicle all resolve, with ride key, duration and date."""
-    lookups_ok = (
-        F.col("user_sk").isNotNull() & F.col("driver_sk").isNotNull() & F.col("vehicle_sk").isNotNull()
-    )
-    kept = resolved_rides.where(lookups_ok)
-    keyed = number_rows(kept, [F.col("ride_id").asc()], "ride_sk")
+def matched_rides(resolved_rides: DataFrame) -> DataFrame:
+    """Rides whose rider, driver and vehicle all resolve."""
+    return resolved_rides.where("user_sk is not null and driver_sk is not null and vehicle_sk is not null")
+
+
+def fact_rides(resolved_rides: DataFrame, tz: str = "UTC", keys: DataFrame | None = None) -> DataFrame:
+    """Matched rides with ride key, duration and date.
+
+    ``keys`` (ride_id, ride_sk) holds the permanent keys; without it the key is the rank of the ride_id.
+    """
+    kept = matched_rides(resolved_rides)
+    keyed = number_rows(kept, [F.col("ride_id").asc()], "ride_sk") if keys is None else kept.join(keys, "ride_id")
     return keyed.select(
         "ride_sk", "ride_id", "user_sk", "driver_sk", "vehicle_sk",
         F.col("start_time").alias("pickup_time"),
@@ -117,12 +122,21 @@ def unmatched_rides(resolved_rides: DataFrame) -> DataFrame:
     return resolved_rides.where(~resolved).select("ride_id", "status", *flags)
 
 
-def fact_payments(clean_payments: DataFrame, fact_rides: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Payments of rides in the ride fact, keyed by (ride_id, payment_id) rank."""
+def fact_payments(
+    clean_payments: DataFrame, fact_rides: DataFrame, tz: str = "UTC", keys: DataFrame | None = None
+) -> DataFrame:
+    """Payments of rides in the ride fact.
+
+    ``keys`` (ride_id, payment_id, payment_sk) holds the permanent keys; without it the key is the rank of
+    (ride_id, payment_id).
+    """
     kept = clean_payments.join(fact_rides.select("ride_id", "ride_sk"), "ride_id", "inner")
-    keyed = number_rows(
-        kept, [F.col("ride_id").asc(), F.col("payment_id").asc_nulls_last()], "payment_sk"
-    )
+    if keys is None:
+        keyed = number_rows(kept, [F.col("ride_id").asc(), F.col("payment_id").asc_nulls_last()], "payment_sk")
+    else:
+        given = keys.select(F.col("ride_id").alias("__ride"), F.col("payment_id").alias("__payment"), "payment_sk")
+        keyed = kept.join(
+            given, (F.col("ride_id") == F.col("__ride")) & F.col("payment_id").eqNullSafe(F.col("__payment")))
     return keyed.select(
         "payment_sk", "ride_sk", "payment_mode", "payment_status",
         local_date("paid_at", tz).alias("paid_date"), "payment_id", "amount",

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripyard.functions.times import local_date
+from tripyard.operators.keys import stored_keys
 from tripyard.plans import gold, gps, silver
+from tripyard.session import saved
 from tripyard.sources.feeds import Feeds
 from tripyard.sources.table_store import TableStore
 
@@ -175,8 +177,10 @@ def refresh_warehouse(
     version and published only when complete
     (see ``TableStore``), so a refresh stopped at any moment leaves every table
     readable, and running it again finishes the job. Dimensions merge the new
-    cleaned batch into their stored version, so surrogate keys never move and
-    a rerun on the same inputs changes nothing. The rejects table and the
+    cleaned batch into their stored version and never lose a row, so each is the
+    registry of its own keys. The facts are rebuilt, so their keys are kept in
+    the tables ride_keys and payment_keys. No surrogate key ever moves, and a
+    rerun on the same inputs changes nothing. The rejects table and the
     unmatched-row reports are written beside the tables. Returns one row per
     table with its row count.
     """
@@ -221,13 +225,16 @@ def refresh_warehouse(
         ("dim_vehicles", lambda: gold.upsert_vehicles(store.read("dim_vehicles"), vehicles)),
         ("dim_date", lambda: gold.dim_date(spark)),
     )
-    resolved = gold.resolve_rides(rides, dim_users, dim_drivers, dim_vehicles)
+    resolved = saved(gold.resolve_rides(rides, dim_users, dim_drivers, dim_vehicles), "resolved-rides")
+    ride_keys = stored_keys(store, "ride_keys", gold.matched_rides(resolved), ["ride_id"], "ride_sk")
     fact_rides, _ = level(
-        ("fact_rides", lambda: gold.fact_rides(resolved, tz), "pickup_date"),
+        ("fact_rides", lambda: gold.fact_rides(resolved, tz, ride_keys), "pickup_date"),
         ("unmatched_rides", lambda: gold.unmatched_rides(resolved)),
     )
+    matched_payments = payments.join(fact_rides.select("ride_id"), "ride_id", "left_semi")
+    payment_keys = stored_keys(store, "payment_keys", matched_payments, ["ride_id", "payment_id"], "payment_sk")
     level(
-        ("fact_payments", lambda: gold.fact_payments(payments, fact_rides, tz), "paid_date"),
+        ("fact_payments", lambda: gold.fact_payments(payments, fact_rides, tz, payment_keys), "paid_date"),
         ("unmatched_payments", lambda: gold.unmatched_payments(payments, fact_rides, rides)),
     )
 
