@@ -44,3 +44,12 @@ def test_notices_equal_comparison_with_every_template(spark):
     want = sorted(((i, n, places, sorted(notices)) for i, t in rows for n, places, notices in [brute_force(t)]), key=key)
     assert got == want
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_text_keep_its_notice(spark):
+    notice = "Binary forms are licensed under the GNU General Public License version 3"
+    plain = [(100 + i, f"Licensed under the GNU General Public License version 3 part {i}") for i in range(20)]
+    for copies in (1, 2, 10):
+        docs = spark.createDataFrame([*((i, notice) for i in range(copies)), *plain], "doc_id long, text string")
+        found = {r.doc_id: {n.label for n in r.notices} for r in license_notices(docs).where("doc_id < 100").collect()}
+        assert found == {i: {"gpl-3"} for i in range(copies)}

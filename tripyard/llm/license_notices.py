@@ -66,7 +66,7 @@ def matching_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     vocabulary = F.lit(sorted({w for *_, words in templates for w in words}))
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.select("key", "line", F.array_intersect(vocabulary, words_of(F.col("text"))).alias("words")).where(
-        F.size("words") >= min(needed.values()))
+        F.size("words") >= min(needed.values())).dropDuplicates(["key", "line"])  # equal texts have the same lines
 
     seen = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
     line_words = lines.select("key", "line", F.size("words").alias("size"), F.explode("words").alias("word"))
