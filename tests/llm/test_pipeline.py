@@ -7,7 +7,7 @@ import corpus_pipeline
 
 def test_pipeline_decisions_take_effect(spark, scratch_dir):
     rng = random.Random(7)
-    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(n))
+    text = lambda n: " the ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(n))
     rows = [(i, f"the {text(80)}", "en", f"s{i % 3}", 1) for i in range(90)]
     rows += [(100 + i, rows[i][1], "en", "s0", 1) for i in range(10)]  # exact copies
     rows += [(200, "too short", "en", "s0", 1), (201, None, None, None, None)]

@@ -44,6 +44,7 @@ RULES = (
     Rule("mean_word_length", low=2, high=15),
     Rule("symbol_ratio", high=0.3),
     Rule("repeated_line_ratio", high=0.5),
+    Rule("stop_word_ratio", low=0.04),  # prose of the four languages has about 0.2, made-up words next to none
 )
 
 
@@ -93,7 +94,7 @@ def measure(docs: DataFrame) -> DataFrame:
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         long(F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows"))).otherwise(0))
         .alias("n_repeat_words"),
-        long(F.size(F.array_intersect(F.lit(STOP_WORDS), "words"))).alias("n_stop_words"),
+        long(F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS)))).alias("n_stop_words"),
     )
     ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return step.select("row", F.struct(
@@ -101,13 +102,15 @@ def measure(docs: DataFrame) -> DataFrame:
         ratio("word_chars", "n_words").alias("mean_word_length"), ratio("n_symbols", "word_chars").alias("symbol_ratio"),
         ratio("n_dup_lines", "n_lines").alias("repeated_line_ratio"),
         ratio("n_repeat_words", "n_words").alias("repeated_word_ratio"),
+        ratio("n_stop_words", "n_words").alias("stop_word_ratio"),
     ).alias("measures"))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """row (the document as given), measures, and passes: whether every rule holds.
 
-    A document without words fails by its length. Nulls, repeated rows and
+    A document without words fails by its length. STOP_WORDS covers four
+    languages; texts in others need a rule set without ``stop_word_ratio``. Nulls, repeated rows and
     repeated ids need no care: each row is judged by its own text alone.
     """
     measured = measure(docs).select("row", "measures", "measures.*")
