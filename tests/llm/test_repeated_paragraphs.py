@@ -46,3 +46,19 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert repeated_paragraphs(docs).where("removed").count() == 0
     assert drop_repeated_paragraphs(docs).count() == 5
     assert repeated_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_passages_inside_lines_are_cut_whole(spark):
+    rng = random.Random(5)
+    rows, plain = [], {}
+    for p in range(40):
+        passage = made_up_words(rng, rng.randint(35, 60))
+        for copy in range(2):
+            before, after = made_up_words(rng, rng.randint(0, 40)), made_up_words(rng, rng.randint(0, 40))
+            rows.append((2 * p + copy, " ".join([*before, *passage, *after])))
+            plain[2 * p + copy] = [*before, *after] if copy else [*before, *passage, *after]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_paragraphs(docs, min_words=1000).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.removed) for r in found) == [(i, i - i % 2, i % 2 == 1) for i in range(80)]
+    assert all(len({r.cluster for r in found if r.doc_id // 2 == p}) == 1 for p in range(40))
+    assert {r.doc_id: r.text.split() for r in drop_repeated_paragraphs(docs).collect()} == plain
