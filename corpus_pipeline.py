@@ -43,7 +43,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with their number and a digest; decoding them gives the text back."""
-    return decode(encode(docs)).withColumnRenamed("decoded", "utf8_text")
+    return decode(encode(docs), keep_ids=True).withColumnRenamed("decoded", "utf8_text")
 
 
 STAGES: list[tuple[str, Stage]] = [

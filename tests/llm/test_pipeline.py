@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tripyard.llm.byte_bpe import RankTable, default_rank_file
 
 
 def test_pipeline_decisions_take_effect(spark, scratch_dir):
@@ -23,3 +24,12 @@ def test_pipeline_decisions_take_effect(spark, scratch_dir):
     found = corpus_pipeline.run(spark, scratch_dir).collect()
     texts = {i: t for i, t, *_ in rows}
     assert 100 < len(found) <= 180 and all(bytes(r.utf8_text).decode() == texts[r.doc_id] for r in found)
+
+
+def test_encoded_corpus_keeps_its_token_ids(spark, scratch_dir):
+    texts = ["the ferry left early", "", "Über 🙂\n\n x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoding = RankTable(default_rank_file()).encoding()
+    found = corpus_pipeline.encoding_stage(spark, docs, scratch_dir).collect()
+    assert {r.doc_id: encoding.decode(r.ids) for r in found} == dict(enumerate(texts))
+    assert all(len(r.ids) == r.n_tokens for r in found)

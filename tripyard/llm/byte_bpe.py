@@ -131,33 +131,34 @@ def encode(
     return short.unionByName(joined).unionByName(whole)
 
 
-def _decode_ids(table: RankTable):
+def _decode_ids(table: RankTable, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = table.encoding()
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 lists = [ids or [] for ids in part.column(1).to_pylist()]
+                kept = [part.column(1)] if keep_ids else []
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0), pa.array([len(ids) for ids in lists], pa.int64()),
                         pa.array([hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for ids in lists]),
-                        pa.array([encoding.decode_bytes(ids) for ids in lists], pa.binary()),
+                        pa.array([encoding.decode_bytes(ids) for ids in lists], pa.binary()), *kept,
                     ],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded"],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded", "ids"][: 4 + len(kept)],
                 )
 
     return run
 
 
-def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
+def decode(encoded: DataFrame, rank_file: str | None = None, keep_ids: bool = False) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids joined by spaces) and decoded, the bytes of the ids.
 
-    Null ids count as none.
+    Null ids count as none. With ``keep_ids`` the ids follow as last column.
     """
     return encoded.select("doc_id", "ids").mapInArrow(
-        _decode_ids(RankTable(rank_file or default_rank_file())),
-        "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
+        _decode_ids(RankTable(rank_file or default_rank_file()), keep_ids),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded binary" + (", ids array<int>" if keep_ids else ""))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
