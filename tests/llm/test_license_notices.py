@@ -1,9 +1,9 @@
-"""License notices against comparing every line with every template."""
+"""License notices against comparing every block of words with every template."""
 
 import random
 import re
 
-from tripyard.llm.license_notices import PHRASES, TEMPLATES, license_notices
+from tripyard.llm.license_notices import PHRASES, SPARE_WORDS, TEMPLATES, license_notices
 
 
 def words(text):
@@ -16,8 +16,12 @@ def brute_force(text, threshold=0.8):
     places = sorted((i, label) for label, phrase in PHRASES for i in range(len(found))
                     if found[i : i + len(phrase.split())] == phrase.split())
     notices = set()
-    for n, line in enumerate((text or "").split("\n")):
-        overlap = [(len(set(words(line)) & set(t.split())), label, len(set(t.split()))) for label, t in TEMPLATES]
+    for n, word in enumerate(found):
+        own = [(label, t.split(), names.split()) for label, t, names in TEMPLATES if names.split()[0] == word]
+        before = max((t.index(word) for _, t, _ in own), default=0) + SPARE_WORDS
+        after = max((len(t) - t.index(word) for _, t, _ in own), default=0) + SPARE_WORDS
+        block = set(found[max(0, n - before) : n + after])
+        overlap = [(len(block & set(t)), label, len(set(t))) for label, t, names in own]
         overlap = [o for o in overlap if o[0] >= threshold * o[2]]
         notices |= {(n, label, o / size) for o, label, size in overlap if o == max(overlap)[0]}
     return len(found), places, notices
@@ -25,7 +29,7 @@ def brute_force(text, threshold=0.8):
 
 def test_notices_equal_comparison_with_every_template(spark):
     rng = random.Random(4)
-    vocabulary = sorted({w for _, t in TEMPLATES for w in t.split()}) + ["Über", "ocean", "MIT", "é", "x1"]
+    vocabulary = sorted({w for _, t, _ in TEMPLATES for w in t.split()}) + ["Über", "ocean", "MIT", "é", "x1"]
     rows = []
     for i in range(200):
         lines = []
@@ -40,7 +44,7 @@ def test_notices_equal_comparison_with_every_template(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, label string")
     key = lambda row: str(row)
     got = sorted(((r.doc_id, r.n_words, sorted((p.place, p.label) for p in r.phrases),
-                   sorted({(n.line, n.label, n.containment) for n in r.notices})) for r in license_notices(docs).collect()), key=key)
+                   sorted({(n.place, n.label, n.containment) for n in r.notices})) for r in license_notices(docs).collect()), key=key)
     want = sorted(((i, n, places, sorted(notices)) for i, t in rows for n, places, notices in [brute_force(t)]), key=key)
     assert got == want
     assert license_notices(docs.limit(0)).count() == 0
@@ -53,3 +57,15 @@ def test_copies_of_a_text_keep_its_notice(spark):
         docs = spark.createDataFrame([*((i, notice) for i in range(copies)), *plain], "doc_id long, text string")
         found = {r.doc_id: {n.label for n in r.notices} for r in license_notices(docs).where("doc_id < 100").collect()}
         assert found == {i: {"gpl-3"} for i in range(copies)}
+
+
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [{n.label for n in r.notices} for r in license_notices(docs).orderBy("doc_id").collect()]
+
+
+def test_notices_wrapped_over_two_lines(spark):
+    assert labels(spark, [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+    ]) == [{"bsd"}, {"mpl-2"}]
