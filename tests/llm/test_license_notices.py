@@ -21,7 +21,7 @@ def brute_force(text, threshold=0.8):
         before = max((t.index(word) for _, t, _ in own), default=0) + SPARE_WORDS
         after = max((len(t) - t.index(word) for _, t, _ in own), default=0) + SPARE_WORDS
         block = set(found[max(0, n - before) : n + after])
-        overlap = [(len(block & set(t)), label, len(set(t))) for label, t, names in own]
+        overlap = [(len(block & set(t)), label, len(set(t))) for label, t, names in own if set(names) <= block]
         overlap = [o for o in overlap if o[0] >= threshold * o[2]]
         notices |= {(n, label, o / size) for o, label, size in overlap if o == max(overlap)[0]}
     return len(found), places, notices
@@ -69,3 +69,10 @@ def test_notices_wrapped_over_two_lines(spark):
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
         "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
     ]) == [{"bsd"}, {"mpl-2"}]
+
+
+def test_a_label_needs_the_words_that_name_the_license(spark):
+    assert labels(spark, [
+        "Licensed under the Apache License", "Licensed under the BSD license", "licensed under the GNU General Public License",
+        "Licensed under the MIT license or the Apache License, Version 2.0", "Licensed under the license of the shop",
+    ]) == [{"apache"}, {"bsd"}, {"gpl"}, {"mit", "apache-2"}, set()]

@@ -3,7 +3,7 @@
 Each template has a word that names its license. Around every such word of a
 text lies a block a little longer than the template, whether or not lines end
 in it. A block matches a template when it holds at least ``threshold`` of the
-template's distinct words. Only words that templates use matter for that, so
+template's distinct words, and all that name the license. Only words that templates use matter for that, so
 each block is reduced to them first. The words are ordered from rare to
 frequent over all blocks, and three exact filters keep the join small:
 
@@ -38,6 +38,10 @@ TEMPLATES = (
     ("gpl-2", "licensed under the gnu general public license version 2", "gnu 2"),
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution"),
+    ("apache", "licensed under the apache license", "apache"),
+    ("gpl", "licensed under the gnu general public license", "gnu"),
+    ("mpl", "licensed under the mozilla public license", "mozilla"),
+    ("bsd", "licensed under the bsd license", "bsd"),
 )
 SPARE_WORDS = 4  # how many words a block reaches further than its template on each side
 # Phrases whose words, standing one after the other, name a license outright.
@@ -117,8 +121,9 @@ def matching_blocks(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     checked = (
         candidates.join(blocks, ["key", "place"])
-        .join(F.broadcast(wanted.groupBy("template", "label", "needed").agg(F.collect_list("word").alias("template_words"))), "template")
-        .withColumn("overlap", F.size(F.array_intersect("words", "template_words"))).where("overlap >= needed")
+        .join(F.broadcast(wanted.groupBy("template", "label", "needed", "names").agg(F.collect_list("word").alias("template_words"))), "template")
+        .withColumn("overlap", F.size(F.array_intersect("words", "template_words")))
+        .where("overlap >= needed and size(array_except(names, words)) = 0")
     )
     best = F.max("overlap").over(Window.partitionBy("key", "place"))
     return checked.withColumn("best", best).where("overlap = best").select(
