@@ -51,3 +51,16 @@ def test_text_without_function_words_is_dropped(spark):
     }
     docs = spark.createDataFrame([*clean.items(), *junk.items(), ("capitals", clean["en"].upper())], "doc_id string, text string")
     assert {r.doc_id for r in drop_low_quality(docs).collect()} == {*clean, "capitals"}
+
+
+def test_documents_are_measured_once(spark):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(drop_low_quality(docs)).count("split(") <= plan(apply_rules(docs)).count("split(")
+
+
+def test_function_words_are_not_asked_of_other_languages(spark):
+    # made-up text in Finnish
+    text = "Laiva lähti satamasta varhain aamulla ja useimmat matkustajat jäivät kannelle katsomaan kuinka kaupungin valot katosivat hitaasti sumuun heidän takanaan kun aurinko nousi"
+    docs = spark.createDataFrame([(1, text, "fi"), (2, text, "en"), (3, text, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in drop_low_quality(docs).collect()] == [1]

@@ -31,11 +31,13 @@ class Rule:
     measure: str
     low: float | None = None
     high: float | None = None
+    languages: tuple[str, ...] | None = None  # judges only texts in these languages, and texts of unknown language
 
-    def holds(self) -> Column:
+    def holds(self, language: Column) -> Column:
         value = F.col(self.measure)
-        return (value >= self.low if self.low is not None else F.lit(True)) & (
+        inside = (value >= self.low if self.low is not None else F.lit(True)) & (
             value <= self.high if self.high is not None else F.lit(True))
+        return inside if self.languages is None else inside | ~F.coalesce(language.isin(*self.languages), F.lit(True))
 
 
 RULES = (
@@ -44,7 +46,8 @@ RULES = (
     Rule("mean_word_length", low=2, high=15),
     Rule("symbol_ratio", high=0.3),
     Rule("repeated_line_ratio", high=0.5),
-    Rule("stop_word_ratio", low=0.04),  # prose of the four languages has about 0.2, made-up words next to none
+    # Prose of the four languages has about 0.2, made-up words next to none.
+    Rule("stop_word_ratio", low=0.04, languages=("en", "de", "fr", "es")),
 )
 
 
@@ -109,25 +112,32 @@ def measure(docs: DataFrame) -> DataFrame:
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """row (the document as given), measures, and passes: whether every rule holds.
 
-    A document without words fails by its length. STOP_WORDS covers four
-    languages; texts in others need a rule set without ``stop_word_ratio``. Nulls, repeated rows and
+    A document without words fails by its length. A rule for certain languages
+    passes texts that the column ``lang`` places in another one; where there is
+    no such column, or no value, it judges them. Nulls, repeated rows and
     repeated ids need no care: each row is judged by its own text alone.
     """
     measured = measure(docs).select("row", "measures", "measures.*")
+    language = F.col("row.lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     passes = F.lit(True)
     for rule in rules:
-        passes = passes & rule.holds()
+        passes = passes & rule.holds(language)
     return measured.select("row", "measures", passes.alias("passes"))
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    return apply_rules(docs).where("passes").select("row.*")
+    """The documents that pass every rule, with their own columns.
+
+    Each document is measured once: a plain filter on ``passes`` would be moved
+    below the measures and repeat their expressions for every rule.
+    """
+    kept = F.when(F.col("passes"), F.array("row"))
+    return apply_rules(docs).select(F.explode(kept).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and verdict for each document of the documents table."""
-    judged = apply_rules(read_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = apply_rules(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("row.doc_id", "measures.*", "passes").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
