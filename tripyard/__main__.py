@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--tz", default="UTC", help="time zone for dates (default UTC)")
     refresh.add_argument("--format", default="parquet", choices=["parquet", "json"],
                          help="parquet: <feed>.parquet files; json: one folder of JSON files per feed")
+    refresh.add_argument("--keep-broken-lines", action="store_true",
+                         help="set broken lines of JSON Lines files aside in the table broken_lines instead of failing")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job", choices=job_names())
     run.add_argument("feeds")
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
     if args.command == "refresh":
-        feeds = Feeds(spark, args.feeds, fmt=args.format)
+        feeds = Feeds(spark, args.feeds, fmt=args.format, keep_broken_lines=args.keep_broken_lines)
         refresh_warehouse(spark, feeds, args.warehouse, args.tz).show(truncate=False)
     else:
         result = getattr(jobs, args.job)(spark, args.feeds, warehouse_root=args.warehouse, tz=args.tz)

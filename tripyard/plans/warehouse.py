@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tripyard.functions.times import local_date
 from tripyard.operators.keys import stored_keys
 from tripyard.plans import gold, gps, silver
+from tripyard.plans.erasure import REQUESTS, without_erased
 from tripyard.session import saved
 from tripyard.sources.feeds import Feeds
 from tripyard.sources.table_store import TableStore
@@ -180,8 +181,10 @@ def refresh_warehouse(
     cleaned batch into their stored version and never lose a row, so each is the
     registry of its own keys. The facts are rebuilt, so their keys are kept in
     the tables ride_keys and payment_keys. No surrogate key ever moves, and a
-    rerun on the same inputs changes nothing. The rejects table and the
-    unmatched-row reports are written beside the tables. Returns one row per
+    rerun on the same inputs changes nothing. Personal data of riders who had it
+    erased (``tripyard.plans.erasure``) stays out. The rejects table and the
+    unmatched-row reports are written beside the tables, as are broken lines of
+    JSON feeds that keep them. Returns one row per
     table with its row count.
     """
     store = TableStore(spark, warehouse_root)
@@ -211,9 +214,11 @@ def refresh_warehouse(
                        for b in builds]
             return [f.result() for f in futures]
 
+    if feeds.keep_broken_lines:
+        publish("broken_lines", feeds.broken_lines(silver.REJECT_RULES))
     _, users, drivers, vehicles, rides, payments = level(
         ("rejected_rows", lambda: wh.rejected_rows),
-        ("clean_users", lambda: wh.clean_users),
+        ("clean_users", lambda: without_erased(wh.clean_users, store.read(REQUESTS))),
         ("clean_drivers", lambda: wh.clean_drivers),
         ("clean_vehicles", lambda: wh.clean_vehicles),
         ("clean_rides", lambda: wh.clean_rides),

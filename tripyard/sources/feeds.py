@@ -8,9 +8,12 @@ still has a ``fare`` column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 
@@ -74,28 +77,50 @@ class Feeds:
 
     ``fmt="parquet"``: ``<folder>/<feed>.parquet`` per feed. ``fmt="json"``:
     JSON files (arrays, lone objects or JSON Lines) under ``<folder>/<feed>/``,
-    or under the folder that ``json_folders`` names for a feed.
+    or under the folder that ``json_folders`` names for a feed. Broken JSON
+    fails the load; with ``keep_broken_lines`` broken lines of JSON Lines files
+    are left out of the feeds and listed by ``broken_lines`` instead.
     """
 
     spark: SparkSession
     folder: str
     fmt: str = "parquet"
     json_folders: dict[str, str] = field(default_factory=dict)
+    keep_broken_lines: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             if self.fmt == "json":
-                from tripyard.sources.json_feeds import read_json_feed
-
-                path = self.json_folders.get(name, f"{self.folder.rstrip('/')}/{name}")
-                self._cache[name] = read_json_feed(self.spark, path, FEED_SCHEMAS[name])
+                self._cache[name] = self._read_json(name)
             elif self.fmt == "parquet":
                 self._cache[name] = read_feed(self.spark, self.folder, name)
             else:
                 raise ValueError(f"unknown feed format {self.fmt!r}")
         return self._cache[name]
 
+    def _read_json(self, name: str) -> DataFrame:
+        from tripyard.sources.json_feeds import read_json_feed
+
+        if self.keep_broken_lines:
+            return self._recovered(name).where("broken_line is null").select(*FEED_SCHEMAS[name].names)
+        return read_json_feed(self.spark, self._json_folder(name), FEED_SCHEMAS[name])
+
+    def _json_folder(self, name: str) -> str:
+        return self.json_folders.get(name, f"{self.folder.rstrip('/')}/{name}")
+
+    def _recovered(self, name: str) -> DataFrame:
+        from tripyard.sources.json_recovery import recover_json_feed
+
+        return recover_json_feed(self.spark, self._json_folder(name), FEED_SCHEMAS[name])
+
+    def broken_lines(self, names: Iterable[str]) -> DataFrame:
+        """Broken lines of the feeds ``names``: feed, file and the text of the line."""
+        parts = [
+            self._recovered(name).where("broken_line is not null").select(F.lit(name).alias("feed"), "file", "broken_line")
+            for name in names]
+        return reduce(DataFrame.unionByName, parts)
+
     @property
     def ride_events(self) -> DataFrame:
         return self["ride_events"]

@@ -24,6 +24,9 @@ _MARKER = "_SUCCESS"
 
 
 class TableStore:
+    # Versions written by this Python process, in any store over any folder.
+    _process_versions: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -61,14 +64,29 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def _write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str) -> None:
         out = self._fs().create(self._path(path), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
-    def _read_text(self, path: str) -> str | None:
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a file that readers see either whole or not at all."""
+        self.write_text(f"{path}.writing", text)
+        if not self._fs().rename(self._path(f"{path}.writing"), self._path(path)):
+            raise FileExistsError(path)
+
+    def names(self, folder: str) -> list[str]:
+        """Names of what lies in ``folder``; none if it doesn't exist."""
+        fs = self._fs()
+        return [s.getPath().getName() for s in fs.listStatus(self._path(folder))] if fs.exists(self._path(folder)) else []
+
+    def delete_folder(self, path: str) -> None:
+        """Delete a folder; only for folders that the caller has written itself."""
+        self._fs().delete(self._path(path), True)
+
+    def read_text(self, path: str) -> str | None:
         fs = self._fs()
         p = self._path(path)
         if not fs.exists(p):
@@ -86,7 +104,7 @@ class TableStore:
             stream.close()
 
     def _read_version(self, path: str) -> DataFrame:
-        saved = self._read_text(f"{path}.schema.json")
+        saved = self.read_text(f"{path}.schema.json")
         if saved is None:
             return self.spark.read.parquet(path)
         schema = StructType.fromJson(json.loads(saved))
@@ -102,12 +120,13 @@ class TableStore:
         versions = self._versions(name)
         nxt = (versions[-1][0] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:06d}"
-        self._write_text(f"{path}.schema.json", df.schema.json())
+        self.write_text(f"{path}.schema.json", df.schema.json())
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._written.setdefault(name, []).append(path)
+        self._process_versions.add(path)
         return self._read_version(path)
 
     def drop_own_older_versions(self, name: str, keep: int = 2) -> None:
@@ -122,3 +141,17 @@ class TableStore:
             fs.delete(self._path(path), True)
             fs.delete(self._path(f"{path}.schema.json"), False)
         self._written[name] = own[-keep:] if keep > 0 else []
+
+    def delete_older_versions(self, name: str) -> list[str]:
+        """Delete all versions of ``name`` but the current one, if this process wrote them; return the folders of the others."""
+        current, remaining = self.current_path(name), []
+        for number, _ in self._versions(name):
+            path = f"{self.table_dir(name)}/v{number:06d}"
+            if path == current:
+                continue
+            if path in self._process_versions:
+                self.delete_folder(path)
+                self._fs().delete(self._path(f"{path}.schema.json"), False)
+            else:
+                remaining.append(path)
+        return remaining

@@ -17,6 +17,7 @@ from tripyard.operators.dedup import ascending
 from tripyard.operators.keys import register_keys
 from tripyard.operators.star import broadcast_if_small
 from tripyard.plans import gps, silver
+from tripyard.plans.erasure import REQUESTS, without_erased
 from tripyard.sources.table_store import TableStore
 from tripyard.streaming.maintained import merge_keep_one, publish, run_available, touched_keys, write_rejects
 
@@ -189,6 +190,7 @@ def maintain_user_dimension(stream: DataFrame, root: str, checkpoint: str) -> Da
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_rejects(store, batch_id, silver.rejects(batch, "raw_users", rule))
         fresh = silver.accepted(batch, rule).withColumn("__version", parse_instant("updated_at"))
+        fresh = without_erased(fresh, store.read(REQUESTS))
         state = merge_keep_one(store, "user_versions", fresh, ["user_id"], _user_order())
         registry = store.read("user_keys")
         added = register_keys(registry, fresh, ["user_id"], "user_sk")
