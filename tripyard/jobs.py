@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.plans import drivers, estimates, gps, history, models, payments, quality, riders, rides, silver
+from tripyard.plans.ride_mart import TABLE as RIDE_MART, refresh_ride_mart
 from tripyard.plans.warehouse import Warehouse
+from tripyard.session import new_folder
 
 
 def _wh(spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC") -> Warehouse:
@@ -547,3 +549,11 @@ def rider_segments(
 ) -> DataFrame:
     """Riders scored one to five by recency, frequency and spend."""
     return riders.rider_segments(_wh(spark, folder, warehouse_root, tz).clean_rides)
+
+
+def ride_mart(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """One wide row per ride, stored by pickup date under the warehouse folder (without one, in a temporary folder)."""
+    root = f"{warehouse_root.rstrip('/')}/marts" if warehouse_root else new_folder(spark, "marts")
+    return refresh_ride_mart(_wh(spark, folder, warehouse_root, tz), root).read(RIDE_MART)

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -70,3 +73,10 @@ def saved(df: DataFrame, label: str = "saved") -> DataFrame:
     path = f"{new_folder(spark, label)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *calls: Callable[[], object]) -> list:
+    """Results of independent ``calls``, each run in a thread so that Spark works on their jobs at the same time."""
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
+        # Threads inherit the caller's job group, so cancelling it stops them all.
+        return [future.result() for future in [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]]

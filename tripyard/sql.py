@@ -7,9 +7,9 @@ so that tests can compare the Spark result with it on small tables.
 
 from __future__ import annotations
 
-from tripyard.plans import drivers, gold, gps, history, payments, quality, riders, rides, silver
+from tripyard.plans import drivers, gold, gps, history, payments, quality, ride_mart, riders, rides, silver
 
-_MODULES = (silver, gold, rides, riders, payments, quality, history, drivers, gps)
+_MODULES = (silver, gold, rides, riders, payments, quality, history, drivers, gps, ride_mart)
 
 
 def reference_sql() -> dict[str, str]:
