@@ -12,10 +12,14 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder of each table that ``saved`` wrote and that is still in use.
+_saved_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
@@ -67,12 +71,21 @@ def saved(df: DataFrame, label: str = "saved") -> DataFrame:
 
     Columnar and compressed, so wide intermediate rows take less disk than in
     a checkpoint, and later steps read only the columns they need. Partition
-    boundaries are not kept. Deleted when the application ends.
+    boundaries are not kept. Deleted when the application ends, or by ``discard``.
     """
     spark = df.sparkSession
-    path = f"{new_folder(spark, label)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_folder(spark, label)
+    df.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _saved_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables made by ``saved``, once all that was built from them is saved itself."""
+    for table in tables:
+        target = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_saved_folders.pop(table))
+        target.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def side_by_side(spark: SparkSession, *calls: Callable[[], object]) -> list:
