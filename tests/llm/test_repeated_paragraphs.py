@@ -3,6 +3,7 @@
 import random
 
 from tripyard.llm.repeated_paragraphs import drop_repeated_paragraphs, repeated_paragraphs
+from tripyard.llm.shared_passages import shared_passages
 
 
 def made_up_words(rng, n):
@@ -62,3 +63,29 @@ def test_passages_inside_lines_are_cut_whole(spark):
     assert sorted((r.doc_id, r.first_doc_id, r.removed) for r in found) == [(i, i - i % 2, i % 2 == 1) for i in range(80)]
     assert all(len({r.cluster for r in found if r.doc_id // 2 == p}) == 1 for p in range(40))
     assert {r.doc_id: r.text.split() for r in drop_repeated_paragraphs(docs).collect()} == plain
+
+
+def test_passages_of_hot_grams_and_ranges(spark, monkeypatch):
+    """Every byte that a plain search finds repeated is covered, with ranges so small that equal anchors fall into several."""
+    rng = random.Random(8)
+    hot, other = made_up_words(rng, 45), made_up_words(rng, 45)
+    rows = []
+    for i in range(60):
+        own = made_up_words(rng, 30)
+        rows.append((i, " ".join([*own[:15], *hot, *own[15:], *(other if i % 3 == 0 else []), *own[:3]])))
+    rows.append((-5, " ".join([*hot, *hot, *hot])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "repartitionByRange", lambda df, *order, _old=type(docs).repartitionByRange: _old(df, 12, *order))
+    found = shared_passages(docs, 150).collect()
+    texts = {i: t.encode() for i, t in rows}
+    for r in found:
+        firsts = [f for f in found if not f.removed and f.cluster == r.cluster]
+        assert texts[r.doc_id][r.start : r.end].split() in [texts[f.doc_id][f.start : f.end].split() for f in firsts]
+        assert {f.doc_id for f in firsts} == {r.first_doc_id}
+    for i, text in texts.items():
+        covered = bytearray(text)
+        for r in found:
+            if r.doc_id == i and r.removed:
+                covered[r.start : r.end] = b"\x00" * (r.end - r.start)
+        left = bytes(covered).decode(errors="ignore")
+        assert (" ".join(hot) in left) == (i == -5) and (" ".join(other) in left) == (i == 0)

@@ -5,12 +5,9 @@ the number of bands tuned to the wanted recall, an exact Jaccard check of the
 colliding paragraphs, and connected components; of each component the earliest
 paragraph stays and the others are removed.
 
-A passage pasted into the middle of a line is no paragraph of its own. It is
-found by anchors: of every eight neighbouring runs of eight words the one with
-the smallest hash, so that any 15 words two places share hold a common anchor.
-From the anchors each match is followed word by word to both its ends. What is
-shared counts only from ``min_bytes`` on, so that phrases everyone uses are
-left alone.
+A passage pasted into the middle of a line is no paragraph of its own; see
+``shared_passages``. What is shared counts only from ``min_bytes`` on, so that
+phrases everyone uses are left alone.
 """
 
 from __future__ import annotations
@@ -19,16 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.inputs import read_table
 from tripyard.llm.near_copies import near_copy_components
-from tripyard.llm.word_sets import mix, row_blocks, sequence_hasher, utf8_bytes, word_hashes
+from tripyard.llm.shared_passages import shared_passages
+from tripyard.llm.word_sets import mix, row_blocks, utf8_bytes, word_hashes
 from tripyard.session import saved
 
 SHINGLE_WORDS, PERCENT, BAND_ROWS = 5, 80, 2
-_GRAM_WORDS = _WINDOW_GRAMS = 8  # a window no longer than a gram never reaches from one text into the next
 
 
 def _paragraph_batches(min_words: int):
@@ -59,92 +56,6 @@ def _paragraph_batches(min_words: int):
     return run
 
 
-def _grams(block: np.ndarray, cuts: np.ndarray):
-    """(hash of the gram at each word, whether it lies within one text, byte position of each word, first word of each text)."""
-    words, position, firsts = word_hashes(block, cuts)
-    at = np.arange(len(words))
-    whole = at + _GRAM_WORDS <= np.repeat(firsts[1:], np.diff(firsts))
-    return sequence_hasher(words)(at, np.minimum(at + _GRAM_WORDS, len(words))), whole, position, firsts
-
-
-def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) -> gram, doc_id and word (counted from 0) of each anchor."""
-    for batch in batches:
-        data, offsets = utf8_bytes(batch.column(1))
-        ids = np.asarray(batch.column(0))
-        for first, last in row_blocks(offsets):
-            cuts = offsets[first : last + 1] - offsets[first]
-            grams, whole, _, firsts = _grams(data[offsets[first] : offsets[last]], cuts)
-            padded = np.full(len(grams) + _WINDOW_GRAMS - 1, 2**64 - 1, dtype=np.uint64)
-            padded[: len(grams)][whole] = grams[whole]
-            windows = np.flatnonzero(whole)
-            lowest = np.lib.stride_tricks.sliding_window_view(padded, _WINDOW_GRAMS)[windows].argmin(axis=1)
-            chosen = np.unique(windows + lowest)
-            text = np.searchsorted(firsts, chosen, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[chosen].view(np.int64)), pa.array(ids[first + text]), pa.array(chosen - firsts[text])],
-                names=["gram", "doc_id", "word"])
-
-
-def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, anchors) -> gram, doc_id, word, start and end byte of every gram as near to an anchor as a match can reach."""
-    reach = np.arange(1 - _WINDOW_GRAMS, _WINDOW_GRAMS)
-    for batch in batches:
-        data, offsets = utf8_bytes(batch.column(1))
-        ids, lists = np.asarray(batch.column(0)), batch.column(2)
-        anchors, counts = np.asarray(lists.flatten()), np.asarray(lists.value_lengths())
-        row = np.repeat(np.arange(len(ids)), counts)
-        for first, last in row_blocks(offsets):
-            cuts = offsets[first : last + 1] - offsets[first]
-            grams, whole, position, firsts = _grams(data[offsets[first] : offsets[last]], cuts)
-            here = (row >= first) & (row < last)
-            near = np.unique((firsts[row[here] - first] + anchors[here])[:, None] + reach)
-            near = near[(near >= 0) & (near < len(grams))]
-            near = near[whole[near]]
-            text = np.searchsorted(firsts, near, "right") - 1
-            end_byte = np.minimum(np.append(position, cuts[-1])[near + _GRAM_WORDS], cuts[text + 1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(grams[near].view(np.int64)), pa.array(ids[first + text]), pa.array(near - firsts[text]),
-                    pa.array(position[near] - cuts[text]), pa.array(end_byte - cuts[text]),
-                ],
-                names=["gram", "doc_id", "word", "start", "end"])
-
-
-def _row_of_words(*keys: str) -> Column:
-    """A number that words of equal ``keys`` share as long as they follow on each other."""
-    return F.col("word") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("word"))
-
-
-def _passages(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Places of passages that occur twice or more, each to its full length; columns as in ``_marked``."""
-    anchors = texts.mapInArrow(_anchor_batches, "gram long, doc_id long, word long")
-    common = saved(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "anchors")
-    matched = anchors.join(common, "gram").groupBy("doc_id").agg(F.collect_set("word").alias("anchors"))
-    grams = saved(
-        texts.join(matched, "doc_id").select("doc_id", "text", "anchors")
-        .mapInArrow(_gram_batches, "gram long, doc_id long, word long, start long, end long").distinct(),
-        "grams",
-    )
-    place = F.struct("doc_id", "start")
-    firsts = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
-    run = Window.partitionBy("doc_id", "run")
-    shared = saved(
-        grams.join(firsts.drop("places"), "gram").withColumn("run", _row_of_words("doc_id"))
-        .withColumn("bytes", F.max("end").over(run) - F.min("start").over(run)).where(F.col("bytes") >= min_bytes)
-        .select("gram", "doc_id", "word", "start", "end", (place > F.col("first")).alias("removed")),
-        "passages",
-    )
-    # the copies of a passage take the number of the row of words where it stands first
-    owners = shared.where("not removed").select(
-        "gram", F.col("doc_id").alias("first_doc_id"), F.xxhash64("doc_id", _row_of_words("doc_id")).alias("cluster"))
-    return (
-        shared.join(owners, "gram").withColumn("run", _row_of_words("doc_id", "cluster", "removed"))
-        .groupBy("doc_id", "cluster", "first_doc_id", "removed", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .select("doc_id", "start", "end", "cluster", "first_doc_id", "removed")
-    )
-
-
 def _marked(groups: DataFrame, group: str) -> DataFrame:
     """Rows of groups with two or more places: doc_id, start, end, cluster, first_doc_id, removed."""
     place = F.struct("doc_id", "start")
@@ -179,7 +90,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, min_bytes: int = 1
         "paragraph-clusters",
     )
     near = _marked(paragraphs.select("id", "doc_id", "start", "end").distinct().join(shared, "id"), "component")
-    return near.unionByName(_passages(texts, min_bytes))
+    return near.unionByName(shared_passages(texts, min_bytes))
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
