@@ -35,6 +35,14 @@ def test_round_trip_and_same_bytes(spark, scratch_dir):
         assert got[i] == (len(payload), payload_digest(payload), *kind)
 
 
+def test_hashed_page_ids(spark, scratch_dir):
+    ids = [-(2**63), 2**63 - 1, 0, 5, None]
+    pages = spark.createDataFrame([(i, "http://example.com/", f"<p>{i}</p>") for i in ids], "page_id long, url string, html string")
+    write_archives(pages, f"file://{scratch_dir}", pages_per_shard=2)
+    found = read_archives(spark, f"file://{scratch_dir}")
+    assert {r.page_id for r in found.collect()} == set(ids)
+
+
 def test_other_tools_can_read_the_files(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://example.com/", "<p>hello</p>")], "page_id long, url string, html string")
     name = write_archives(pages, f"file://{scratch_dir}").first().file

@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing.
 
-Every run of five words gets a hash, and of every eight neighbouring hashes
-the smallest is chosen, the rightmost one of equals. Any passage of at least
-12 words that two texts share therefore puts a common hash into both
-fingerprints, and the position kept with each hash tells where it lies.
+Every run of three words gets a hash, and of every two neighbouring hashes the
+smaller is chosen, the right one of equals. Any four words in a row that two
+texts share therefore put a common hash into both fingerprints, which makes
+texts of a few words comparable too, and the position kept with each hash
+tells where it lies.
 
 A hash and its position are packed into one long, hash first and position
 counted backwards, so that the plain minimum follows the rule for ties.
@@ -14,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.llm.id_ranges import range_number
 from tripyard.llm.inputs import read_table
 
-GRAM_WORDS, WINDOW_GRAMS = 5, 8
 _POSITION_BITS = 30
 _LAST_POSITION = (1 << _POSITION_BITS) - 1
 _SPACES = " \t\n\x0b\x0c\r"
@@ -31,7 +32,7 @@ def _zip_later(values: Column, other: Column, apart: int, combine) -> Column:
 def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the chosen (hash, position) pairs of column ``text`` as packed longs, in order of position.
 
-    A text of one to four words has one hash over all of them; a text without
+    A text of one or two words has one hash over all of them; a text without
     words, or null, has an empty fingerprint.
     """
     combine = lambda a, b: F.xxhash64(a, b)
@@ -39,14 +40,12 @@ def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     texts = texts.withColumn("__one", F.transform(words, lambda w: F.xxhash64(w)))
     texts = texts.withColumn("__gram", _zip_later(F.col("__one"), F.col("__one"), 1, combine))
-    texts = texts.withColumn("__gram", _zip_later(F.col("__gram"), F.col("__gram"), 2, combine))
-    texts = texts.withColumn("__gram", _zip_later(F.col("__gram"), F.col("__one"), 4, combine))
+    texts = texts.withColumn("__gram", _zip_later(F.col("__gram"), F.col("__one"), 2, combine))
     grams = F.when((F.size("__gram") == 0) & (F.size("__one") > 0), F.array(F.xxhash64("__one"))).otherwise(F.col("__gram"))
     texts = texts.withColumn("__gram", F.transform(grams, lambda h, i: F.shiftleft(
         F.shiftrightunsigned(h, _POSITION_BITS + 1), _POSITION_BITS) + (F.lit(_LAST_POSITION) - i)))
     texts = texts.withColumn("__low", F.col("__gram"))
-    for apart in (1, 2, 4):
-        texts = texts.withColumn("__low", _zip_later(F.col("__low"), F.col("__low"), apart, lambda a, b: F.least(a, b)))
+    texts = texts.withColumn("__low", _zip_later(F.col("__low"), F.col("__low"), 1, lambda a, b: F.least(a, b)))
     chosen = F.when((F.size("__low") == 0) & (F.size("__gram") > 0), F.array(F.array_min("__gram"))).otherwise(
         F.array_distinct("__low"))
     return texts.withColumn(name, chosen).drop("__one", "__gram", "__low")
@@ -76,10 +75,7 @@ def with_next_document(docs: DataFrame, rows_per_bucket: int = 2_000) -> DataFra
     each range is also given to the range before it. Equal doc_ids are ordered
     by a hash of their text. Rows without a doc_id come before all others.
     """
-    low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    buckets = max(1, -(-count // rows_per_bucket))
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // buckets))
-    bucket = F.coalesce(F.expr(f"(doc_id - {low or 0}) div {width}"), F.lit(-1)).cast("long")
+    bucket = range_number(docs, "doc_id", rows_per_bucket)
     placed = docs.select("doc_id", "text", F.xxhash64("text").alias("order"), bucket.alias("bucket"))
 
     place = F.struct("doc_id", "order")
@@ -107,11 +103,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     text, length = F.coalesce("text", F.lit("")), F.length(F.coalesce("text", F.lit("")))
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring(text, F.lit(1), length - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    docs = docs.select("doc_id", length.cast("long").alias("n_chars"), "hashes", "next_hashes", edited.alias("edited"))
+    docs = docs.select("doc_id", length.cast("long").alias("n_chars"), "hashes", "next_hashes",
+                       positions(F.col("fingerprint")).alias("positions"), edited.alias("edited"))
     docs = docs.withColumn("edited_sha256", F.sha2(F.encode("edited", "UTF-8"), 256))
     docs = with_fingerprint(docs, "edited", "edited_fingerprint").withColumn("edited_hashes", hashes(F.col("edited_fingerprint")))
     digest = lambda column: F.md5(F.array_join(F.col(column).cast("array<string>"), " ").cast("binary"))
     return docs.select(
         "doc_id", "n_chars", "edited_sha256", digest("hashes").alias("fingerprint"),
         digest("edited_hashes").alias("edited_fingerprint"), likeness("hashes", "edited_hashes").alias("near_edited"),
-        likeness("hashes", "next_hashes").alias("near_next"))
+        likeness("hashes", "next_hashes").alias("near_next"), "positions")

@@ -26,6 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.id_ranges import range_number
 from tripyard.llm.inputs import read_table
 from tripyard.session import new_folder, saved
 
@@ -130,10 +131,7 @@ def write_archives(
     Pages with equal payloads refer to the one with the largest page_id. A null
     html is an empty payload. Pages without a page_id go to the first shard.
     """
-    low, high, count = pages.agg(F.min("page_id"), F.max("page_id"), F.count(F.lit(1))).first()
-    shards = max(1, -(-count // pages_per_shard))
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // shards))
-    shard = F.coalesce(F.expr(f"(page_id - {low or 0}) div {width}"), F.lit(0)).cast("int").alias("shard")
+    shard = F.greatest(range_number(pages, "page_id", pages_per_shard), F.lit(0)).cast("int").alias("shard")
 
     digests = saved(pages.select("page_id", "html").mapInArrow(_digest_batches, "page_id long, digest string, size long"), "digests")
     kept = saved(
@@ -193,8 +191,9 @@ def _read_batches(root: str):
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of the archives that the manifest under ``root`` lists; broken records are errors."""
-    files = spark.read.parquet(f"{root}/{_MANIFEST}").select("file").repartition("file")
-    return files.mapInArrow(
+    files = spark.read.parquet(f"{root}/{_MANIFEST}").select("file")
+    # With a number given, adaptive execution leaves the files in tasks of their own.
+    return files.repartition(max(1, files.count())).mapInArrow(
         _read_batches(root), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
