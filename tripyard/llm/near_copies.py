@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.word_sets import mix, text_shingle_sets
 from tripyard.operators.components import connected_components
-from tripyard.session import saved
+from tripyard.session import discard, saved
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -215,13 +215,16 @@ def _remaining_links(
     # Linked if and only if |A xor B| * (100 + percent) <= (100 - percent) * (|A| + |B|).
     apart = F.col("a_apart") + F.col("b_apart")
     needed = F.ceil((apart - (100 - percent) * (F.col("a_n") + F.col("b_n")) / F.lit(100 + percent)) / 2 - 1e-9)
-    return (
+    links = (
         one.join(other, ["leader", "shingle"])
         .where("a_id < b_id and a_component != b_component")
         .where((F.col("a_rank") <= F.size("a_shared") - needed) & (F.col("b_rank") <= F.size("b_shared") - needed))
         .where(F.size(F.array_intersect("a_shared", "b_shared")) >= needed)
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     )
+    links = saved(links, "more-links")
+    discard(differences, able)
+    return links
 
 
 def near_copy_components(
@@ -266,7 +269,8 @@ def near_copy_components(
     links = saved(_verified(pairs, texts, shingle_words, percent), "links")
     component = _components(links)
 
-    more = saved(_remaining_links(members, leaders, component, texts, shingle_words, percent), "more-links")
+    more = _remaining_links(members, leaders, component, texts, shingle_words, percent)
+    discard(shared, members, texts, leaders, pairs)
     if not more.isEmpty():
         component = _components(links.unionByName(more))
 
