@@ -3,22 +3,23 @@
 A string of ``length`` bytes counts as repeated where it also starts earlier:
 in a document with a smaller id, or earlier in the same one. Instead of every
 suffix, only suffixes at anchors are sorted. The anchor of a ``length``-byte
-string is the place of its smallest 32-byte gram (by hash, leftmost of equals),
+string is the place of its smallest 12-byte gram (by hash, leftmost of equals),
 which depends on nothing but the string itself, so equal strings have the same
-anchor. Neighbouring strings mostly share an anchor; together they form a
-segment, about one per 35 bytes of text.
-
-1. Each segment becomes one row led by the fingerprints of its anchor gram and
-   of its whole content. Sampled splitters range-partition the rows by these
-   leading tokens, place included, so a passage that very many documents hold
-   is spread over several buckets, and each bucket is sorted locally.
+anchor at the same distance. Neighbouring strings that share an anchor, and lie
+in the same half of the possible distances, form a segment. All strings of such
+a half have over ``length`` / 2 bytes around the anchor in common: their core.
+
+1. Each segment becomes one row led by the fingerprints of its core and of its
+   whole content. Splitters taken from a sample range-partition the rows by
+   these leading tokens, place included, so a passage that very many documents
+   hold is spread over several buckets, and each bucket is sorted locally.
 2. Neighbours in a bucket are compared. A segment equal to the one before it
-   is repeated as a whole. Segments that share an anchor gram but differ
-   (the edges of a passage, edited copies), and runs that touch the boundary
-   of a bucket or batch, are left open.
-3. Open segments fetch the hashes of their single strings from the text and are
-   sorted in the same way by anchor gram. Of equal strings the earliest place
-   stays; strings of grams that touch a boundary are compared across all of them.
+   is repeated as a whole. Segments that share a core but differ (the edges of
+   a passage, edited copies), and runs that touch the boundary of a bucket or
+   batch, are left open.
+3. Open segments fetch their bytes from the text and are sorted in the same way
+   by core. Of equal strings the earliest place stays; strings of cores that
+   touch a boundary are compared across all of them.
 
 Strings are compared by 64-bit hashes.
 """
@@ -37,12 +38,33 @@ from tripyard.llm.inputs import read_table
 from tripyard.llm.word_sets import mix, span_hasher, utf8_bytes
 from tripyard.session import saved
 
-GRAM = 32
+GRAM = 12
 _BLOCK = 1 << 18
 _VALUES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 # A place packs a checksum of the text, the start and the number of strings of a segment into one long.
 _COUNT_BITS, _START_BITS, _CHECKSUM_MASK = 7, 31, (1 << 25) - 1
 _NO_ID = -(2**63)
+_SAMPLED_PER_BUCKET = 100
+_BUCKET_BYTES = 1 << 22
+
+
+def _sort_keys(*columns: np.ndarray) -> np.ndarray:
+    """One byte string per row that sorts as the signed 64-bit ``columns`` do, the first one leading."""
+    unsigned = np.stack([np.asarray(c, dtype=np.int64).view(np.uint64) ^ np.uint64(1 << 63) for c in columns], axis=1)
+    return unsigned.astype(">u8").view(f"S{8 * len(columns)}").ravel()
+
+
+def _splitters(sample: DataFrame, buckets: int) -> np.ndarray:
+    """Sort keys that cut the rows ``sample`` was drawn from into about ``buckets`` even ranges."""
+    columns = sample.toPandas()
+    if not len(columns):
+        return np.zeros(0, dtype="S8")
+    keys = np.sort(_sort_keys(*(columns[name].to_numpy() for name in columns)))
+    return np.unique(keys[len(keys) * np.arange(1, buckets) // buckets])
+
+
+def _buckets(splitters: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    return pa.array(np.searchsorted(splitters, _sort_keys(*columns), "right").astype(np.int32))
 
 
 def _anchors(data: np.ndarray, strings: int, length: int) -> tuple[np.ndarray, object]:
@@ -59,8 +81,10 @@ def _anchors(data: np.ndarray, strings: int, length: int) -> tuple[np.ndarray, o
     return (smallest[:strings] & np.uint64(0xFFFFFFFF)).astype(np.int64), hashes
 
 
-def _segment_batches(length: int):
-    """(id, text) -> anchor gram, content, id and place of every segment."""
+def _segment_batches(length: int, splitters: np.ndarray, one_of: int = 1):
+    """(id, text) -> bucket, core, content, id and place of every segment, or of one in ``one_of``, picked by hash."""
+    distances = length - GRAM + 1
+    half = -(-distances // 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,13 +100,15 @@ def _segment_batches(length: int):
                 for end in offsets[np.searchsorted(offsets, low, "right") : np.searchsorted(offsets, low + len(block))]:
                     inside[max(0, end - low - length + 1) : end - low] = False
                 anchor, hashes = _anchors(block, strings, length)
+                far = anchor - np.arange(strings) >= half
+                changes = (anchor[1:] != anchor[:-1]) | (far[1:] != far[:-1])
                 new = inside.copy()
-                new[1:] &= (anchor[1:] != anchor[:-1]) | ~inside[:-1]
+                new[1:] &= changes | ~inside[:-1]
                 starts = np.flatnonzero(new)
                 if not len(starts):
                     continue
                 last = inside.copy()
-                last[:-1] &= (anchor[1:] != anchor[:-1]) | ~inside[1:]
+                last[:-1] &= changes | ~inside[1:]
                 ends = np.flatnonzero(last)
                 text = np.searchsorted(offsets, starts + low, "right") - 1
                 place = (
@@ -90,98 +116,102 @@ def _segment_batches(length: int):
                     | (starts + low - offsets[text]) << _COUNT_BITS
                     | (ends - starts)
                 )
+                # From where the last string of the half starts to where its first one ends.
+                core_starts = anchor[starts] - np.where(far[starts], half, 0)
+                core_ends = anchor[starts] - np.where(far[starts], distances, half) + 1 + length
+                columns = [
+                    hashes(core_starts, core_ends).view(np.int64), hashes(starts, ends + length).view(np.int64), ids[text], place,
+                ]
+                if one_of > 1:
+                    picked = mix((place ^ columns[0]).view(np.uint64)) % np.uint64(one_of) == 0
+                    columns = [c[picked] for c in columns]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array((hashes(anchor[starts], anchor[starts] + GRAM) >> np.uint64(33)).astype(np.int32)),
-                        pa.array(hashes(starts, ends + length).view(np.int64)),
-                        pa.array(ids[text]),
-                        pa.array(place),
-                    ],
-                    names=["gram", "content", "id", "place"],
-                )
+                    [_buckets(splitters, *columns), *map(pa.array, columns)], names=["bucket", "core", "content", "id", "place"])
 
     return run
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted segments -> those repeated as a whole, without a gram, and those to compare string by string."""
+    """Sorted segments -> those repeated as a whole, without a core, and those to compare string by string."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        gram, content, ids, place = (np.asarray(c) for c in batch.columns)
-        new_gram = np.append(True, gram[1:] != gram[:-1])
-        new = new_gram | np.append(True, content[1:] != content[:-1])
+        core, content, ids, place = (np.asarray(c) for c in batch.columns[1:])
+        new_core = np.append(True, core[1:] != core[:-1])
+        new = new_core | np.append(True, content[1:] != content[:-1])
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         repeated = (ids != ids[first]) | (place != place[first])
-        run = np.cumsum(new_gram) - 1
+        run = np.cumsum(new_core) - 1
         kinds = np.bincount(run[new])
         kinds[[0, -1]] = 2  # these runs may go on beyond the batch
         picked = repeated | (new & (kinds[run] > 1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[picked]), pa.array(place[picked]), pa.array(gram[picked], mask=repeated[picked])],
-            names=["id", "place", "gram"],
+            [pa.array(ids[picked]), pa.array(place[picked]), pa.array(core[picked], mask=repeated[picked])],
+            names=["id", "place", "core"],
         )
 
 
-def _string_batches(length: int):
-    """(id, text, open segments) -> anchor gram, id, place and the hashes of all strings of each segment."""
+def _open_batches(length: int, splitters: np.ndarray):
+    """(id, text, open segments) -> bucket, core, id, place and the bytes of each segment."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, segments in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer(text.encode(), dtype=np.uint8)
-                places, grams = np.array(sorted({(s["place"], s["gram"]) for s in segments}), dtype=np.int64).T
-                begin = places >> _COUNT_BITS & ((1 << _START_BITS) - 1)
-                for low in range(0, len(data), _BLOCK):
-                    here = (begin >= low) & (begin < low + _BLOCK)
-                    if not here.any():
-                        continue
-                    counts = (places[here] & ((1 << _COUNT_BITS) - 1)) + 1
-                    ends = np.cumsum(counts)
-                    starts = np.repeat(begin[here] - low - ends + counts, counts) + np.arange(ends[-1])
-                    hashes = span_hasher(data[low : low + _BLOCK + 2 * length], _VALUES)(starts, starts + length)
+                data = text.encode()
+                segments = sorted({(s["place"], s["core"]) for s in segments})
+                for low in range(0, len(segments), _BLOCK):
+                    place, core = np.array(segments[low : low + _BLOCK], dtype=np.int64).T
+                    starts = place >> _COUNT_BITS & ((1 << _START_BITS) - 1)
+                    ends = starts + (place & ((1 << _COUNT_BITS) - 1)) + length
+                    ids = np.full(len(place), key, dtype=np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(grams[here]), pa.array(np.full(len(counts), key, dtype=np.int64)), pa.array(places[here]),
-                            pa.ListArray.from_arrays(
-                                pa.array(np.append(0, ends).astype(np.int32)), pa.array(hashes.view(np.int64))),
+                            _buckets(splitters, core, ids, place), pa.array(core), pa.array(ids), pa.array(place),
+                            pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
                         ],
-                        names=["gram", "id", "place", "strings"],
+                        names=["bucket", "core", "id", "place", "bytes"],
                     )
 
     return run
 
 
-def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_strings(length: int):
     """Sorted open segments -> runs of repeated strings, and single strings still to compare across boundaries."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        gram, ids, place = (np.asarray(batch.column(i)) for i in range(3))
-        counts = (place & ((1 << _COUNT_BITS) - 1)) + 1
-        strings = np.asarray(batch.column(3).flatten())
-        segment = np.repeat(np.arange(len(place)), counts)
-        offset = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
-        where = (place[segment] >> _COUNT_BITS) + offset
-        order = np.argsort(strings, kind="stable")
-        new = np.append(True, strings[order][1:] != strings[order][:-1])
-        first = np.empty(len(order), dtype=np.int64)
-        first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        repeated = (ids[segment] != ids[segment[first]]) | (where != where[first])
-
-        begins = repeated & ~np.append(False, repeated[:-1] & (segment[1:] == segment[:-1]))
-        at = np.flatnonzero(begins)
-        lengths = np.add.reduceat(repeated.astype(np.int64), at) if len(at) else at
-        edge = ((gram == gram[0]) | (gram == gram[-1]))[segment] & ~repeated
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.append(mix((where[at] ^ ids[segment[at]]).astype(np.uint64)).view(np.int64), strings[edge])),
-                pa.array(np.append(ids[segment[at]], ids[segment[edge]])),
-                pa.array(np.append(where[at] << _COUNT_BITS | (lengths - 1), where[edge] << _COUNT_BITS)),
-                pa.array(np.append(np.zeros(len(at), dtype=bool), np.ones(edge.sum(), dtype=bool))),
-            ],
-            names=["string", "id", "place", "open"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            core, ids, place = (np.asarray(batch.column(i)) for i in (1, 2, 3))
+            counts = (place & ((1 << _COUNT_BITS) - 1)) + 1
+            data = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8)
+            segment = np.repeat(np.arange(len(place)), counts)
+            offset = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+            where = (place[segment] >> _COUNT_BITS) + offset
+            # A segment of n strings has n + length - 1 bytes.
+            starts = np.arange(len(segment)) + segment * (length - 1)
+            strings = span_hasher(data, _VALUES)(starts, starts + length).view(np.int64)
+            order = np.argsort(strings, kind="stable")
+            new = np.append(True, strings[order][1:] != strings[order][:-1])
+            first = np.empty(len(order), dtype=np.int64)
+            first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            repeated = (ids[segment] != ids[segment[first]]) | (where != where[first])
+
+            begins = repeated & ~np.append(False, repeated[:-1] & (segment[1:] == segment[:-1]))
+            at = np.flatnonzero(begins)
+            lengths = np.add.reduceat(repeated.astype(np.int64), at) if len(at) else at
+            edge = ((core == core[0]) | (core == core[-1]))[segment] & ~repeated
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.append(mix((where[at] ^ ids[segment[at]]).astype(np.uint64)).view(np.int64), strings[edge])),
+                    pa.array(np.append(ids[segment[at]], ids[segment[edge]])),
+                    pa.array(np.append(where[at] << _COUNT_BITS | (lengths - 1), where[edge] << _COUNT_BITS)),
+                    pa.array(np.append(np.zeros(len(at), dtype=bool), np.ones(edge.sum(), dtype=bool))),
+                ],
+                names=["string", "id", "place", "open"],
+            )
+
+    return run
 
 
 def _removal_batches(length: int):
@@ -222,39 +252,53 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     sorts before all others. Rows that repeat both doc_id and text are one
     document listed twice and get the same result; different texts under one
     doc_id are ordered by checksum. Other columns of ``docs`` are not used.
-    ``length`` may be 33 to 159.
+    ``length`` may be 13 to 139.
     """
     if not GRAM < length < GRAM + 2**_COUNT_BITS:
         raise ValueError(f"length must be {GRAM + 1} to {GRAM + 2**_COUNT_BITS - 1}")
     texts = docs.select(
         F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    order = ["gram", "content", "id", "place"]
+    long_enough = texts.where(F.octet_length("text") >= length)
+    n_bytes = long_enough.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(most, 1 + n_bytes // _BUCKET_BYTES)
+
+    # One text in 16 is enough to place the splitters, and of its segments only as many as they need.
+    order = ["core", "content", "id", "place"]
+    schema = "bucket int, core long, content long, id long, place long"
+    one_of = max(1, n_bytes // (16 * length // 3 * buckets * _SAMPLED_PER_BUCKET))
+    sample = long_enough.where(F.pmod(F.xxhash64("id"), F.lit(16)) == 0).mapInArrow(
+        _segment_batches(length, np.zeros(0, dtype="S8"), one_of), schema)
+    splitters = _splitters(sample.select(order), buckets)
     compared = saved(
-        texts.where(F.octet_length("text") >= length)
-        .mapInArrow(_segment_batches(length), "gram int, content long, id long, place long")
-        .repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_compare_neighbours, "id long, place long, gram int"),
+        long_enough.mapInArrow(_segment_batches(length, splitters), schema)
+        .repartitionById(buckets, "bucket").sortWithinPartitions(*order)
+        .mapInArrow(_compare_neighbours, "id long, place long, core long"),
         "segments",
     )
 
     # Both joins below take the same shuffle of the texts, so the texts move once.
     keyed = texts.withColumn("checksum", F.crc32("text").bitwiseAND(F.lit(_CHECKSUM_MASK)))
     checksum = F.shiftright("place", _START_BITS + _COUNT_BITS).alias("checksum")
-    open_segments = compared.where("gram is not null").groupBy("id", checksum).agg(
-        F.collect_list(F.struct("place", "gram")).alias("segments"))
-    order = ["gram", "id", "place"]
+    still_open = compared.where("core is not null")
+    n_open = still_open.count()
+    buckets = min(most, 1 + n_open * length // _BUCKET_BYTES)
+    order = ["core", "id", "place"]
+    one_of = max(1, n_open // (buckets * _SAMPLED_PER_BUCKET))
+    splitters = _splitters(still_open.where(F.pmod(F.xxhash64("id", "place"), F.lit(one_of)) == 0).select(order), buckets)
+    open_segments = still_open.groupBy("id", checksum).agg(F.collect_list(F.struct("place", "core")).alias("segments"))
     strings = (
         keyed.join(open_segments, ["id", "checksum"]).select("id", "text", "segments")
-        .mapInArrow(_string_batches(length), "gram long, id long, place long, strings array<long>")
-        .repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_compare_strings, "string long, id long, place long, open boolean")
+        .mapInArrow(_open_batches(length, splitters), "bucket int, core long, id long, place long, bytes binary")
+        .repartitionById(buckets, "bucket").sortWithinPartitions(*order)
+        .mapInArrow(_compare_strings(length), "string long, id long, place long, open boolean")
     )
     repeated = strings.withColumn(
         "first", F.min(F.struct("id", "place")).over(Window.partitionBy("string"))
     ).where(~F.col("open") | (F.struct("id", "place") > F.col("first")))
 
     removed = (
-        compared.where("gram is null").select("id", "place")
+        compared.where("core is null").select("id", "place")
         .unionByName(repeated.select("id", "place"))
         .groupBy("id", checksum).agg(F.collect_list("place").alias("places"))
     )
