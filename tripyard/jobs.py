@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans import drivers, estimates, gps, history, models, payments, quality, riders, rides, silver
+from tripyard.plans import activity, drivers, estimates, gps, history, models, payments, quality, riders, rides, silver
 from tripyard.plans.ride_mart import TABLE as RIDE_MART, refresh_ride_mart
 from tripyard.plans.warehouse import Warehouse
 from tripyard.session import new_folder
+from tripyard.sources.parted_tables import PartedTables
 
 
 def _wh(spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC") -> Warehouse:
@@ -557,3 +558,21 @@ def ride_mart(
     """One wide row per ride, stored by pickup date under the warehouse folder (without one, in a temporary folder)."""
     root = f"{warehouse_root.rstrip('/')}/marts" if warehouse_root else new_folder(spark, "marts")
     return refresh_ride_mart(_wh(spark, folder, warehouse_root, tz), root).read(RIDE_MART)
+
+
+def hourly_supply_demand(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Per UTC hour: requests, those left unanswered, drivers on rides and their minutes of driving."""
+    return drivers.hourly_supply_demand(_wh(spark, folder, warehouse_root, tz).ride_log)
+
+
+def rolling_active_riders(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Estimated riders of the last 7 and 28 days, from daily summaries stored under the warehouse folder
+    (without one, in a temporary folder)."""
+    root = f"{warehouse_root.rstrip('/')}/summaries" if warehouse_root else new_folder(spark, "summaries")
+    tables = PartedTables(spark, root)
+    activity.add_events(tables, _wh(spark, folder, warehouse_root, tz).events, tz)
+    return activity.rolling_active_riders(tables.read(activity.TABLE))

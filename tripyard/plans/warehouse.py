@@ -68,6 +68,11 @@ class Warehouse:
         """Deduplicated ride events (all event ids, null ride ids included)."""
         return silver.dedup_events(self.feeds.ride_events)
 
+    @cached_property
+    def ride_log(self) -> DataFrame:
+        """Deduplicated events of rides: those that ``clean_rides`` folds."""
+        return silver.dedup_events(silver.accepted(self.feeds.ride_events, silver.REJECT_RULES["ride_events"]))
+
     @cached_property
     def clean_rides(self) -> DataFrame:
         return self._published_or("clean_rides", lambda: silver.clean_rides(self.feeds.ride_events))
