@@ -123,7 +123,8 @@ def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, runs) -> for each run the hashes of the words before and after it, outwards, and the bytes where it would begin and end with them.
 
-    A hash of -1 stands for no word.
+    A hash of -1 stands for no word. Of the bytes, the first is a place and the
+    others are steps from one to the next: small numbers, which compress well.
     """
     steps = np.arange(_REACH)
     for batch in batches:
@@ -146,6 +147,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             after_hash = hashes[np.where(after < firsts[text + 1][:, None], after, -1)]
             starts = at[np.maximum(np.hstack([begin[:, None], before]), firsts[text][:, None])] - cuts[text][:, None]
             ends = np.minimum(at[np.minimum(np.hstack([after, after[:, -1:] + 1]), len(words))], cuts[text + 1][:, None]) - cuts[text][:, None]
+            starts[:, 1:], ends[:, 1:] = np.diff(starts), np.diff(ends)
             fixed = lambda values: pa.ListArray.from_arrays(
                 pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel().astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
@@ -164,7 +166,8 @@ def _place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             own, other = tables[side], tables[f"first_{side}"]
             reach[side] = np.cumprod((own == other) & (own >= 0), axis=1).sum(axis=1)
         rows = np.arange(len(doc))
-        spans = [(tables[f"{p}starts"][rows, reach["before"]], tables[f"{p}ends"][rows, reach["after"]]) for p in ("", "first_")]
+        byte = lambda name, side: np.cumsum(tables[name], axis=1)[rows, reach[side]]
+        spans = [(byte(f"{p}starts", "before"), byte(f"{p}ends", "after")) for p in ("", "first_")]
         cluster = spans[1][0]
         columns = [
             np.append(doc, first_doc), *(np.append(own, first).astype(np.int64) for own, first in zip(*spans)),
@@ -188,9 +191,11 @@ def shared_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     sides = ("before", "after", "starts", "ends")
     around = saved(
-        texts.join(wanted, "doc_id").select("doc_id", "text", "runs")
-        .mapInArrow(_surroundings, "doc_id long, first long, last long, " + ", ".join(f"{s} array<int>" for s in sides))
-        .dropDuplicates(["doc_id", "first", "last"]), "surroundings")
+        # One text per doc_id, the longest. Joined by doc_id, the rows lie together already, so this moves nothing.
+        texts.join(wanted, "doc_id").groupBy("doc_id")
+        .agg(F.max_by("text", F.struct(F.octet_length("text"), "text")).alias("text"), F.first("runs").alias("runs"))
+        .mapInArrow(_surroundings, "doc_id long, first long, last long, " + ", ".join(f"{s} array<int>" for s in sides)),
+        "surroundings")
     first_around = around.select(
         F.col("doc_id").alias("first_doc_id"), F.col("first").alias("f"), F.col("last").alias("l"), *(F.col(s).alias(f"first_{s}") for s in sides))
     places = saved(
