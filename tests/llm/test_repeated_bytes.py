@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from tripyard.llm import repeated_bytes
 from tripyard.llm.repeated_bytes import remove_repeated_bytes
 
 
@@ -41,7 +44,10 @@ def made_up_rows():
     return rows
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket_bytes", [1 << 22, 1 << 12])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, bucket_bytes):
+    """In one bucket, and in several whose boundaries cut groups of equal strings."""
+    monkeypatch.setattr(repeated_bytes, "_BUCKET_BYTES", bucket_bytes)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 1, b"") for i, t in rows], "doc_id long, text string, place int, kept binary")
     got = remove_repeated_bytes(docs.repartition(6)).collect()
