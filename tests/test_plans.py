@@ -25,3 +25,10 @@ def test_plan_has_no_python_or_cartesian_work(spark, sf0001, name):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = jobs.hourly_demand(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event_id), IsNotNull(ride_id)]" in plan
+
+
+@pytest.mark.parametrize("name", ["rider_churn_model"])
+def test_models_score_saved_features(spark, sf0001, name):
+    """The feeds are folded once, not again for each step of the fit and the scoring."""
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ride_events.parquet" not in plan

@@ -213,6 +213,7 @@ def rider_churn_model(clean_rides: DataFrame, clean_users: DataFrame, horizon_da
     last ride start itself to score every rider seen so far.
     """
     rides = clean_rides.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
+    rides = saved(rides.select("user_id", "start_time", "status", "fare"), "dated-rides")  # read for both cut-offs and the labels
     t_end = rides.agg(F.max("start_time")).first()[0]
     end = F.lit(t_end).cast("timestamp")
     cutoff_train = end - F.expr(f"INTERVAL {horizon_days} DAYS")
