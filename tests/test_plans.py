@@ -27,7 +27,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "PushedFilters: [IsNotNull(event_id), IsNotNull(ride_id)]" in plan
 
 
-@pytest.mark.parametrize("name", ["rider_churn_model"])
+@pytest.mark.parametrize("name", ["fare_model", "rider_churn_model"])
 def test_models_score_saved_features(spark, sf0001, name):
     """The feeds are folded once, not again for each step of the fit and the scoring."""
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()

@@ -55,10 +55,10 @@ def predicted_fares(fact_rides_typed: DataFrame, test_from: str = FARE_TEST_FROM
     before ``test_from`` and applied to the rides from that date on.
     """
     d = F.col("ride_duration_in_min")
-    usable = fact_rides_typed.where(
+    usable = saved(fact_rides_typed.where(
         (F.col("ride_status") == COMPLETED) & F.col("fare").isNotNull() & (d > 0) & (d <= MAX_TRAINING_MINUTES)
-    ).select("ride_id", "fare", d.alias("minutes"), "vehicle_type", F.coalesce("vehicle_type", F.lit("(unknown)")).alias("type"),
-             "pickup_date")
+    ).select("ride_id", "fare", d.alias("minutes"), "vehicle_type", "pickup_date"), "fare-features")  # read by each fitted stage and the scoring
+    usable = usable.withColumn("type", F.coalesce("vehicle_type", F.lit("(unknown)")))
     split = F.col("pickup_date") < F.to_date(F.lit(test_from))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_index", handleInvalid="keep"),
