@@ -7,6 +7,7 @@ import pytest
 
 from tripyard.plans.warehouse import refresh_warehouse
 from tripyard.sources.feeds import RIDE_EVENTS, Feeds
+from tripyard.sources.json_feeds import read_json_feed
 from tripyard.sources.json_recovery import load_with_quarantine, recover_json_feed
 from tripyard.sources.table_store import TableStore
 
@@ -67,3 +68,16 @@ def test_refresh_with_broken_lines(spark, scratch_dir):
     store = TableStore(spark, root)
     assert [r.user_id for r in store.read("dim_users").collect()] == ["usr_1"]
     assert [(r.feed, r.broken_line) for r in store.read("broken_lines").collect()] == [("raw_users", '{"user_id":"usr_2","na')]
+
+
+def test_no_task_gathers_the_lines_of_a_file(spark, scratch_dir):
+    write(f"{scratch_dir}/a.json", ['[{"event_id":"a"},', '{"event_id":"b"}]'])
+    write(f"{scratch_dir}/b.json", INTACT)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for load in (read_json_feed,):
+            plan = load(spark, scratch_dir, RIDE_EVENTS)._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning(file" not in plan and "hashpartitioning(__file" not in plan and "Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
