@@ -76,7 +76,7 @@ def test_no_task_gathers_the_lines_of_a_file(spark, scratch_dir):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for load in (read_json_feed,):
+        for load in (recover_json_feed, read_json_feed):
             plan = load(spark, scratch_dir, RIDE_EVENTS)._jdf.queryExecution().executedPlan().toString()
             assert "hashpartitioning(file" not in plan and "hashpartitioning(__file" not in plan and "Sort" not in plan
     finally:
