@@ -54,3 +54,10 @@ def test_a_ping_that_moves_to_another_driver_leaves_the_first(spark, scratch_dir
     _append(spark, folder, GPS_EVENTS, [ping | {"driver_id": "d2", "event_time": "2025-08-01T08:10:00Z"}])
     rows = _stop_and_replay(monkeypatch, jobs.maintain_driver_positions, stream, root, checkpoint, "driver_positions").collect()
     assert [r.driver_id for r in rows] == ["d2"]
+
+
+def test_stored_events_are_not_ranked_again(spark):
+    """The stored copies are unique by event id, so publishing them takes no second pass over all events."""
+    state = spark.createDataFrame([], RIDE_EVENTS).selectExpr("*", "cast(null as timestamp) as __t")
+    plan = jobs._dedup_view(state)._jdf.queryExecution().toString()
+    assert "Window" not in plan and "Exchange" not in plan

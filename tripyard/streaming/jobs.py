@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.text import REQUESTED
+from tripyard.functions.text import REQUESTED, category
 from tripyard.functions.times import parse_instant
 from tripyard.operators.dedup import ascending
 from tripyard.operators.keys import register_keys
@@ -31,8 +31,10 @@ def _with_event_time(raw: DataFrame) -> DataFrame:
 
 
 def _dedup_view(state: DataFrame) -> DataFrame:
-    """The ``dedup_ride_events`` columns from stored winning raw copies."""
-    return silver.dedup_events(state.drop("__t"))
+    """The ``dedup_ride_events`` columns from stored winning raw copies, one per event id."""
+    return state.select(
+        "event_id", category("event_type").alias("event_type"), "ride_id", "user_id", "vehicle_id", "driver_id", "fare",
+        F.col("__t").alias("event_time"), "source")
 
 
 def maintain_event_dedup(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
