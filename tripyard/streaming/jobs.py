@@ -18,6 +18,7 @@ from tripyard.operators.keys import register_keys
 from tripyard.operators.star import broadcast_if_small
 from tripyard.plans import gps, silver
 from tripyard.plans.erasure import REQUESTS, without_erased
+from tripyard.session import discard, saved
 from tripyard.sources.table_store import TableStore
 from tripyard.streaming.maintained import merge_keep_one, publish, run_available, touched_keys, write_rejects
 
@@ -57,7 +58,7 @@ def maintain_clean_rides(stream: DataFrame, root: str, checkpoint: str) -> DataF
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_rejects(store, batch_id, silver.rejects(batch, "ride_events", rule))
-        fresh = _with_event_time(silver.accepted(batch, rule))
+        fresh = saved(_with_event_time(silver.accepted(batch, rule)), "micro-batch")
         # Rides that gain an event, and rides whose stored copy of an event may be replaced.
         previous = store.read("ride_event_copies")
         touched = fresh.select("ride_id")
@@ -70,6 +71,7 @@ def maintain_clean_rides(stream: DataFrame, root: str, checkpoint: str) -> DataF
         stored = store.read("clean_rides")
         kept = stored.join(touched, "ride_id", "left_anti") if stored is not None else None
         publish(store, "clean_rides", refolded if kept is None else kept.unionByName(refolded))
+        discard(fresh)
 
     run_available(stream, checkpoint, on_batch)
     return store.read("clean_rides")
