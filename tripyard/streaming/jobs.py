@@ -87,7 +87,7 @@ def maintain_demand_windows(stream: DataFrame, root: str, checkpoint: str) -> Da
     hour = hour_of("__t")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _with_event_time(batch.where(F.col("event_id").isNotNull()))
+        fresh = saved(_with_event_time(batch.where(F.col("event_id").isNotNull())), "micro-batch")
         previous = store.read("event_copies")
         hours = fresh.select(hour.alias("window_start"))
         if previous is not None:
@@ -105,6 +105,7 @@ def maintain_demand_windows(stream: DataFrame, root: str, checkpoint: str) -> Da
         stored = store.read("demand_windows")
         kept = stored.join(touched, "window_start", "left_anti") if stored is not None else None
         publish(store, "demand_windows", recounted if kept is None else kept.unionByName(recounted))
+        discard(fresh)
 
     run_available(stream, checkpoint, on_batch)
     return store.read("demand_windows")
