@@ -153,7 +153,7 @@ def maintain_driver_positions(stream: DataFrame, root: str, checkpoint: str) ->
     store = TableStore(stream.sparkSession, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = gps.validated_pings(batch)
+        valid = saved(gps.validated_pings(batch), "micro-batch")
         previous = store.read("ping_copies")
         drivers = valid.select("driver_id")
         if previous is not None:
@@ -169,6 +169,7 @@ def maintain_driver_positions(stream: DataFrame, root: str, checkpoint: str) ->
         stored = store.read("driver_positions")
         kept = stored.join(touched, "driver_id", "left_anti") if stored is not None else None
         publish(store, "driver_positions", recomputed if kept is None else kept.unionByName(recomputed))
+        discard(valid)
 
     run_available(stream, checkpoint, on_batch)
     return store.read("driver_positions")
