@@ -2,8 +2,11 @@
 
 import random
 
+from tripyard import session
+from tripyard.llm import near_copies, repeated_paragraphs as paragraphs_module, shared_passages as shared_passages_module
 from tripyard.llm.repeated_paragraphs import drop_repeated_paragraphs, repeated_paragraphs
 from tripyard.llm.shared_passages import shared_passages
+from tripyard.operators import components as components_module
 
 
 def made_up_words(rng, n):
@@ -89,3 +92,15 @@ def test_passages_of_hot_grams_and_ranges(spark, monkeypatch):
                 covered[r.start : r.end] = b"\x00" * (r.end - r.start)
         left = bytes(covered).decode(errors="ignore")
         assert (" ".join(hot) in left) == (i == -5) and (" ".join(other) in left) == (i == 0)
+
+
+def test_intermediate_tables_are_deleted_on_the_way(spark, monkeypatch):
+    """Of the tables saved for the search, only those that the result reads are still there."""
+    made, deleted = [], []
+    for module in (near_copies, shared_passages_module, paragraphs_module, components_module):
+        monkeypatch.setattr(module, "saved", lambda df, label, _old=session.saved: made.append(label) or _old(df, label))
+        monkeypatch.setattr(module, "discard", lambda *tables, _old=session.discard: deleted.extend(tables) or _old(*tables))
+    text = " ".join(made_up_words(random.Random(3), 70))
+    found = repeated_paragraphs(spark.createDataFrame([(1, text), (2, text), (3, "short")], "doc_id long, text string"))
+    assert len(made) - len(deleted) == 3 and {"paragraph-clusters", "clusters", "places"} <= set(made)
+    assert {(r.doc_id, r.removed) for r in found.collect()} == {(1, False), (2, True)}

@@ -27,7 +27,7 @@ How hot groups are kept small:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +67,13 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     return keys
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
 def _signature_batches(size: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, shingles, offsets in text_shingle_sets(batch.column(1), size):
+            for first, last, shingles, offsets in text_shingle_sets(batch.column("text"), size):
                 counts = np.diff(offsets)
                 some = np.flatnonzero(counts)
                 set_a, set_b = np.zeros(len(counts), dtype=np.uint64), np.zeros(len(counts), dtype=np.uint64)
@@ -82,7 +85,7 @@ def _signature_batches(size: int, bands: int, rows: int):
                     keys = band_keys(shingles, np.append(starts, len(shingles)), bands, rows)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(first, last - first),
+                        batch.column("id").slice(first, last - first),
                         pa.array(counts.astype(np.int64)),
                         pa.array(set_a.view(np.int64)),
                         pa.array(set_b.view(np.int64)),
@@ -228,7 +231,8 @@ def _remaining_links(
 
 
 def near_copy_components(
-    units: DataFrame, shingle_words: int, percent: int, rows: int, recall: float = 0.99999
+    units: DataFrame, shingle_words: int, percent: int, rows: int, recall: float = 0.99999,
+    cut_from: tuple[DataFrame, Callable[[Batches], Batches]] | None = None,
 ) -> DataFrame:
     """(id, n_shingles, component) for each row (id, text) of ``units``.
 
@@ -238,12 +242,21 @@ def near_copy_components(
     null texts, have no shingles and stand alone. Ids must not be null; rows
     that repeat an id count as further texts under that id. ``recall`` is the
     chance that a pair exactly at the threshold shares a band.
+
+    ``cut_from`` tells that ``units`` are rows of a table put through an Arrow
+    function. Both then work in one Python process for each task, not in two.
+    The result is saved, and everything else that was saved for it is deleted.
     """
     bands = bands_for(percent / 100, rows, recall)
     kind = units.schema["id"].dataType.simpleString()
+    sign = _signature_batches(shingle_words, bands, rows)
+    source, signed = units.select("id", "text"), sign
+    if cut_from is not None:
+        source, cut = cut_from
+        signed = lambda batches: sign(cut(batches))
     signatures = saved(
-        units.select("id", "text").mapInArrow(
-            _signature_batches(shingle_words, bands, rows),
+        source.mapInArrow(
+            signed,
             f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>",
         ),
         "signatures",
@@ -273,12 +286,16 @@ def near_copy_components(
     discard(shared, members, texts, leaders, pairs)
     if not more.isEmpty():
         component = _components(links.unionByName(more))
+    discard(links, more)
 
     first_of = classes.where("copies > 1").select("set_a", "set_b", F.col("id").alias("first_id"))
-    return (
+    found = saved(
         signatures.select("id", "n_shingles", "set_a", "set_b")
         .join(first_of, ["set_a", "set_b"], "left")
         .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
         .join(component.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
-        .select("id", "n_shingles", F.coalesce("component", "first_id").alias("component"))
+        .select("id", "n_shingles", F.coalesce("component", "first_id").alias("component")),
+        "components",
     )
+    discard(signatures, classes)
+    return found

@@ -23,7 +23,7 @@ from tripyard.llm.inputs import read_table
 from tripyard.llm.near_copies import near_copy_components
 from tripyard.llm.shared_passages import shared_passages
 from tripyard.llm.word_sets import mix, row_blocks, utf8_bytes, word_hashes
-from tripyard.session import saved
+from tripyard.session import discard, saved
 
 SHINGLE_WORDS, PERCENT, BAND_ROWS = 5, 80, 2
 
@@ -80,15 +80,16 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, min_bytes: int = 1
     twice. Other columns of ``docs`` are not used.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    paragraphs = texts.mapInArrow(
-        _paragraph_batches(min_words), "id long, doc_id long, start long, end long, text string")
+    cut = _paragraph_batches(min_words)
+    paragraphs = texts.mapInArrow(cut, "id long, doc_id long, start long, end long, text string")
     components = near_copy_components(
-        paragraphs.select("id", "text"), SHINGLE_WORDS, PERCENT, BAND_ROWS, recall=0.9999)
+        paragraphs.select("id", "text"), SHINGLE_WORDS, PERCENT, BAND_ROWS, recall=0.9999, cut_from=(texts, cut))
     shared = saved(
         components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "component")
         .select("id", "component").distinct(),
         "paragraph-clusters",
     )
+    discard(components)
     near = _marked(paragraphs.select("id", "doc_id", "start", "end").distinct().join(shared, "id"), "component")
     return near.unionByName(shared_passages(texts, min_bytes))
 

@@ -76,8 +76,8 @@ def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([doc, word, doc, word, edge], names=[*_MATCH, "edge"])
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    """doc_id and word of every anchor that stands somewhere before, and where it stands first."""
+def _matches(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """doc_id and word of every anchor that stands somewhere before, and where it stands first; and the saved table behind them."""
     anchors = saved(texts.mapInArrow(_anchor_batches, "gram long, doc_id long, word long"), "anchors")
     order = ["gram", "doc_id", "word"]
     found = saved(
@@ -93,12 +93,13 @@ def _matches(texts: DataFrame) -> DataFrame:
     within = found.where("edge is null").join(
         F.broadcast(moved),  # at most two rows per range
         (F.col("first_doc_id") == F.col("local_doc")) & (F.col("first_word") == F.col("local_word")), "left")
-    return within.select(
+    matched = within.select(
         "doc_id", "word", F.coalesce("true_first.doc_id", "first_doc_id").alias("first_doc_id"),
         F.coalesce("true_first.word", "first_word").alias("first_word"),
     ).unionByName(moved.select(
         F.col("local_doc").alias("doc_id"), F.col("local_word").alias("word"),
         F.col("true_first.doc_id").alias("first_doc_id"), F.col("true_first.word").alias("first_word")))
+    return matched, found
 
 
 def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +122,7 @@ def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, runs) -> for each run the hashes of the words before and after it, outwards, and the bytes where it would begin and end with them.
+    """(doc_id, text, runs) -> each run with the hashes of the words before and after it, outwards, and the bytes where it would begin and end with them.
 
     A hash of -1 stands for no word. Of the bytes, the first is a place and the
     others are steps from one to the next: small numbers, which compress well.
@@ -131,7 +132,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, offsets = utf8_bytes(batch.column(1))
         ids, lists = np.asarray(batch.column(0)), batch.column(2)
         row = np.repeat(np.arange(len(ids)), np.asarray(lists.value_lengths()))
-        firsts_of_runs, lasts_of_runs = (np.asarray(lists.flatten().field(i)) for i in range(2))
+        runs = lists.flatten()
+        firsts_of_runs, lasts_of_runs = (np.asarray(runs.field(i)) for i in range(2))
         for low, high in row_blocks(offsets):
             cuts = offsets[low : high + 1] - offsets[low]
             words, position, firsts = word_hashes(data[offsets[low] : offsets[high]], cuts)
@@ -151,9 +153,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             fixed = lambda values: pa.ListArray.from_arrays(
                 pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel().astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row[here]]), pa.array(firsts_of_runs[here]), pa.array(lasts_of_runs[here]),
+                [pa.array(ids[row[here]]), *(runs.field(i).take(pa.array(here)) for i in range(4)),
                  fixed(before_hash), fixed(after_hash), fixed(starts), fixed(ends)],
-                names=["doc_id", "first", "last", "before", "after", "starts", "ends"])
+                names=["doc_id", "first", "last", "first_doc_id", "shift", "before", "after", "starts", "ends"])
 
 
 def _place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,29 +185,34 @@ def shared_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
     ``removed`` is false for the first place of a passage. A place counts if it,
     together with others that it touches, has at least ``min_bytes``.
     """
-    matched = _matches(texts).groupBy("doc_id").agg(F.collect_list(F.struct("word", "first_doc_id", "first_word")).alias("anchors"))
+    matches, found = _matches(texts)
+    matched = matches.groupBy("doc_id").agg(F.collect_list(F.struct("word", "first_doc_id", "first_word")).alias("anchors"))
     runs = saved(matched.mapInArrow(_run_batches, "doc_id long, first long, last long, first_doc_id long, shift long"), "runs")
+    discard(found)
 
-    first_place = runs.select(F.col("first_doc_id").alias("doc_id"), (F.col("first") + F.col("shift")).alias("first"), (F.col("last") + F.col("shift")).alias("last"))
-    wanted = runs.select("doc_id", "first", "last").unionByName(first_place).distinct()
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # A first place is looked up once for all its copies; it has no first_doc_id of its own.
+    first_places = runs.select(
+        F.col("first_doc_id").alias("doc_id"), (F.col("first") + F.col("shift")).alias("first"), (F.col("last") + F.col("shift")).alias("last")).distinct()
+    wanted = runs.unionByName(first_places, allowMissingColumns=True).groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last", "first_doc_id", "shift")).alias("runs"))
     sides = ("before", "after", "starts", "ends")
     around = saved(
         # One text per doc_id, the longest. Joined by doc_id, the rows lie together already, so this moves nothing.
         texts.join(wanted, "doc_id").groupBy("doc_id")
         .agg(F.max_by("text", F.struct(F.octet_length("text"), "text")).alias("text"), F.first("runs").alias("runs"))
-        .mapInArrow(_surroundings, "doc_id long, first long, last long, " + ", ".join(f"{s} array<int>" for s in sides)),
+        .mapInArrow(_surroundings, "doc_id long, first long, last long, first_doc_id long, shift long, " + ", ".join(f"{s} array<int>" for s in sides)),
         "surroundings")
-    first_around = around.select(
+    discard(runs)
+    first_around = around.where("first_doc_id is null").select(
         F.col("doc_id").alias("first_doc_id"), F.col("first").alias("f"), F.col("last").alias("l"), *(F.col(s).alias(f"first_{s}") for s in sides))
     places = saved(
-        runs.join(around, ["doc_id", "first", "last"])
+        around.where("first_doc_id is not null")
         .withColumn("f", F.col("first") + F.col("shift")).withColumn("l", F.col("last") + F.col("shift"))
         .join(first_around, ["first_doc_id", "f", "l"])
         .select("doc_id", "first_doc_id", *sides, *(f"first_{s}" for s in sides))
         .mapInArrow(_place_batches, "doc_id long, start long, end long, first_start long, first_doc_id long, removed boolean")
         .distinct(), "places")
-    discard(runs, around)
+    discard(around)
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

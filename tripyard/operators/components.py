@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.session import materialize, saved
+from tripyard.session import discard, materialize, saved
 
 SALTS = 32
 HOT_ROWS = 100_000
@@ -65,4 +65,5 @@ def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
         )
         labels = new_labels
         if stable:
+            discard(edges)
             return labels
