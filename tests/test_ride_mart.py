@@ -4,6 +4,7 @@ import datetime
 
 from tests.test_parted_tables import files
 from tripyard import jobs
+from tripyard.operators.star import skew_safe_left_join
 from tripyard.plans.ride_mart import refresh_ride_mart
 from tripyard.plans.warehouse import Warehouse, refresh_warehouse
 from tripyard.sources.parted_tables import PartedTables
@@ -23,3 +24,11 @@ def test_one_date_is_replaced_and_other_files_stay(spark, sf0001, scratch_dir):
     assert sorted(PartedTables(spark, root).read("ride_mart").collect(), key=lambda r: r.ride_id) == fresh
     one_day = tables.read("ride_mart", ["2025-08-01"]).collect()
     assert one_day and {r.ride_id for r in one_day} == {r.ride_id for r in fresh if r.pickup_date == day}
+
+
+def test_a_join_with_hot_keys_builds_its_rows_once(spark):
+    rides = spark.range(300).selectExpr("id", "if(id < 200, 'usr_1', concat('usr_', id)) as user_id")
+    riders = spark.range(300).selectExpr("concat('usr_', id) as rider", "id as n")
+    joined = skew_safe_left_join(rides, riders, "user_id", "rider", broadcast_rows=10)
+    assert any("skewed-rows" in file for file in joined.inputFiles())
+    assert {r.id: r.n for r in joined.collect()} == {i: 1 if i < 200 else i for i in range(300)}
