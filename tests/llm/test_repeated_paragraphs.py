@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tripyard import session
 from tripyard.llm import near_copies, repeated_paragraphs as paragraphs_module, shared_passages as shared_passages_module
 from tripyard.llm.repeated_paragraphs import drop_repeated_paragraphs, repeated_paragraphs
@@ -104,3 +106,18 @@ def test_intermediate_tables_are_deleted_on_the_way(spark, monkeypatch):
     found = repeated_paragraphs(spark.createDataFrame([(1, text), (2, text), (3, "short")], "doc_id long, text string"))
     assert len(made) - len(deleted) == 3 and {"paragraph-clusters", "clusters", "places"} <= set(made)
     assert {(r.doc_id, r.removed) for r in found.collect()} == {(1, False), (2, True)}
+
+
+def test_texts_are_not_cut_again_for_the_result(spark):
+    """The places of repeated paragraphs come from saved tables, not from another pass over all texts."""
+    text = " ".join(made_up_words(random.Random(4), 70))
+    found = repeated_paragraphs(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+
+
+def test_packed_numbers_come_back():
+    numbers = np.array([[0, -1, 2**31 - 1], [-(2**31), 300, 7], [5, 6, 70_000]])
+    packed = shared_passages_module._packed(numbers)
+    assert shared_passages_module._unpacked(packed, 3).tolist() == numbers.tolist()
+    assert shared_passages_module._unpacked(packed.slice(1, 2), 3).tolist() == numbers[1:].tolist()
+    assert shared_passages_module._unpacked(shared_passages_module._packed(numbers[:0]), 3).shape == (0, 3)

@@ -27,7 +27,7 @@ How hot groups are kept small:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,7 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
 Batches = Iterator[pa.RecordBatch]
 
 
-def _signature_batches(size: int, bands: int, rows: int):
+def _signature_batches(size: int, bands: int, rows: int, carried: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, shingles, offsets in text_shingle_sets(batch.column("text"), size):
@@ -93,8 +93,9 @@ def _signature_batches(size: int, bands: int, rows: int):
                             pa.array(np.append(0, np.cumsum(np.where(counts > 0, bands, 0))).astype(np.int32)),
                             pa.array(keys.ravel().view(np.int64)),
                         ),
+                        *(batch.column(name).slice(first, last - first) for name in carried),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "bands"],
+                    names=["id", "n_shingles", "set_a", "set_b", "bands", *carried],
                 )
 
     return run
@@ -232,9 +233,9 @@ def _remaining_links(
 
 def near_copy_components(
     units: DataFrame, shingle_words: int, percent: int, rows: int, recall: float = 0.99999,
-    cut_from: tuple[DataFrame, Callable[[Batches], Batches]] | None = None,
+    cut_from: tuple[DataFrame, Callable[[Batches], Batches]] | None = None, carried: Sequence[str] = (),
 ) -> DataFrame:
-    """(id, n_shingles, component) for each row (id, text) of ``units``.
+    """(id, n_shingles, component) for each row (id, text) of ``units``, and its columns named in ``carried``.
 
     Texts are linked when 100 * |A and B| >= percent * |A or B| for their sets
     of distinct ``shingle_words``-word shingles; component is the smallest id
@@ -249,15 +250,16 @@ def near_copy_components(
     """
     bands = bands_for(percent / 100, rows, recall)
     kind = units.schema["id"].dataType.simpleString()
-    sign = _signature_batches(shingle_words, bands, rows)
-    source, signed = units.select("id", "text"), sign
+    sign = _signature_batches(shingle_words, bands, rows, carried)
+    source, signed = units.select("id", "text", *carried), sign
     if cut_from is not None:
         source, cut = cut_from
         signed = lambda batches: sign(cut(batches))
     signatures = saved(
         source.mapInArrow(
             signed,
-            f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>",
+            f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>"
+            + "".join(f", {name} {units.schema[name].dataType.simpleString()}" for name in carried),
         ),
         "signatures",
     )
@@ -290,11 +292,11 @@ def near_copy_components(
 
     first_of = classes.where("copies > 1").select("set_a", "set_b", F.col("id").alias("first_id"))
     found = saved(
-        signatures.select("id", "n_shingles", "set_a", "set_b")
+        signatures.drop("bands")
         .join(first_of, ["set_a", "set_b"], "left")
-        .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
+        .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"), *carried)
         .join(component.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
-        .select("id", "n_shingles", F.coalesce("component", "first_id").alias("component")),
+        .select("id", "n_shingles", F.coalesce("component", "first_id").alias("component"), *carried),
         "components",
     )
     discard(signatures, classes)

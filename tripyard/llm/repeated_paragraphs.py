@@ -82,16 +82,16 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, min_bytes: int = 1
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     cut = _paragraph_batches(min_words)
     paragraphs = texts.mapInArrow(cut, "id long, doc_id long, start long, end long, text string")
+    place = ["doc_id", "start", "end"]
     components = near_copy_components(
-        paragraphs.select("id", "text"), SHINGLE_WORDS, PERCENT, BAND_ROWS, recall=0.9999, cut_from=(texts, cut))
-    shared = saved(
+        paragraphs, SHINGLE_WORDS, PERCENT, BAND_ROWS, recall=0.9999, cut_from=(texts, cut), carried=place)
+    shared = (
         components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "component")
-        .select("id", "component").distinct(),
-        "paragraph-clusters",
+        .select("id", "component").distinct()
     )
+    clusters = saved(components.select("id", *place).join(shared, "id").distinct(), "paragraph-clusters")
     discard(components)
-    near = _marked(paragraphs.select("id", "doc_id", "start", "end").distinct().join(shared, "id"), "component")
-    return near.unionByName(shared_passages(texts, min_bytes))
+    return _marked(clusters, "component").unionByName(shared_passages(texts, min_bytes))
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,8 @@ from tripyard.session import discard, saved
 
 _GRAM_WORDS = _WINDOW_GRAMS = 8  # a window no longer than a gram never reaches from one text into the next
 _REACH = _GRAM_WORDS + _WINDOW_GRAMS
+# What ``_surroundings`` tells of a run: the hashes of the words before and after it, and where it would begin and end with them.
+_SIDES = (_REACH, _REACH, _REACH + 1, _REACH + 1)
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +123,30 @@ def _run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "first", "last", "first_doc_id", "shift"])
 
 
+def _packed(numbers: np.ndarray) -> pa.Array:
+    """Rows of 32-bit numbers as one binary value each, which Spark moves as a whole.
+
+    The lowest bytes of all numbers come first, the highest last: those of small
+    numbers are equal and compress well.
+    """
+    rows, width = numbers.shape
+    by_weight = np.ascontiguousarray(numbers, dtype="<i4").view(np.uint8).reshape(rows, width, 4).transpose(0, 2, 1)
+    ends = pa.array(np.arange(rows + 1, dtype=np.int32) * 4 * width)
+    return pa.Array.from_buffers(pa.binary(), rows, [None, ends.buffers()[1], pa.py_buffer(np.ascontiguousarray(by_weight))])
+
+
+def _unpacked(column: pa.Array, width: int) -> np.ndarray:
+    """The rows of ``width`` numbers that ``_packed`` was given."""
+    start, size = column.offset * 4 * width, len(column) * 4 * width
+    by_weight = np.frombuffer(column.buffers()[2], dtype=np.uint8)[start : start + size].reshape(-1, 4, width)
+    return np.ascontiguousarray(by_weight.transpose(0, 2, 1)).view("<i4")[:, :, 0]
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, runs) -> each run with the hashes of the words before and after it, outwards, and the bytes where it would begin and end with them.
 
     A hash of -1 stands for no word. Of the bytes, the first is a place and the
-    others are steps from one to the next: small numbers, which compress well.
+    others are steps from one to the next.
     """
     steps = np.arange(_REACH)
     for batch in batches:
@@ -150,26 +171,20 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             starts = at[np.maximum(np.hstack([begin[:, None], before]), firsts[text][:, None])] - cuts[text][:, None]
             ends = np.minimum(at[np.minimum(np.hstack([after, after[:, -1:] + 1]), len(words))], cuts[text + 1][:, None]) - cuts[text][:, None]
             starts[:, 1:], ends[:, 1:] = np.diff(starts), np.diff(ends)
-            fixed = lambda values: pa.ListArray.from_arrays(
-                pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel().astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[row[here]]), *(runs.field(i).take(pa.array(here)) for i in range(4)),
-                 fixed(before_hash), fixed(after_hash), fixed(starts), fixed(ends)],
-                names=["doc_id", "first", "last", "first_doc_id", "shift", "before", "after", "starts", "ends"])
+                 _packed(np.hstack([before_hash, after_hash, starts, ends]))],
+                names=["doc_id", "first", "last", "first_doc_id", "shift", "around"])
 
 
 def _place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, first_doc_id, surroundings of both places) -> doc_id, start, end, cluster, first_doc_id and removed of both places."""
     for batch in batches:
         doc, first_doc = (np.asarray(batch.column(i)) for i in range(2))
-        tables = {name: np.asarray(batch.column(name).flatten()).reshape(len(doc), -1) for name in batch.schema.names[2:]}
-        reach = {}
-        for side in ("before", "after"):
-            own, other = tables[side], tables[f"first_{side}"]
-            reach[side] = np.cumprod((own == other) & (own >= 0), axis=1).sum(axis=1)
+        own, other = (np.split(_unpacked(batch.column(i), sum(_SIDES)), np.cumsum(_SIDES[:-1]), axis=1) for i in (2, 3))
+        reach = [np.cumprod((own[side] == other[side]) & (own[side] >= 0), axis=1).sum(axis=1) for side in (0, 1)]
         rows = np.arange(len(doc))
-        byte = lambda name, side: np.cumsum(tables[name], axis=1)[rows, reach[side]]
-        spans = [(byte(f"{p}starts", "before"), byte(f"{p}ends", "after")) for p in ("", "first_")]
+        spans = [[np.cumsum(sides[2 + side], axis=1)[rows, reach[side]] for side in (0, 1)] for sides in (own, other)]
         cluster = spans[1][0]
         columns = [
             np.append(doc, first_doc), *(np.append(own, first).astype(np.int64) for own, first in zip(*spans)),
@@ -195,21 +210,21 @@ def shared_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
         F.col("first_doc_id").alias("doc_id"), (F.col("first") + F.col("shift")).alias("first"), (F.col("last") + F.col("shift")).alias("last")).distinct()
     wanted = runs.unionByName(first_places, allowMissingColumns=True).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last", "first_doc_id", "shift")).alias("runs"))
-    sides = ("before", "after", "starts", "ends")
     around = saved(
         # One text per doc_id, the longest. Joined by doc_id, the rows lie together already, so this moves nothing.
         texts.join(wanted, "doc_id").groupBy("doc_id")
-        .agg(F.max_by("text", F.struct(F.octet_length("text"), "text")).alias("text"), F.first("runs").alias("runs"))
-        .mapInArrow(_surroundings, "doc_id long, first long, last long, first_doc_id long, shift long, " + ", ".join(f"{s} array<int>" for s in sides)),
+        .agg(F.max(F.struct(F.octet_length("text"), "text")).alias("longest"), F.first("runs").alias("runs"))
+        .select("doc_id", "longest.text", "runs")
+        .mapInArrow(_surroundings, "doc_id long, first long, last long, first_doc_id long, shift long, around binary"),
         "surroundings")
     discard(runs)
     first_around = around.where("first_doc_id is null").select(
-        F.col("doc_id").alias("first_doc_id"), F.col("first").alias("f"), F.col("last").alias("l"), *(F.col(s).alias(f"first_{s}") for s in sides))
+        F.col("doc_id").alias("first_doc_id"), F.col("first").alias("f"), F.col("last").alias("l"), F.col("around").alias("first_around"))
     places = saved(
         around.where("first_doc_id is not null")
         .withColumn("f", F.col("first") + F.col("shift")).withColumn("l", F.col("last") + F.col("shift"))
         .join(first_around, ["first_doc_id", "f", "l"])
-        .select("doc_id", "first_doc_id", *sides, *(f"first_{s}" for s in sides))
+        .select("doc_id", "first_doc_id", "around", "first_around")
         .mapInArrow(_place_batches, "doc_id long, start long, end long, first_start long, first_doc_id long, removed boolean")
         .distinct(), "places")
     discard(around)
