@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm.byte_bpe import decode, encode
+from tripyard.llm.byte_bpe import encode_and_decode
 from tripyard.llm.inputs import read_table
 from tripyard.llm.near_duplicates import drop_near_duplicates
 from tripyard.llm.quality_rules import drop_low_quality
@@ -43,7 +43,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with their number and a digest; decoding them gives the text back."""
-    return decode(encode(docs), keep_ids=True).withColumnRenamed("decoded", "utf8_text")
+    return encode_and_decode(docs, keep_ids=True).withColumnRenamed("decoded", "utf8_text")
 
 
 STAGES: list[tuple[str, Stage]] = [

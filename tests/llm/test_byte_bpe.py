@@ -2,8 +2,9 @@
 
 import hashlib
 import random
+import re
 
-from tripyard.llm.byte_bpe import RankTable, decode, default_rank_file, encode
+from tripyard.llm.byte_bpe import RankTable, decode, default_rank_file, encode, encode_and_decode
 
 
 def test_chunked_encoding_equals_whole_text_encoding(spark):
@@ -23,3 +24,13 @@ def test_chunked_encoding_equals_whole_text_encoding(spark):
         (str(i), (t or "").encode(), len(ids := encoding.encode_ordinary(t or "")),
          hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()) for i, t in rows)
     assert decode(encode(docs.limit(0))).count() == 0
+
+
+def test_encoding_and_decoding_share_a_process(spark):
+    texts = [(1, "a short text"), (2, None), (3, "word " * 60), (3, "word " * 60), (4, "x" * 250)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = lambda df: sorted((r.doc_id, r.n_tokens, r.ids_sha256, bytes(r.decoded), list(r.ids)) for r in df.collect())
+    found = encode_and_decode(docs, keep_ids=True, chunk_chars=100, overlap_chars=40)
+    assert rows(found) == rows(decode(encode(docs), keep_ids=True))
+    branches = re.split(r"\n[:+]- ", found._jdf.queryExecution().optimizedPlan().toString())
+    assert branches[0].startswith("Union") and branches[1].count("MapInArrow") == 1  # the texts encoded whole

@@ -15,7 +15,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ SPLIT_PATTERN = (
 )
 _RESUME = re.compile(r"\S(?=[ \n\r\t])")
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -103,9 +105,21 @@ def encode(
     they are. Other columns of ``docs`` are not used. ``rank_file`` defaults to
     the 50k vocabulary in the folder TOKENIZER_DIR.
     """
-    table = RankTable(rank_file or default_rank_file())
+    return _encoded(docs, RankTable(rank_file or default_rank_file()), chunk_chars, overlap_chars)
+
+
+def _encoded(
+    docs: DataFrame, table: RankTable, chunk_chars: int, overlap_chars: int,
+    then: Callable[[Batches], Batches] | None = None, schema: str = "doc_id long, ids array<int>",
+) -> DataFrame:
+    """The rows of ``encode``, put through the Arrow function ``then``, which gives ``schema``.
+
+    Where Python encodes whole texts, ``then`` runs in the same process.
+    """
+    encode_texts = _encode_texts(table)
+    finished = encode_texts if then is None else lambda batches: then(encode_texts(batches))
     size = F.coalesce(F.length("text"), F.lit(0))
-    short = docs.where(size <= chunk_chars).select("doc_id", "text").mapInArrow(_encode_texts(table), "doc_id long, ids array<int>")
+    short = docs.where(size <= chunk_chars).select("doc_id", "text").mapInArrow(finished, schema)
 
     chunks = F.ceil(size / F.lit(chunk_chars)).cast("int")
     long_texts = docs.where(size > chunk_chars).groupBy("doc_id", "text").agg(F.count(F.lit(1)).alias("copies"))
@@ -124,10 +138,12 @@ def encode(
         .join(long_texts.withColumn("key", F.xxhash64("text")).select(F.col("doc_id").alias("d"), F.col("key").alias("k"), "text"),
               F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("k") == F.col("key")))
         .select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"), "text")
-        .mapInArrow(_encode_texts(table), "doc_id long, ids array<int>")
+        .mapInArrow(finished, schema)
     )
     joined = stitched.where("ids is not null").select(
         F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"), "ids")
+    if then is not None:
+        joined = joined.mapInArrow(then, schema)
     return short.unionByName(joined).unionByName(whole)
 
 
@@ -151,17 +167,31 @@ def _decode_ids(table: RankTable, keep_ids: bool):
     return run
 
 
+def _decoded_schema(keep_ids: bool) -> str:
+    return "doc_id long, n_tokens long, ids_sha256 string, decoded binary" + (", ids array<int>" if keep_ids else "")
+
+
 def decode(encoded: DataFrame, rank_file: str | None = None, keep_ids: bool = False) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids joined by spaces) and decoded, the bytes of the ids.
 
     Null ids count as none. With ``keep_ids`` the ids follow as last column.
     """
     return encoded.select("doc_id", "ids").mapInArrow(
-        _decode_ids(RankTable(rank_file or default_rank_file()), keep_ids),
-        "doc_id long, n_tokens long, ids_sha256 string, decoded binary" + (", ids array<int>" if keep_ids else ""))
+        _decode_ids(RankTable(rank_file or default_rank_file()), keep_ids), _decoded_schema(keep_ids))
+
+
+def encode_and_decode(
+    docs: DataFrame, rank_file: str | None = None, keep_ids: bool = False, chunk_chars: int = 1_000_000, overlap_chars: int = 10_000
+) -> DataFrame:
+    """The same rows as ``decode(encode(docs))``, with one Python process for each task instead of two.
+
+    Each process holds the whole vocabulary, so this halves the memory for it.
+    """
+    table = RankTable(rank_file or default_rank_file())
+    return _encoded(docs, table, chunk_chars, overlap_chars, _decode_ids(table, keep_ids), _decoded_schema(keep_ids))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of the documents table, with digests of the ids and of the text decoded from them."""
-    return decode(encode(read_table(spark, folder, "documents"))).select(
+    return encode_and_decode(read_table(spark, folder, "documents")).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
